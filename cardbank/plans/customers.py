@@ -299,3 +299,35 @@ def outstanding_fees(t: Tables) -> DataFrame:
             F.greatest(F.col("fee_total") - F.col("paid_total"), F.lit(0)))
         .cast("decimal(18,2)").alias("outstanding"),
         F.when(no_fees, F.lit("no_fees")).alias("reject_reason"))
+
+
+@table_job
+def customer_risk_features(t: Tables) -> DataFrame:
+    """One feature row per customer for risk review.
+
+    Balances, overdue fees, rejected payments, cards caught by the rapid
+    withdrawal rule, loan arrears and outstanding fees are each reduced to
+    one row per customer on their own and then joined, so no figure is
+    multiplied by another's rows.
+    """
+    from cardbank.plans.loans import credit_risk
+    from cardbank.plans.movements import rapid_withdrawal_blocks
+
+    bal = t.accounts.groupBy("customer_id").agg(F.sum("balance").alias("balance_total"))
+    od = _per_holder(t, t.fees.filter(F.col("status") == "OVERDUE").groupBy("card_id")
+                     .agg(F.count(F.lit(1)).alias("n")), [F.sum("n").alias("overdue_fees")])
+    rej = _per_holder(t, t.payments.filter(F.col("status") == "REJECTED").groupBy("card_id")
+                      .agg(F.count(F.lit(1)).alias("n")), [F.sum("n").alias("rejected_payments")])
+    blocked = _per_holder(t, rapid_withdrawal_blocks(t).select("card_id"),
+                          [F.count(F.lit(1)).alias("blocked_cards")])
+    risk = credit_risk(t).select("customer_id", "arrears_pct", "risk")
+    owed = outstanding_fees(t).select("customer_id", "outstanding")
+    out = (t.customers.select("customer_id")
+           .join(bal, "customer_id", "left").join(od, "customer_id", "left")
+           .join(rej, "customer_id", "left").join(blocked, "customer_id", "left")
+           .join(risk, "customer_id", "left").join(owed, "customer_id", "left"))
+    return out.select(
+        "customer_id", money_sum0_col("balance_total"),
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
+          for c in ("overdue_fees", "rejected_payments", "blocked_cards")],
+        "arrears_pct", "risk", "outstanding")
