@@ -7,9 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardbank.functions.columns import (as_date, divide_money, in_year_date, money,
+from cardbank.functions.columns import (as_date, divide_money, in_year_date, in_year_ts, money,
                                         money_sum, zero_money)
 from cardbank.operators.joins import range_lookup, sized_broadcast
+from cardbank.operators.ranking import top_k
 from cardbank.sources.tables import Tables, table_job
 
 
@@ -486,3 +487,80 @@ SELECT DATE '2024-12-01' AS as_of, COUNT(*) AS fee_count,
        CAST(COALESCE(SUM(final_amount) FILTER (WHERE year(due_on) = 2024 AND month(due_on) = 12), 0) AS DECIMAL(18,2)) AS month_total
 FROM fees
 """
+
+
+@table_job
+def latest_fees_with_discounts(t: Tables, k: int = 10) -> DataFrame:
+    """The ``k`` latest fees with card, holder type and the card's later discount periods.
+
+    Fees count only when their card and its holder exist; latest means the
+    largest issued_on, then the larger fee_id. Each fee gives one row per
+    discount period of its card starting on or after the fee's issue date
+    (period_no is the period's 1-based position), or one row with period_no
+    0 and NULL period columns when there is none.
+    """
+    f = t.fees.select("fee_id", "card_id", "issued_on", "base_amount") \
+        .join(t.cards.select("card_id", "customer_id", "level", "card_type_id",
+                             "discount_periods"), "card_id") \
+        .join(t.customers.select("customer_id", "customer_type"), "customer_id")
+    latest = top_k(f, [F.col("issued_on").desc(), F.col("fee_id").desc()], k)
+    numbered = F.transform("discount_periods", lambda p, i: F.struct(
+        (i + 1).alias("period_no"), p["discount_id"].alias("discount_id"),
+        p["valid_from"].alias("valid_from")))
+    later = F.filter(numbered, lambda p: p["valid_from"] >= F.col("issued_on"))
+    rows = latest.select("*", F.explode_outer(later).alias("p"))
+    names = sized_broadcast(t.discounts.select("discount_id", "discount_name"))
+    return rows.select("fee_id", F.coalesce(F.col("p.period_no"), F.lit(0)).cast("int")
+                       .alias("period_no"), "issued_on", "card_id", "level", "card_type_id",
+                       "customer_type", "base_amount", F.col("p.discount_id").alias("discount_id"),
+                       F.col("p.valid_from").alias("valid_from")) \
+        .join(names, "discount_id", "left") \
+        .select("fee_id", "period_no", "issued_on", "card_id", "level", "card_type_id",
+                "customer_type", "base_amount", "discount_id", "discount_name", "valid_from")
+
+
+LATEST_FEES_WITH_DISCOUNTS_SQL = """
+WITH f AS (
+  SELECT f.fee_id, f.card_id, f.issued_on, f.base_amount, c.level, c.card_type_id,
+         u.customer_type, c.discount_periods
+  FROM fees f JOIN cards c ON c.card_id = f.card_id JOIN customers u ON u.customer_id = c.customer_id
+  ORDER BY f.issued_on DESC, f.fee_id DESC LIMIT 10),
+p AS (
+  SELECT f.fee_id, CAST(g.i AS INTEGER) AS period_no, f.discount_periods[g.i].discount_id AS discount_id,
+         f.discount_periods[g.i].valid_from AS valid_from
+  FROM f, LATERAL (SELECT UNNEST(generate_series(1, len(f.discount_periods))) AS i) g
+  WHERE f.discount_periods[g.i].valid_from >= f.issued_on)
+SELECT f.fee_id, COALESCE(p.period_no, 0) AS period_no, f.issued_on, f.card_id, f.level,
+       f.card_type_id, f.customer_type, f.base_amount, p.discount_id, d.discount_name, p.valid_from
+FROM f LEFT JOIN p ON p.fee_id = f.fee_id LEFT JOIN discounts d ON d.discount_id = p.discount_id
+"""
+
+
+@table_job
+def overdue_and_paid_report(t: Tables, year: int = 2024, as_of: str = "2025-01-01") -> DataFrame:
+    """Per ACTIVE card: fees due before ``as_of`` that got a payment in ``year``.
+
+    Payments are reduced to one row per fee first, so each fee's amount is
+    counted once however many payments it had; payment counts and totals
+    cover those fees' payments in ``year``, any status.
+    """
+    paid = t.payments.filter(F.col("fee_id").isNotNull() & in_year_ts("paid_at", year)) \
+        .groupBy("fee_id").agg(F.count(F.lit(1)).alias("pn"), F.sum("amount").alias("pa"))
+    f = t.fees.filter(F.col("due_on") < F.lit(as_date(as_of))) \
+        .select("fee_id", "card_id", "final_amount").join(paid, "fee_id")
+    active = t.cards.filter(F.col("status") == "ACTIVE").select("card_id")
+    return f.join(active, "card_id").groupBy("card_id").agg(
+        F.count(F.lit(1)).cast("long").alias("fee_count"),
+        money_sum("final_amount").alias("fee_total"),
+        F.sum("pn").cast("long").alias("payment_count"),
+        money_sum("pa").alias("payment_total"))
+
+
+OVERDUE_AND_PAID_REPORT_SQL = """
+WITH p AS (SELECT fee_id, COUNT(*) AS pn, SUM(amount) AS pa FROM payments
+           WHERE fee_id IS NOT NULL AND year(paid_at) = 2024 GROUP BY fee_id)
+SELECT f.card_id, COUNT(*) AS fee_count, CAST(SUM(f.final_amount) AS DECIMAL(18,2)) AS fee_total,
+       CAST(SUM(p.pn) AS BIGINT) AS payment_count, CAST(SUM(p.pa) AS DECIMAL(18,2)) AS payment_total
+FROM fees f JOIN p ON p.fee_id = f.fee_id JOIN cards c ON c.card_id = f.card_id
+WHERE c.status = 'ACTIVE' AND f.due_on < DATE '2025-01-01' GROUP BY f.card_id
+"""

@@ -47,6 +47,8 @@ CASES = [
     (fees.settle_fees, fees.SETTLE_FEES_SQL),
     (fees.generate_bills, fees.GENERATE_BILLS_SQL),
     (fees.fee_total_snapshot, fees.FEE_TOTAL_SNAPSHOT_SQL),
+    (fees.latest_fees_with_discounts, fees.LATEST_FEES_WITH_DISCOUNTS_SQL),
+    (fees.overdue_and_paid_report, fees.OVERDUE_AND_PAID_REPORT_SQL),
     (cards.expire_cards, cards.EXPIRE_CARDS_SQL),
     (cards.expiry_notices, cards.EXPIRY_NOTICES_SQL),
     (cards.deactivate_dormant_cards, cards.DEACTIVATE_DORMANT_CARDS_SQL),
