@@ -318,3 +318,49 @@ def admit_accounts(t: Tables, requests: DataFrame) -> DataFrame:
     ok = F.col("_held").isNull() & F.col("_first")
     return r.select("request_id", "customer_id", "account_type", ok.alias("accepted"),
                     F.when(~ok, F.lit("type_exists")).alias("reject_reason"))
+
+
+ACCOUNT_CHANGE_SET_SQL = f"""
+WITH s AS ({ACCOUNT_SNAPSHOT_UPSERT_SQL}),
+j AS (SELECT b.account_id, b.balance AS balance_before, s.balance AS balance_after, b.status AS status_before,
+             s.status AS status_after, b.closed_on AS closed_on_before, s.closed_on AS closed_on_after
+      FROM accounts b JOIN s ON s.account_id = b.account_id),
+c AS (SELECT *, list_filter([CASE WHEN balance_before IS DISTINCT FROM balance_after THEN 'balance' END,
+                             CASE WHEN status_before IS DISTINCT FROM status_after THEN 'status' END,
+                             CASE WHEN closed_on_before IS DISTINCT FROM closed_on_after THEN 'closed_on' END],
+                            lambda x: x IS NOT NULL) AS changed FROM j)
+SELECT account_id, changed, balance_before, balance_after, status_before, status_after, closed_on_before,
+       closed_on_after FROM c WHERE len(changed) > 0
+"""
+
+AUDIT_ACCOUNT_STATUS_SQL = """
+WITH ch AS (SELECT DISTINCT * FROM account_changes),
+o AS (SELECT ch.*, COALESCE(LAG(ch.status) OVER (PARTITION BY ch.account_id ORDER BY ch.changed_at, ch.change_id),
+                            a.status) AS old_status
+      FROM ch JOIN accounts a ON a.account_id = ch.account_id)
+SELECT change_id, account_id, changed_at, 'STATUS_CHANGE' AS action,
+       CAST(json_object('old_status', old_status, 'new_status', status) AS VARCHAR) AS details
+FROM o WHERE status IS DISTINCT FROM old_status
+"""
+
+CASCADE_ACCOUNT_STATUS_SQL = f"""
+WITH s AS ({ACCOUNT_SNAPSHOT_UPSERT_SQL}),
+e AS (SELECT s.account_id,
+             CASE WHEN b.closed_on IS NULL AND s.closed_on IS NOT NULL THEN 'CLOSED' ELSE s.status END AS st
+      FROM s JOIN accounts b ON b.account_id = s.account_id)
+SELECT k.card_id, k.account_id, k.status AS old_status, e.st AS new_status
+FROM cards k JOIN e ON e.account_id = k.account_id
+WHERE e.st IN ('BLOCKED', 'CLOSED', 'INACTIVE') AND k.status IS DISTINCT FROM e.st
+"""
+
+REPRICE_FEES_ON_BALANCE_SQL = f"""
+WITH cs AS ({ACCOUNT_CHANGE_SET_SQL}),
+m AS (SELECT account_id, balance_after AS new_balance FROM cs WHERE list_contains(changed, 'balance'))
+SELECT f.fee_id, m.account_id, m.new_balance, f.final_amount AS old_amount,
+       CAST(ROUND(m.new_balance * (1 + b.rate - COALESCE(CASE WHEN d.kind = 'PERCENT' THEN d.rate END, 0)), 2)
+            AS DECIMAL(18,2)) AS new_amount,
+       CASE WHEN b.band_id IS NULL THEN 'no_band' END AS reason
+FROM fees f JOIN cards k ON k.card_id = f.card_id JOIN m ON m.account_id = k.account_id
+LEFT JOIN discounts d ON d.discount_id = f.discount_id
+LEFT JOIN rate_bands b ON m.new_balance BETWEEN b.min_amount AND b.max_amount
+"""

@@ -224,3 +224,15 @@ def card_status_audit(changes: DataFrame, as_of: str) -> DataFrame:
         "card_id", midnight(as_of).alias("changed_at"), F.lit("STATUS_CHANGE").alias("action"),
         F.to_json(F.struct("old_status", "new_status"),
                   {"ignoreNullFields": "false"}).alias("details"))
+
+
+RENEW_CARDS_SQL = """
+SELECT card_id, expires_on AS old_expires_on, CAST(expires_on + INTERVAL 36 MONTH AS DATE) AS new_expires_on, status
+FROM cards WHERE expires_on <= DATE '2025-04-01'
+"""
+
+LIST_ACTIVE_CARDS_SQL = """
+SELECT k.card_id, k.customer_id, k.card_number, a.account_id, a.account_number,
+       a.balance AS account_balance, a.status AS account_status
+FROM cards k LEFT JOIN accounts a ON a.account_id = k.account_id WHERE k.status = 'ACTIVE'
+"""

@@ -331,3 +331,123 @@ def customer_risk_features(t: Tables) -> DataFrame:
         *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
           for c in ("overdue_fees", "rejected_payments", "blocked_cards")],
         "arrears_pct", "risk", "outstanding")
+
+
+FINANCIAL_SUMMARY_SQL = """
+WITH b AS (SELECT customer_id, SUM(balance) s FROM accounts GROUP BY 1),
+p AS (SELECT c.customer_id, SUM(p.amount) s, COUNT(*) n FROM payments p JOIN cards c ON c.card_id = p.card_id
+      WHERE p.status = 'PENDING' GROUP BY 1),
+f AS (SELECT c.customer_id, SUM(f.final_amount) s, COUNT(*) n FROM fees f JOIN cards c ON c.card_id = f.card_id GROUP BY 1)
+SELECT u.customer_id, CAST(COALESCE(b.s, 0) AS DECIMAL(18,2)) AS balance_total,
+       CAST(COALESCE(p.s, 0) AS DECIMAL(18,2)) AS pending_total, COALESCE(p.n, 0) AS pending_count,
+       CAST(COALESCE(f.s, 0) AS DECIMAL(18,2)) AS fee_total, COALESCE(f.n, 0) AS fee_count,
+       CAST(NULL AS VARCHAR) AS reject_reason
+FROM customers u LEFT JOIN b ON b.customer_id = u.customer_id LEFT JOIN p ON p.customer_id = u.customer_id
+LEFT JOIN f ON f.customer_id = u.customer_id
+"""
+
+ACTIVE_CUSTOMER_REPORT_SQL = """
+SELECT k.card_id, k.customer_id, u.full_name, u.phone, k.card_number, k.account_id, a.balance AS account_balance
+FROM cards k JOIN customers u ON u.customer_id = k.customer_id JOIN accounts a ON a.account_id = k.account_id
+WHERE k.status = 'ACTIVE'
+"""
+
+CUSTOMERS_WITHOUT_PAYMENTS_SQL = """
+SELECT customer_id, full_name, email, phone FROM customers u
+WHERE NOT EXISTS (SELECT 1 FROM payments p JOIN cards c ON c.card_id = p.card_id WHERE c.customer_id = u.customer_id)
+"""
+
+CUSTOMERS_WITHOUT_CARDS_SQL = """
+SELECT customer_id, full_name, registered_on FROM customers u
+WHERE NOT EXISTS (SELECT 1 FROM cards c WHERE c.customer_id = u.customer_id)
+"""
+
+MULTI_CARD_CUSTOMERS_SQL = """
+SELECT customer_id, COUNT(*) AS card_count, COUNT(*) FILTER (WHERE status = 'ACTIVE') AS active_cards,
+       bool_or(category = 'CREDIT') AS has_credit, bool_or(category = 'DEBIT') AS has_debit
+FROM cards GROUP BY customer_id HAVING COUNT(*) >= 2
+"""
+
+TOP_CUSTOMERS_SQL = """
+WITH f AS (SELECT c.customer_id, SUM(f.final_amount) v FROM fees f JOIN cards c ON c.card_id = f.card_id GROUP BY 1),
+p AS (SELECT c.customer_id, SUM(p.amount) v FROM payments p JOIN cards c ON c.card_id = p.card_id GROUP BY 1),
+r AS (SELECT c.customer_id, COUNT(*) v FROM payments p JOIN cards c ON c.card_id = p.card_id
+      WHERE p.status = 'REJECTED' GROUP BY 1),
+m AS (SELECT 'fees' AS measure, customer_id, CAST(v AS DECIMAL(18,2)) v FROM f
+      UNION ALL SELECT 'payments', customer_id, CAST(v AS DECIMAL(18,2)) FROM p
+      UNION ALL SELECT 'rejected', customer_id, CAST(v AS DECIMAL(18,2)) FROM r),
+k AS (SELECT measure, CAST(ROW_NUMBER() OVER (PARTITION BY measure ORDER BY v DESC, customer_id) AS INTEGER) AS position,
+             customer_id, v AS value FROM m WHERE v <> 0)
+SELECT * FROM k WHERE position <= 10
+"""
+
+CUSTOMERS_WITH_RECENT_DEBT_SQL = """
+WITH pd AS (SELECT fee_id, SUM(amount) s FROM payments WHERE status = 'COMPLETED' AND fee_id IS NOT NULL GROUP BY 1),
+s AS (SELECT f.fee_id, f.card_id, f.final_amount - COALESCE(pd.s, 0) AS owed
+      FROM fees f LEFT JOIN pd ON pd.fee_id = f.fee_id
+      WHERE f.status IN ('PENDING', 'OVERDUE') AND f.due_on >= DATE '2024-10-01')
+SELECT c.customer_id, COUNT(*) AS fee_count, CAST(SUM(s.owed) AS DECIMAL(18,2)) AS owed_total
+FROM s JOIN cards c ON c.card_id = s.card_id WHERE s.owed > 0 GROUP BY 1
+"""
+
+INACTIVE_CUSTOMER_COUNT_SQL = """
+SELECT COUNT(*) AS inactive_customers FROM (
+  SELECT c.customer_id, MAX(p.paid_at) AS last FROM payments p JOIN cards c ON c.card_id = p.card_id GROUP BY 1)
+WHERE last < TIMESTAMP '2024-10-03 00:00:00'
+"""
+
+CUSTOMER_SNAPSHOTS_SQL = """
+WITH pf AS (SELECT c.customer_id, SUM(f.final_amount) s FROM fees f JOIN cards c ON c.card_id = f.card_id
+            WHERE f.status = 'PENDING' GROUP BY 1),
+pp AS (SELECT c.customer_id, SUM(p.amount) s FROM payments p JOIN cards c ON c.card_id = p.card_id
+       WHERE p.status = 'COMPLETED' GROUP BY 1)
+SELECT DATE '2025-01-01' AS as_of, u.customer_id, CAST(pf.s AS DECIMAL(18,2)) AS pending_fees,
+       CAST(pp.s AS DECIMAL(18,2)) AS paid_total
+FROM customers u LEFT JOIN pf ON pf.customer_id = u.customer_id LEFT JOIN pp ON pp.customer_id = u.customer_id
+WHERE EXISTS (SELECT 1 FROM cards c WHERE c.customer_id = u.customer_id)
+"""
+
+COMMONEST_CUSTOMER_TYPE_SQL = """
+SELECT customer_type, COUNT(*) AS customer_count FROM customers GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 1
+"""
+
+CUSTOMER_ROI_SQL = """
+WITH f AS (SELECT c.customer_id, SUM(f.final_amount) s FROM fees f JOIN cards c ON c.card_id = f.card_id GROUP BY 1),
+p AS (SELECT c.customer_id, COUNT(*) n FROM payments p JOIN cards c ON c.card_id = p.card_id GROUP BY 1)
+SELECT p.customer_id, CAST(COALESCE(f.s, 0) AS DECIMAL(18,2)) AS fee_total, p.n AS payment_count,
+       CAST(sign(COALESCE(f.s, 0)) * ((2 * abs(CAST(COALESCE(f.s, 0) * 100 AS HUGEINT)) + p.n) // (2 * p.n))
+            AS DECIMAL(18,0)) * CAST(0.01 AS DECIMAL(3,2)) AS roi
+FROM p LEFT JOIN f ON f.customer_id = p.customer_id
+"""
+
+NEWEST_CUSTOMERS_SQL = """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY latest_issue DESC, customer_id DESC) AS INTEGER) AS position,
+       customer_id, full_name, latest_issue
+FROM (SELECT u.customer_id, u.full_name, MAX(c.issued_on) AS latest_issue
+      FROM customers u JOIN cards c ON c.customer_id = u.customer_id GROUP BY 1, 2)
+ORDER BY latest_issue DESC, customer_id DESC LIMIT 3
+"""
+
+PAYMENT_ALERTS_BY_CUSTOMER_SQL = """
+SELECT c.customer_id, COUNT(*) AS alert_count, CAST(SUM(p.amount) AS DECIMAL(18,2)) AS alert_total,
+       MAX(p.paid_at) AS last_alert_at
+FROM payments p JOIN cards c ON c.card_id = p.card_id WHERE p.status = 'OVERDUE' GROUP BY 1
+"""
+
+CARD_COUNT_BY_CUSTOMER_SQL = """
+SELECT customer_id, COUNT(*) AS card_count, COUNT(*) FILTER (WHERE status = 'ACTIVE') AS active_cards,
+       COUNT(*) FILTER (WHERE status = 'BLOCKED') AS blocked_cards,
+       CAST(RANK() OVER (ORDER BY COUNT(*) FILTER (WHERE status = 'ACTIVE') DESC) AS BIGINT) AS rank_by_active
+FROM cards GROUP BY customer_id
+"""
+
+OUTSTANDING_FEES_SQL = """
+WITH f AS (SELECT c.customer_id, SUM(f.final_amount) s FROM fees f JOIN cards c ON c.card_id = f.card_id GROUP BY 1),
+p AS (SELECT c.customer_id, SUM(p.amount) s FROM payments p JOIN cards c ON c.card_id = p.card_id GROUP BY 1)
+SELECT u.customer_id, CAST(COALESCE(f.s, 0) AS DECIMAL(18,2)) AS fee_total,
+       CAST(COALESCE(p.s, 0) AS DECIMAL(18,2)) AS paid_total,
+       CASE WHEN COALESCE(f.s, 0) = 0 THEN NULL
+            ELSE CAST(GREATEST(f.s - COALESCE(p.s, 0), 0) AS DECIMAL(18,2)) END AS outstanding,
+       CASE WHEN COALESCE(f.s, 0) = 0 THEN 'no_fees' END AS reject_reason
+FROM customers u LEFT JOIN f ON f.customer_id = u.customer_id LEFT JOIN p ON p.customer_id = u.customer_id
+"""

@@ -263,7 +263,9 @@ def product_profitability(t: Tables) -> DataFrame:
 PRODUCT_PROFITABILITY_SQL = """
 WITH a AS (SELECT card_id, card_type_id FROM cards WHERE status = 'ACTIVE'),
 n AS (SELECT card_type_id, COUNT(*) AS active_cards FROM a GROUP BY 1),
-f AS (SELECT a.card_type_id, CAST(ROUND(SUM(f.final_amount) / COUNT(*), 2) AS DECIMAL(18,2)) AS avg_fee,
+f AS (SELECT a.card_type_id,
+             CAST(CAST(sign(SUM(f.final_amount)) * ((2 * abs(CAST(SUM(f.final_amount) * 100 AS HUGEINT)) + COUNT(*))
+                  // (2 * COUNT(*))) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(18,2)) AS avg_fee,
              MAX(f.base_amount) AS max_base, MAX(f.final_amount) AS max_final
       FROM a JOIN fees f ON f.card_id = a.card_id GROUP BY 1)
 SELECT n.card_type_id, t.type_name, n.active_cards, f.avg_fee,

@@ -124,3 +124,11 @@ SELECT DISTINCT * FROM (
   UNION ALL SELECT 'card_movements', movement_id, 'instalments_null' FROM card_movements WHERE instalments IS NULL
   UNION ALL SELECT 'accounts', account_id, 'closed_without_date' FROM accounts WHERE status = 'CLOSED' AND closed_on IS NULL)
 """
+
+
+KEY_VIOLATIONS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST(o.k AS VARCHAR) AS key_value, "
+    f"o.n AS occurrences, d.n AS distinct_rows FROM "
+    f"(SELECT {c} AS k, COUNT(*) AS n FROM {t} WHERE {c} IS NOT NULL GROUP BY 1 HAVING COUNT(*) >= 2) o "
+    f"JOIN (SELECT {c} AS k, COUNT(*) AS n FROM (SELECT DISTINCT * FROM {t}) GROUP BY 1) d ON d.k = o.k"
+    for t, c in [(name, KEYS[name]) for name in KEYED_TABLES] + list(UNIQUE_COLUMNS))

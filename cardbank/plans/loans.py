@@ -68,8 +68,11 @@ def accrued_loan_interest(t: Tables, as_of: str = "2025-01-01") -> DataFrame:
     when not disbursed or when days <= 0.
     """
     days = F.datediff(F.lit(as_date(as_of)), F.col("disbursed_on"))
-    accrued = F.col("principal") * F.col("annual_rate") * F.col("days").cast("decimal(10,0)") \
-        / F.lit(365)
+    # The exact product fits DECIMAL(29,8); dividing that keeps 17 places, so
+    # the final half-up rounding to cents is exact.
+    product = (F.col("principal") * F.col("annual_rate") * F.col("days").cast("decimal(10,0)")) \
+        .cast("decimal(29,8)")
+    accrued = product / F.lit(365)
     return t.loans.select("loan_id", "principal", "annual_rate", days.cast("int").alias("days")) \
         .withColumn("accrued", F.when(F.col("days") > 0, money(accrued))
                     .otherwise(F.lit(0).cast("decimal(18,2)")))
@@ -90,3 +93,39 @@ def next_loans_snapshot(t: Tables, changes: DataFrame) -> DataFrame:
     return t.loans.join(ch, "loan_id", "left").withColumn(
         "status", F.coalesce("new_status", "status")).drop("new_status") \
         .select(*t.loans.columns)
+
+
+CREDIT_RISK_SQL = """
+WITH i AS (SELECT a.customer_id, SUM(len(l.instalments)) n,
+                  SUM(len(list_filter(l.instalments, lambda x: x.status = 'ARREARS'))) arr
+           FROM loans l JOIN accounts a ON a.account_id = l.account_id GROUP BY 1),
+r AS (SELECT u.customer_id, COALESCE(i.n, 0) AS ic, COALESCE(i.arr, 0) AS ac
+      FROM customers u LEFT JOIN i ON i.customer_id = u.customer_id),
+q AS (SELECT *, CASE WHEN ic > 0 THEN CAST(CAST((20000 * ac + ic) // (2 * ic) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(5,2)) END AS pct FROM r)
+SELECT customer_id, CAST(ic AS BIGINT) AS instalment_count, CAST(ac AS BIGINT) AS arrears_count,
+       pct AS arrears_pct,
+       CASE WHEN pct >= 30 THEN 'HIGH' WHEN pct >= 15 THEN 'MEDIUM' ELSE 'LOW' END AS risk
+FROM q
+"""
+
+LOAN_PORTFOLIO_BY_CUSTOMER_SQL = """
+SELECT a.customer_id, COUNT(*) AS loan_count, COUNT(*) FILTER (WHERE l.remaining > 0) AS open_loans,
+       CAST(SUM(l.remaining) AS DECIMAL(18,2)) AS remaining_total,
+       CAST(SUM(len(list_filter(l.instalments, lambda x: x.status = 'ARREARS'))) AS BIGINT) AS arrears_count,
+       CAST(SUM(len(l.instalments)) AS BIGINT) AS instalment_count
+FROM loans l JOIN accounts a ON a.account_id = l.account_id GROUP BY 1
+"""
+
+ACCRUED_LOAN_INTEREST_SQL = """
+SELECT loan_id, principal, annual_rate, CAST(DATE '2025-01-01' - disbursed_on AS INTEGER) AS days,
+       CASE WHEN DATE '2025-01-01' - disbursed_on > 0
+            THEN CAST(CAST(sign(principal * annual_rate) * ((2 * abs(CAST(principal * annual_rate * (DATE '2025-01-01' - disbursed_on) * 100000000 AS HUGEINT)) + 365000000)
+                           // 730000000) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(18,2))
+            ELSE CAST(0 AS DECIMAL(18,2)) END AS accrued
+FROM loans
+"""
+
+CLOSE_PAID_LOANS_SQL = """
+SELECT loan_id, status AS old_status, 'PAID_OFF' AS new_status FROM loans
+WHERE remaining = 0 AND status <> 'PAID_OFF'
+"""

@@ -191,3 +191,14 @@ SELECT card_id, date_trunc('hour', ts) AS window_start, kind, COUNT(*) AS moveme
        CAST(SUM(amount) AS DECIMAL(18,2)) AS total_amount
 FROM m GROUP BY 1, 2, 3
 """
+
+
+CARD_BALANCE_SNAPSHOT_SQL = f"""
+WITH a AS ({APPLY_CARD_MOVEMENTS_SQL}),
+l AS (SELECT card_id, arg_max(balance_after, (ts, movement_id)) AS last_balance,
+             COUNT(*) FILTER (WHERE accepted) AS acc, COUNT(*) FILTER (WHERE NOT accepted) AS rej
+      FROM a GROUP BY card_id)
+SELECT c.card_id, c.balance AS opening_balance, COALESCE(l.last_balance, c.balance) AS balance,
+       COALESCE(l.acc, 0) AS accepted_count, COALESCE(l.rej, 0) AS rejected_count
+FROM cards c LEFT JOIN l ON l.card_id = c.card_id
+"""

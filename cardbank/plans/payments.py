@@ -298,7 +298,8 @@ def avg_payment_by_card_type(t: Tables) -> DataFrame:
 AVG_PAYMENT_BY_CARD_TYPE_SQL = """
 SELECT c.card_type_id, t.type_name, COUNT(*) AS payment_count,
        CAST(SUM(p.amount) AS DECIMAL(18,2)) AS total,
-       CAST(ROUND(SUM(p.amount) / COUNT(*), 2) AS DECIMAL(18,2)) AS avg_amount
+       CAST(CAST(sign(SUM(p.amount)) * ((2 * abs(CAST(SUM(p.amount) * 100 AS HUGEINT)) + COUNT(*)) // (2 * COUNT(*)))
+            AS DECIMAL(18,0)) * 0.01 AS DECIMAL(18,2)) AS avg_amount
 FROM payments p JOIN cards c ON c.card_id = p.card_id
 LEFT JOIN card_types t ON t.card_type_id = c.card_type_id
 WHERE p.status = 'COMPLETED' GROUP BY c.card_type_id, t.type_name
@@ -322,8 +323,8 @@ def delinquency_by_card_type(t: Tables) -> DataFrame:
 DELINQUENCY_BY_CARD_TYPE_SQL = """
 SELECT c.card_type_id, t.type_name, COUNT(*) AS payment_count,
        COUNT(*) FILTER (WHERE p.status = 'OVERDUE') AS overdue_count,
-       CAST(ROUND(CAST(100 * COUNT(*) FILTER (WHERE p.status = 'OVERDUE') AS DECIMAL(38,10))
-            / COUNT(*), 2) AS DECIMAL(5,2)) AS overdue_pct
+       CAST(CAST((20000 * COUNT(*) FILTER (WHERE p.status = 'OVERDUE') + COUNT(*)) // (2 * COUNT(*))
+            AS DECIMAL(18,0)) * 0.01 AS DECIMAL(5,2)) AS overdue_pct
 FROM payments p JOIN cards c ON c.card_id = p.card_id
 LEFT JOIN card_types t ON t.card_type_id = c.card_type_id
 GROUP BY c.card_type_id, t.type_name
@@ -445,3 +446,47 @@ def apply_payment_status(t: Tables, changes: DataFrame, as_of: str) -> DataFrame
         F.when(F.col("_new").isNotNull(),
                F.concat("status_changes", F.array(change))).otherwise(F.col("status_changes"))
         .alias("status_changes")).select(*t.payments.columns)
+
+
+_HISTORY = """(SELECT payment_id, fee_id, card_id, amount, paid_at, status, UNNEST(status_changes) AS ch,
+          generate_subscripts(status_changes, 1) AS seq FROM payments)"""
+
+PAYMENT_HISTORY_BY_QUARTER_SQL = f"""
+SELECT CAST(year(h.ch.changed_at) AS INTEGER) AS year, CAST(quarter(h.ch.changed_at) AS INTEGER) AS quarter,
+       COUNT(*) AS change_count, COUNT(DISTINCT h.payment_id) AS payments
+FROM {_HISTORY} h GROUP BY 1, 2
+"""
+
+RECENT_PAYMENTS_BY_FEE_STATUS_SQL = """
+WITH p AS (SELECT p.amount, p.paid_at, f.status AS fs, c.customer_id, c.card_type_id
+           FROM payments p JOIN fees f ON f.fee_id = p.fee_id JOIN cards c ON c.card_id = f.card_id)
+SELECT 'recent' AS kind, customer_id, fs AS group_value, CAST(SUM(amount) AS DECIMAL(18,2)) AS total
+FROM p WHERE paid_at >= TIMESTAMP '2024-10-01 00:00:00' GROUP BY 2, 3
+UNION ALL
+SELECT 'last_year', customer_id, CAST(card_type_id AS VARCHAR), CAST(SUM(amount) AS DECIMAL(18,2))
+FROM p WHERE year(paid_at) = 2024 GROUP BY 2, 3
+"""
+
+CUSTOMER_PAYMENT_HISTORY_SQL = f"""
+SELECT c.customer_id, h.payment_id, h.amount, h.paid_at, h.status, CAST(h.seq AS INTEGER) AS seq,
+       h.ch.old_status AS old_status, h.ch.new_status AS new_status, h.ch.changed_at AS changed_at
+FROM {_HISTORY} h JOIN cards c ON c.card_id = h.card_id
+"""
+
+LOG_PAID_PAYMENTS_SQL = f"""
+SELECT h.payment_id, CAST(h.seq AS INTEGER) AS seq, h.fee_id,
+       CAST(ROUND(h.amount * f.instalment_count, 2) AS DECIMAL(18,2)) AS logged_amount,
+       h.ch.changed_at AS logged_at
+FROM {_HISTORY} h JOIN fees f ON f.fee_id = h.fee_id
+WHERE h.ch.new_status = 'COMPLETED' AND h.ch.old_status IS DISTINCT FROM 'COMPLETED'
+"""
+
+PURGE_INITIAL_HISTORY_SQL = f"""
+SELECT h.payment_id, CAST(h.seq AS INTEGER) AS seq, h.ch.changed_at AS changed_at FROM {_HISTORY} h
+WHERE h.ch.old_status = 'INITIAL' AND h.ch.changed_at < TIMESTAMP '2024-01-01 00:00:00'
+"""
+
+AGE_PENDING_PAYMENTS_SQL = """
+SELECT payment_id, paid_at, status AS old_status, 'OVERDUE' AS new_status FROM payments
+WHERE status = 'PENDING' AND paid_at < TIMESTAMP '2024-01-01 00:00:00'
+"""

@@ -8,7 +8,8 @@ import decimal
 import duckdb
 import pytest
 
-from cardbank.plans import accounts, cards, customers, fees, integrity, movements, payments, transfers
+from cardbank.plans import (accounts, cards, customers, fees, integrity, loans, movements, payments,
+                            transfers)
 from cardbank.sources.tables import SCHEMAS
 
 CASES = [
@@ -73,6 +74,39 @@ CASES = [
     (transfers.recent_transfer_count, transfers.RECENT_TRANSFER_COUNT_SQL),
     (integrity.orphan_references, integrity.ORPHAN_REFERENCES_SQL),
     (integrity.row_rule_violations, integrity.ROW_RULE_VIOLATIONS_SQL),
+    (customers.financial_summary, customers.FINANCIAL_SUMMARY_SQL),
+    (customers.active_customer_report, customers.ACTIVE_CUSTOMER_REPORT_SQL),
+    (customers.customers_without_payments, customers.CUSTOMERS_WITHOUT_PAYMENTS_SQL),
+    (customers.customers_without_cards, customers.CUSTOMERS_WITHOUT_CARDS_SQL),
+    (customers.multi_card_customers, customers.MULTI_CARD_CUSTOMERS_SQL),
+    (customers.top_customers, customers.TOP_CUSTOMERS_SQL),
+    (customers.customers_with_recent_debt, customers.CUSTOMERS_WITH_RECENT_DEBT_SQL),
+    (customers.inactive_customer_count, customers.INACTIVE_CUSTOMER_COUNT_SQL),
+    (customers.customer_snapshots, customers.CUSTOMER_SNAPSHOTS_SQL),
+    (customers.commonest_customer_type, customers.COMMONEST_CUSTOMER_TYPE_SQL),
+    (customers.customer_roi, customers.CUSTOMER_ROI_SQL),
+    (customers.newest_customers, customers.NEWEST_CUSTOMERS_SQL),
+    (customers.payment_alerts_by_customer, customers.PAYMENT_ALERTS_BY_CUSTOMER_SQL),
+    (customers.card_count_by_customer, customers.CARD_COUNT_BY_CUSTOMER_SQL),
+    (customers.outstanding_fees, customers.OUTSTANDING_FEES_SQL),
+    (loans.credit_risk, loans.CREDIT_RISK_SQL),
+    (loans.loan_portfolio_by_customer, loans.LOAN_PORTFOLIO_BY_CUSTOMER_SQL),
+    (loans.accrued_loan_interest, loans.ACCRUED_LOAN_INTEREST_SQL),
+    (loans.close_paid_loans, loans.CLOSE_PAID_LOANS_SQL),
+    (payments.payment_history_by_quarter, payments.PAYMENT_HISTORY_BY_QUARTER_SQL),
+    (payments.recent_payments_by_fee_status, payments.RECENT_PAYMENTS_BY_FEE_STATUS_SQL),
+    (payments.customer_payment_history, payments.CUSTOMER_PAYMENT_HISTORY_SQL),
+    (payments.log_paid_payments, payments.LOG_PAID_PAYMENTS_SQL),
+    (payments.purge_initial_history, payments.PURGE_INITIAL_HISTORY_SQL),
+    (payments.age_pending_payments, payments.AGE_PENDING_PAYMENTS_SQL),
+    (cards.renew_cards, cards.RENEW_CARDS_SQL),
+    (cards.list_active_cards, cards.LIST_ACTIVE_CARDS_SQL),
+    (accounts.account_change_set, accounts.ACCOUNT_CHANGE_SET_SQL),
+    (accounts.audit_account_status, accounts.AUDIT_ACCOUNT_STATUS_SQL),
+    (accounts.cascade_account_status, accounts.CASCADE_ACCOUNT_STATUS_SQL),
+    (accounts.reprice_fees_on_balance, accounts.REPRICE_FEES_ON_BALANCE_SQL),
+    (movements.card_balance_snapshot, movements.CARD_BALANCE_SNAPSHOT_SQL),
+    (integrity.key_violations, integrity.KEY_VIOLATIONS_SQL),
 ]
 
 
