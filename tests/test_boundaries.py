@@ -188,3 +188,26 @@ def test_account_feed_latest_change_wins(spark):
     assert [a[0] for a in audit] == [1, 2]
     rerun = accounts.account_snapshot_upsert(t.replace(accounts=accounts.account_snapshot_upsert(t)))
     assert sorted_rows(rerun) == sorted_rows(accounts.account_snapshot_upsert(t))
+
+
+def test_sql_functions_and_key_changes(spark):
+    from pyspark.errors import PySparkException
+
+    from cardbank.operators.changes import enforce, remap_keys
+    from cardbank.plans.listings import register_sql_functions
+
+    register_sql_functions(spark)
+    r = spark.sql("SELECT discounted(CAST(100.05 AS DECIMAL(18,2)), CAST(0.5 AS DECIMAL(8,6))) AS d, "
+                  "fee_discount(CAST(10 AS DECIMAL(18,2)), CAST(7.5 AS DECIMAL(18,2))) AS f").first()
+    assert (r.d, r.f) == (D("50.03"), D("2.50"))
+    df = spark.createDataFrame([(1, 10), (2, 20), (3, None)], "id long, k long")
+    m = spark.createDataFrame([(10, 11)], "old_key long, new_key long")
+    assert sorted_rows(remap_keys(df, "k", m)) == sorted([(1, 11), (2, 20), (3, None)], key=str)
+    ok = spark.createDataFrame([(1, None)], "id long, reject_reason string")
+    assert enforce(ok).count() == 1
+    bad = spark.createDataFrame([(1, "unknown_fee")], "id long, reject_reason string")
+    try:
+        enforce(bad).collect()
+        raise AssertionError("a rejected row must fail the job")
+    except PySparkException as e:
+        assert "unknown_fee" in str(e)

@@ -8,8 +8,8 @@ import decimal
 import duckdb
 import pytest
 
-from cardbank.plans import (accounts, cards, customers, fees, integrity, loans, movements, payments,
-                            transfers)
+from cardbank.plans import (accounts, cards, customers, fees, integrity, listings, loans, movements,
+                            payments, transfers)
 from cardbank.sources.tables import SCHEMAS
 
 CASES = [
@@ -74,6 +74,19 @@ CASES = [
     (transfers.recent_transfer_count, transfers.RECENT_TRANSFER_COUNT_SQL),
     (integrity.orphan_references, integrity.ORPHAN_REFERENCES_SQL),
     (integrity.row_rule_violations, integrity.ROW_RULE_VIOLATIONS_SQL),
+    (listings.avg_fee_by_customer, listings.AVG_FEE_BY_CUSTOMER_SQL),
+    (listings.recent_pending_payments, listings.RECENT_PENDING_PAYMENTS_SQL),
+    (listings.card_profile, listings.CARD_PROFILE_SQL),
+    (listings.latest_fees, listings.LATEST_FEES_SQL),
+    (listings.paid_per_fee, listings.PAID_PER_FEE_SQL),
+    (listings.payment_share, listings.PAYMENT_SHARE_SQL),
+    (listings.cards_with_fees, listings.CARDS_WITH_FEES_SQL),
+    (listings.fees_with_applied_discounts, listings.FEES_WITH_APPLIED_DISCOUNTS_SQL),
+    (listings.fee_count_by_card_category, listings.FEE_COUNT_BY_CARD_CATEGORY_SQL),
+    (listings.recently_overdue_customers, listings.RECENTLY_OVERDUE_CUSTOMERS_SQL),
+    (listings.fees_by_card_due_date, listings.FEES_BY_CARD_DUE_DATE_SQL),
+    (listings.active_card_balances, listings.ACTIVE_CARD_BALANCES_SQL),
+    (listings.fees_of_pending_payers, listings.FEES_OF_PENDING_PAYERS_SQL),
     (customers.financial_summary, customers.FINANCIAL_SUMMARY_SQL),
     (customers.active_customer_report, customers.ACTIVE_CUSTOMER_REPORT_SQL),
     (customers.customers_without_payments, customers.CUSTOMERS_WITHOUT_PAYMENTS_SQL),
