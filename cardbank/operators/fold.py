@@ -3,10 +3,19 @@
 A guarded balance (debits accepted only when the running balance covers
 them) cannot be written as a running sum: a rejected debit leaves the
 balance unchanged and so changes which later debits pass. The fold here is
-one shuffle (hash on the key) followed by a sort within each partition and a
-streaming pass over Arrow batches that carries each key's balance from batch
-to batch. No key's rows are ever collected into one list, so a hot key costs
-time in its task but never memory beyond one batch.
+one shuffle (hash on the card) followed by a sort within each partition and a
+streaming pass over Arrow batches that carries each card's balance from batch
+to batch. No card's rows are ever collected into one list, so a hot card
+costs time in its task but never memory beyond one batch.
+
+Within a card the pass is vectorised: it assumes every debit passes, takes
+the running sum with numpy, and finds the first debit the balance does not
+cover; rows before it are settled at once, the rejected debit is skipped and
+the scan resumes after it. Work is linear between rejections.
+
+The same pass drops exact redeliveries (they sort next to each other) and
+movements of cards without an opening row, so validation, de-duplication
+and the fold share the one shuffle.
 """
 
 from __future__ import annotations
@@ -24,54 +33,99 @@ _OUT_SCHEMA = ("movement_id long, card_id long, kind string, amount_cents long,
                "accepted boolean, balance_cents long")
 
 
+def fold_run(balance: int, signed: np.ndarray, debit: np.ndarray,
+             amount: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
+    """Fold one card's consecutive movements from ``balance``.
+
+    ``signed`` is +amount for credits and -amount for debits. Returns the
+    closing balance, the accepted flags and the balance after each row.
+    """
+    n = len(signed)
+    accepted = np.ones(n, dtype=bool)
+    after = np.empty(n, dtype=np.int64)
+    i = 0
+    step = 64
+    while i < n:
+        j = min(n, i + step)
+        run = balance + np.cumsum(signed[i:j])
+        before = run - signed[i:j]
+        short = debit[i:j] & (before < amount[i:j])
+        if not short.any():
+            after[i:j] = run
+            balance = int(run[-1])
+            i = j
+            step = min(step * 2, 1 << 16)
+            continue
+        k = int(np.argmax(short))
+        after[i:i + k] = run[:k]
+        balance = int(before[k])
+        accepted[i + k] = False
+        after[i + k] = balance
+        i += k + 1
+        step = 64
+    return balance, accepted, after
+
+
 def _fold_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Fold sorted rows: per card an opening row (is_open) then movements in order."""
-    card = None
-    balance = 0
+    card, balance, opened, last_id = None, 0, False, None
     for pdf in batches:
         if pdf.empty:
             continue
         cards = pdf["card_id"].to_numpy()
-        is_open = pdf["is_open"].to_numpy()
-        amounts = pdf["amount_cents"].to_numpy()
-        debit = pdf["is_debit"].to_numpy()
-        n = len(pdf)
-        accepted = np.zeros(n, dtype=bool)
-        after = np.zeros(n, dtype=np.int64)
-        for i in range(n):
-            c = cards[i]
-            if is_open[i]:
-                card, balance = c, int(amounts[i])
-                continue
+        is_open = pdf["is_open"].to_numpy().astype(bool)
+        ids = pdf["movement_id"].to_numpy()
+        cents = pdf["amount_cents"].to_numpy().astype(np.int64)
+        debit = pdf["is_debit"].to_numpy().astype(bool)
+        keep = np.zeros(len(pdf), dtype=bool)
+        accepted = np.zeros(len(pdf), dtype=bool)
+        after = np.zeros(len(pdf), dtype=np.int64)
+        # Boundaries where the card changes inside this batch.
+        starts = np.concatenate(([0], np.nonzero(cards[1:] != cards[:-1])[0] + 1, [len(pdf)]))
+        for s, e in zip(starts[:-1], starts[1:]):
+            c = cards[s]
             if c != card:
-                # A movement without an opening row cannot occur: inputs are
-                # restricted to known cards. Start such a key at zero.
-                card, balance = c, 0
-            a = int(amounts[i])
-            if debit[i]:
-                if balance >= a:
-                    balance -= a
-                    accepted[i] = True
-            else:
-                balance += a
-                accepted[i] = True
-            after[i] = balance
-        keep = ~is_open.astype(bool)
+                card, opened, last_id = c, False, None
+            if is_open[s]:
+                balance, opened = int(cents[s]), True
+                s += 1
+            if not opened or s >= e:
+                continue
+            seg_ids = ids[s:e]
+            first = np.ones(e - s, dtype=bool)
+            first[1:] = seg_ids[1:] != seg_ids[:-1]
+            if last_id is not None:
+                first[0] = seg_ids[0] != last_id
+            last_id = seg_ids[-1]
+            rows = np.nonzero(first)[0] + s
+            signed = np.where(debit[rows], -cents[rows], cents[rows])
+            balance, acc, aft = fold_run(balance, signed, debit[rows], cents[rows])
+            keep[rows], accepted[rows], after[rows] = True, acc, aft
         out = pdf.loc[keep, ["movement_id", "card_id", "kind", "amount_cents", "ts"]].copy()
         out["accepted"] = accepted[keep]
         out["balance_cents"] = after[keep]
         yield out
 
 
+def cents(c: str):
+    """DECIMAL(18,2) money as exact integer cents."""
+    return (F.col(c) * 100).cast("long")
+
+
+def _money(c: str):
+    return (F.col(c).cast("decimal(20,0)") / 100).cast("decimal(18,2)")
+
+
 def guarded_balance_fold(movements: DataFrame, opening: DataFrame,
                          partitions: int | None = None) -> DataFrame:
     """Apply movements in (ts, movement_id) order per card to its opening balance.
 
-    ``movements``: movement_id, card_id, kind, amount (DECIMAL(18,2), > 0), ts.
-    ``opening``: card_id, balance. Debits (PURCHASE, WITHDRAWAL) are accepted
-    when the running balance covers them; credits always are. Returns one
-    row per movement with ``accepted`` and ``balance_after``.
-    Amounts travel as integer cents, so the fold is exact.
+    ``movements``: movement_id, card_id, kind, amount (DECIMAL(18,2), > 0), ts;
+    exact repeats of a movement count once, and movements of cards missing
+    from ``opening`` (card_id, balance) are left out. Debits (PURCHASE,
+    WITHDRAWAL) are accepted when the running balance covers them; credits
+    always are. Returns one row per movement with ``accepted`` and
+    ``balance_after``. Amounts travel as integer cents, so the fold is exact.
     """
     mv = movements.select(
         "card_id", F.lit(False).alias("is_open"), "ts", "movement_id", "kind",
@@ -87,12 +141,3 @@ def guarded_balance_fold(movements: DataFrame, opening: DataFrame,
     folded = stream.mapInPandas(_fold_batches, _OUT_SCHEMA)
     return folded.select("movement_id", "card_id", "kind", _money("amount_cents").alias("amount"),
                          "ts", "accepted", _money("balance_cents").alias("balance_after"))
-
-
-def cents(c: str):
-    """DECIMAL(18,2) money as exact integer cents."""
-    return (F.col(c) * 100).cast("long")
-
-
-def _money(c: str):
-    return (F.col(c).cast("decimal(20,0)") / 100).cast("decimal(18,2)")

@@ -77,7 +77,9 @@ def apply_card_movements(t: Tables, clean: DataFrame | None = None) -> DataFrame
     Debits that exceed the running balance are rejected and leave it
     unchanged; arrival order does not matter.
     """
-    c = clean_movements(t) if clean is None else clean
+    # The fold itself drops repeated deliveries and unknown cards, so the raw
+    # rows need only the amount check: validation shares the fold's shuffle.
+    c = t.card_movements.filter(F.col("amount") > 0) if clean is None else clean
     return guarded_balance_fold(c.select("movement_id", "card_id", "kind", "amount", "ts"),
                                 t.cards.select("card_id", "balance"))
 

@@ -204,7 +204,7 @@ def next_payment_references(t: Tables, requests: DataFrame) -> DataFrame:
     rest = F.substring(F.col("reference"), F.length("prefix") + 1, 1 << 20)
     matches = t.payments.select("payment_id", "reference").join(
         prefixes, F.col("reference").startswith(F.col("prefix"))) \
-        .withColumn("rest", rest).filter(F.col("rest").rlike("^[0-9]+$"))
+        .withColumn("rest", rest).filter(F.col("rest").rlike(r"^[0-9]+\z"))
     base = matches.groupBy("prefix").agg(
         F.max_by(F.col("rest").cast("decimal(38,0)"), F.col("payment_id")).alias("base"))
     w = Window.partitionBy("prefix").orderBy("request_id")

@@ -51,6 +51,18 @@ def test_fold_matches_sequential_and_ignores_partitioning(spark, moves, parts):
     assert got == reference_fold(opening, rows)
 
 
+def test_fold_drops_repeats_and_unknown_cards(spark):
+    rows = [(1, 1, "WITHDRAWAL", D("60.00"), T0), (1, 1, "WITHDRAWAL", D("60.00"), T0),
+            (2, 1, "WITHDRAWAL", D("60.00"), T0 + dt.timedelta(1)),
+            (3, 9, "REFUND", D("5.00"), T0)]
+    mv = spark.createDataFrame(rows * 1, "movement_id long, card_id long, kind string, "
+                               "amount decimal(18,2), ts timestamp_ntz").repartition(3)
+    op = spark.createDataFrame([(1, D("100.00"))], "card_id long, balance decimal(18,2)")
+    got = [(r.movement_id, r.accepted, r.balance_after)
+           for r in guarded_balance_fold(mv, op).orderBy("movement_id").collect()]
+    assert got == [(1, True, D("40.00")), (2, False, D("40.00"))]
+
+
 def test_rejected_debit_changes_later_outcomes(spark):
     mv = spark.createDataFrame(
         [(1, 1, "WITHDRAWAL", D("80.00"), T0), (2, 1, "WITHDRAWAL", D("30.00"), T0 + dt.timedelta(1)),
