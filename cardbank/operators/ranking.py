@@ -14,28 +14,34 @@ def rank_desc(df: DataFrame, value: str, name: str = "rank",
     """Add ``name`` = 1 + number of rows with a larger ``value`` (SQL RANK).
 
     A plain ``rank().over(Window.orderBy(...))`` moves every row into one
-    partition. Instead the rows are range-partitioned on ``value``
-    (descending), which keeps equal values in one partition; each partition
-    ranks its own rows, and the row counts of all earlier partitions (one
-    small row per partition) are added as an offset.
+    partition. The rank depends on the value alone, so the distinct values
+    are counted first (a partial aggregate, which also absorbs a value that
+    a third of all rows share) and ranked: they are range-partitioned in
+    descending order and checkpointed, each partition ranks its own values,
+    and the row counts of all earlier partitions (one small row per
+    partition, a bounded broadcast) are added as an offset. The rank is then
+    joined back to the rows on the value (NULL-safe).
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_rows"))
     # Written once to the shared checkpoint folder, so the partition ids the
-    # offsets are computed from are exactly those the rows carry.
-    parted = df.repartitionByRange(n, F.col(value).desc()) \
+    # offsets are computed from are exactly those the values carry.
+    parted = counts.repartitionByRange(n, F.col(value).desc()) \
         .withColumn("_pid", F.spark_partition_id()).checkpoint()
-    local = parted.withColumn(
-        "_local", F.rank().over(Window.partitionBy("_pid").orderBy(F.col(value).desc())))
-    counts = parted.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
+    within = Window.partitionBy("_pid").orderBy(F.col(value).desc()) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    local = parted.withColumn("_above", F.coalesce(F.sum("_rows").over(within), F.lit(0)))
+    per_part = parted.groupBy("_pid").agg(F.sum("_rows").alias("_n"))
+    offsets = per_part.withColumn(
         "_offset",
         F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(
             Window.unboundedPreceding, -1)), F.lit(0))).select("_pid", "_offset")
-    return local.join(sized_broadcast(offsets), "_pid") \
-        .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long")) \
-        .drop("_pid", "_local", "_offset")
+    ranks = local.join(sized_broadcast(offsets), "_pid").select(
+        F.col(value).alias("_value"),
+        (F.col("_offset") + F.col("_above") + 1).cast("long").alias(name))
+    return df.join(ranks, df[value].eqNullSafe(ranks["_value"])).drop("_value")
 
 
 def top_k(df: DataFrame, order: list[Column], k: int, position: str = "position") -> DataFrame:

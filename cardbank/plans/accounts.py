@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cardbank.functions.columns import as_date, money
 from cardbank.operators.joins import range_lookup, sized_broadcast
+from cardbank.operators.windows import previous_value
 from cardbank.sources.tables import Tables, table_job
 
 ACCOUNT_COLUMNS = ["account_id", "customer_id", "account_number", "account_type", "currency",
@@ -231,8 +232,9 @@ def audit_account_status(t: Tables) -> DataFrame:
     """
     ch = _distinct_changes(t).join(
         t.accounts.select("account_id", F.col("status").alias("_initial")), "account_id")
-    w = Window.partitionBy("account_id").orderBy("changed_at", "change_id")
-    ch = ch.withColumn("old_status", F.coalesce(F.lag("status").over(w), F.col("_initial")))
+    ch = previous_value(ch, "account_id", ["changed_at", "change_id"], "status",
+                        F.to_date("changed_at"), "_previous") \
+        .withColumn("old_status", F.coalesce(F.col("_previous"), F.col("_initial")))
     return ch.filter(~F.col("status").eqNullSafe(F.col("old_status"))).select(
         "change_id", "account_id", "changed_at", F.lit("STATUS_CHANGE").alias("action"),
         F.to_json(F.struct("old_status", F.col("status").alias("new_status")),

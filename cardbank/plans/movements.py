@@ -137,11 +137,16 @@ def rapid_withdrawal_blocks(t: Tables, n: int = 7, clean: DataFrame | None = Non
     Withdrawals count whether or not the balance check accepted them. The
     trailing window includes ts - 24h and follows (ts, movement_id) order.
     """
-    c = clean_movements(t) if clean is None else clean
+    # A card's withdrawals only ever meet its own windows, so unknown cards
+    # are dropped from the per-card result rather than from every movement,
+    # and repeats are dropped inside the window's partitions: one shuffle.
+    c = t.card_movements.filter(F.col("amount") > 0) if clean is None else clean
     w = c.filter(F.col("kind") == "WITHDRAWAL").select("card_id", "movement_id", "ts")
-    counted = trailing_count(w, "card_id", "ts", "movement_id", hours * 3600)
+    counted = trailing_count(w, "card_id", "ts", "movement_id", hours * 3600,
+                             drop_repeats=True)
     first = counted.filter(F.col("window_count") >= n).groupBy("card_id").agg(
-        F.min(F.struct("ts", "movement_id", "window_count")).alias("b"))
+        F.min(F.struct("ts", "movement_id", "window_count")).alias("b")) \
+        .join(t.cards.select("card_id"), "card_id", "left_semi")
     return first.select("card_id", F.col("b.ts").alias("blocked_at"),
                         F.col("b.movement_id").alias("movement_id"),
                         F.col("b.window_count").alias("window_count"))
@@ -181,10 +186,18 @@ def movement_amount_quantiles(t: Tables, accuracy: int = 10_000) -> DataFrame:
 @table_job
 def movement_hourly_totals(t: Tables, clean: DataFrame | None = None) -> DataFrame:
     """Per card, hour of event time and kind: count and total of valid movements."""
-    c = clean_movements(t) if clean is None else clean
-    return c.groupBy("card_id", F.date_trunc("hour", "ts").alias("window_start"), "kind").agg(
+    if clean is None:
+        # Repeats are removed by id; unknown cards are dropped from the
+        # per-card totals, which are far fewer rows than the movements.
+        c = t.card_movements.filter(F.col("amount") > 0).dropDuplicates(["movement_id"])
+        known = t.cards.select("card_id")
+    else:
+        c, known = clean, None
+    out = c.groupBy("card_id", F.date_trunc("hour", "ts").cast("timestamp_ntz")
+                    .alias("window_start"), "kind").agg(
         F.count(F.lit(1)).cast("long").alias("movement_count"),
         F.sum("amount").cast("decimal(18,2)").alias("total_amount"))
+    return out if known is None else out.join(known, "card_id", "left_semi")
 
 
 MOVEMENT_HOURLY_TOTALS_SQL = """

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cardbank.operators.fold import guarded_balance_fold
 from cardbank.operators.ids import assign_ids, unique_codes
 from cardbank.operators.ranking import rank_desc, top_k
-from cardbank.operators.windows import trailing_count
+from cardbank.operators.windows import previous_value, trailing_count
 
 KINDS = ["PURCHASE", "WITHDRAWAL", "REFUND", "PAYMENT"]
 T0 = dt.datetime(2024, 1, 1)
@@ -83,6 +83,11 @@ def test_trailing_count_matches_brute_force(spark, events, width_hours):
     df = spark.createDataFrame(rows, "id long, k long, ts timestamp_ntz")
     got = {r.id: r.window_count for r in
            trailing_count(df, "k", "ts", "id", width_hours * 3600).collect()}
+    repeated = df.unionByName(df.limit(5))
+    again = {r.id: r.window_count for r in
+             trailing_count(repeated, "k", "ts", "id", width_hours * 3600, drop_repeats=True)
+             .collect()}
+    assert again == got
     width = dt.timedelta(hours=width_hours)
     want = {i: sum(1 for j, k2, t2 in rows if k2 == k and (t2, j) <= (t, i) and t2 >= t - width)
             for i, k, t in rows}
@@ -97,6 +102,22 @@ def test_rank_matches_definition(spark, values):
     assert got == {i: 1 + sum(1 for w in values if w > v) for i, v in enumerate(values)}
 
 
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.integers(1, 2), st.integers(0, 300), st.sampled_from("ABC")),
+                min_size=1, max_size=60))
+def test_previous_value_matches_lag(spark, rows):
+    data = [(i, k, T0 + dt.timedelta(hours=h), v) for i, (k, h, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "id long, k long, ts timestamp_ntz, v string")
+    got = {r.id: r.prev for r in previous_value(df, "k", ["ts", "id"], "v", F.to_date("ts"),
+                                                   "prev").collect()}
+    want = {}
+    for k in {r[1] for r in data}:
+        seq = sorted((r for r in data if r[1] == k), key=lambda r: (r[2], r[0]))
+        for a, b in zip([None] + seq[:-1], seq):
+            want[b[0]] = a[3] if a else None
+    assert got == want
+
+
 def test_top_k_positions_and_ties(spark):
     df = spark.createDataFrame([(1, 5), (2, 9), (3, 9), (4, 1)], "id long, v long")
     got = [(r.position, r.id) for r in top_k(df, [F.col("v").desc(), F.col("id").asc()], 3)
