@@ -36,8 +36,8 @@ def reference_fold(opening: dict, rows: list) -> dict:
 
 
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(st.lists(movement, min_size=1, max_size=60), st.integers(1, 6))
-def test_fold_matches_sequential_and_ignores_partitioning(spark, moves, parts):
+@given(st.lists(movement, min_size=1, max_size=60), st.integers(1, 6), st.booleans())
+def test_fold_matches_sequential_and_ignores_partitioning(spark, moves, parts, split):
     rows = [(i + 1, c, k, cents, T0 + dt.timedelta(hours=h)) for i, (c, k, cents, h) in enumerate(moves)]
     opening = {1: 1000, 2: 0, 3: 250}
     mv = spark.createDataFrame(
@@ -47,7 +47,8 @@ def test_fold_matches_sequential_and_ignores_partitioning(spark, moves, parts):
     op = spark.createDataFrame([(c, D(b) / 100) for c, b in opening.items()],
                                "card_id long, balance decimal(18,2)")
     got = {r.movement_id: (r.accepted, int(r.balance_after * 100))
-           for r in guarded_balance_fold(mv, op, partitions=parts).collect()}
+           for r in guarded_balance_fold(mv, op, partitions=parts, split_clean_days=split,
+                                         segment_seconds=6 * 3600).collect()}
     assert got == reference_fold(opening, rows)
 
 
@@ -58,9 +59,10 @@ def test_fold_drops_repeats_and_unknown_cards(spark):
     mv = spark.createDataFrame(rows * 1, "movement_id long, card_id long, kind string, "
                                "amount decimal(18,2), ts timestamp_ntz").repartition(3)
     op = spark.createDataFrame([(1, D("100.00"))], "card_id long, balance decimal(18,2)")
-    got = [(r.movement_id, r.accepted, r.balance_after)
-           for r in guarded_balance_fold(mv, op).orderBy("movement_id").collect()]
-    assert got == [(1, True, D("40.00")), (2, False, D("40.00"))]
+    for split in (False, True):
+        got = [(r.movement_id, r.accepted, r.balance_after) for r in
+               guarded_balance_fold(mv, op, split_clean_days=split).orderBy("movement_id").collect()]
+        assert got == [(1, True, D("40.00")), (2, False, D("40.00"))]
 
 
 def test_rejected_debit_changes_later_outcomes(spark):
