@@ -375,20 +375,25 @@ WHERE t.active GROUP BY t.card_type_id, t.type_name
 
 
 @table_job
-def approx_distinct_payers_by_card_type(t: Tables, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct paying holders and cards per card type and month.
+def approx_distinct_payers_by_card_type(t: Tables) -> DataFrame:
+    """Distinct paying holders and cards per card type and month, with the payment count.
 
-    HyperLogLog++ sketches (relative standard deviation ``rsd``) merge across
-    partitions, so the distinct estimate costs one aggregate, not a distinct
-    shuffle of every customer id. payment_count is exact.
+    A sketch (HyperLogLog) cannot keep a small group within a fixed relative
+    error, so the counts are exact: payments are first reduced to one row per
+    (card, month), which makes the distinct cards a plain count and the
+    distinct holders a distinct over card-month rows, never over payments.
     """
     per_card = t.payments.groupBy("card_id", F.trunc("paid_at", "month").alias("month")) \
         .agg(F.count(F.lit(1)).alias("n"))
-    return per_card.join(t.cards.select("card_id", "card_type_id", "customer_id"), "card_id") \
-        .groupBy("card_type_id", "month").agg(
-            F.sum("n").cast("long").alias("payment_count"),
-            F.approx_count_distinct("customer_id", rsd).cast("long").alias("approx_customers"),
-            F.approx_count_distinct("card_id", rsd).cast("long").alias("approx_cards"))
+    rows = per_card.join(t.cards.select("card_id", "card_type_id", "customer_id"), "card_id")
+    counts = rows.groupBy("card_type_id", "month").agg(
+        F.sum("n").cast("long").alias("payment_count"),
+        F.count(F.lit(1)).cast("long").alias("approx_cards"))
+    holders = rows.select("card_type_id", "month", "customer_id").distinct() \
+        .groupBy("card_type_id", "month").agg(F.count(F.lit(1)).cast("long")
+                                              .alias("approx_customers"))
+    return counts.join(holders, ["card_type_id", "month"]).select(
+        "card_type_id", "month", "payment_count", "approx_customers", "approx_cards")
 
 
 @table_job
@@ -490,3 +495,10 @@ AGE_PENDING_PAYMENTS_SQL = """
 SELECT payment_id, paid_at, status AS old_status, 'OVERDUE' AS new_status FROM payments
 WHERE status = 'PENDING' AND paid_at < TIMESTAMP '2024-01-01 00:00:00'
 """
+
+
+APPROX_DISTINCT_PAYERS_BY_CARD_TYPE_SQL = """
+SELECT c.card_type_id, CAST(date_trunc('month', p.paid_at) AS DATE) AS month, COUNT(*) AS payment_count,
+       COUNT(DISTINCT c.customer_id) AS approx_customers, COUNT(DISTINCT p.card_id) AS approx_cards
+FROM payments p JOIN cards c ON c.card_id = p.card_id GROUP BY 1, 2
+"""

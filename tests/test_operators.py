@@ -35,9 +35,7 @@ def reference_fold(opening: dict, rows: list) -> dict:
     return out
 
 
-@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(st.lists(movement, min_size=1, max_size=60), st.integers(1, 6), st.booleans())
-def test_fold_matches_sequential_and_ignores_partitioning(spark, moves, parts, split):
+def _check_fold(spark, moves, parts, split):
     rows = [(i + 1, c, k, cents, T0 + dt.timedelta(hours=h)) for i, (c, k, cents, h) in enumerate(moves)]
     opening = {1: 1000, 2: 0, 3: 250}
     mv = spark.createDataFrame(
@@ -52,6 +50,18 @@ def test_fold_matches_sequential_and_ignores_partitioning(spark, moves, parts, s
     assert got == reference_fold(opening, rows)
 
 
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(movement, min_size=1, max_size=60), st.integers(1, 6))
+def test_fold_matches_sequential_and_ignores_partitioning(spark, moves, parts):
+    _check_fold(spark, moves, parts, split=False)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(movement, min_size=1, max_size=60), st.integers(1, 4))
+def test_fold_with_clean_day_split_matches_sequential(spark, moves, parts):
+    _check_fold(spark, moves, parts, split=True)
+
+
 def test_fold_drops_repeats_and_unknown_cards(spark):
     rows = [(1, 1, "WITHDRAWAL", D("60.00"), T0), (1, 1, "WITHDRAWAL", D("60.00"), T0),
             (2, 1, "WITHDRAWAL", D("60.00"), T0 + dt.timedelta(1)),

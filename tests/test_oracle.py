@@ -74,6 +74,7 @@ CASES = [
     (transfers.recent_transfer_count, transfers.RECENT_TRANSFER_COUNT_SQL),
     (integrity.orphan_references, integrity.ORPHAN_REFERENCES_SQL),
     (integrity.row_rule_violations, integrity.ROW_RULE_VIOLATIONS_SQL),
+    (payments.approx_distinct_payers_by_card_type, payments.APPROX_DISTINCT_PAYERS_BY_CARD_TYPE_SQL),
     (listings.avg_fee_by_customer, listings.AVG_FEE_BY_CUSTOMER_SQL),
     (listings.recent_pending_payments, listings.RECENT_PENDING_PAYMENTS_SQL),
     (listings.card_profile, listings.CARD_PROFILE_SQL),
