@@ -134,20 +134,6 @@ def close_accounts(t: Tables, requests: DataFrame, as_of: str = "2025-01-01") ->
         F.when(F.col("account_id").isNull(), F.lit("unknown_account")).alias("reject_reason"))
 
 
-@table_job
-def next_accounts_after_close(t: Tables, closed: DataFrame, as_of: str) -> DataFrame:
-    """Accounts snapshot after :func:`close_accounts`."""
-    ids = closed.filter(F.col("account_id").isNotNull()).select("account_id") \
-        .withColumn("_c", F.lit(True))
-    a = t.accounts.join(ids, "account_id", "left")
-    return a.select(
-        *[F.when(F.col("_c"), F.lit(v)).otherwise(F.col(c)).cast(ty).alias(c)
-          if c in ("status", "balance", "closed_on") else F.col(c)
-          for c, v, ty in [(c, {"status": "CLOSED", "balance": 0,
-                                "closed_on": as_date(as_of)}.get(c),
-                            dict(t.accounts.dtypes)[c]) for c in ACCOUNT_COLUMNS]])
-
-
 def _distinct_changes(t: Tables) -> DataFrame:
     """The change feed with exact redeliveries counted once."""
     return t.account_changes.dropDuplicates(["change_id"])

@@ -171,8 +171,8 @@ def movement_amount_quantiles(t: Tables, accuracy: int = 10_000) -> DataFrame:
     """Approximate quartiles and 99th percentile of valid amounts per kind and channel.
 
     Greenwald-Khanna summaries (``percentile_approx``) merge across
-    partitions; with ``accuracy`` 10,000 the rank error is at most 0.01% of
-    the group size. movement_count is exact.
+    partitions; the rank error is at most 1/``accuracy`` of the group size
+    (0.01% by default, far inside a 1% requirement). movement_count is exact.
     """
     c = clean_movements(t)
     q = F.percentile_approx("amount", [0.25, 0.5, 0.75, 0.99], accuracy)
