@@ -8,8 +8,8 @@ import decimal
 import duckdb
 import pytest
 
-from cardbank.plans import (accounts, cards, customers, fees, integrity, listings, loans, movements,
-                            payments, transfers)
+from cardbank.plans import (accounts, bills, cards, customers, fees, integrity, listings, loans,
+                            movements, payments, transfers)
 from cardbank.sources.tables import SCHEMAS
 
 CASES = [
@@ -74,6 +74,13 @@ CASES = [
     (transfers.recent_transfer_count, transfers.RECENT_TRANSFER_COUNT_SQL),
     (integrity.orphan_references, integrity.ORPHAN_REFERENCES_SQL),
     (integrity.row_rule_violations, integrity.ROW_RULE_VIOLATIONS_SQL),
+    (bills.monthly_bills, bills.MONTHLY_BILLS_SQL),
+    (bills.credited_bills, bills.CREDITED_BILLS_SQL),
+    (bills.credited_per_fee, bills.CREDITED_PER_FEE_SQL),
+    (bills.billed_in_month, bills.BILLED_IN_MONTH_SQL),
+    (bills.cards_billed_this_month, bills.CARDS_BILLED_THIS_MONTH_SQL),
+    (bills.rebill_on_repricing, bills.REBILL_ON_REPRICING_SQL),
+    (bills.audit_fee_status, bills.AUDIT_FEE_STATUS_SQL),
     (payments.approx_distinct_payers_by_card_type, payments.APPROX_DISTINCT_PAYERS_BY_CARD_TYPE_SQL),
     (listings.avg_fee_by_customer, listings.AVG_FEE_BY_CUSTOMER_SQL),
     (listings.recent_pending_payments, listings.RECENT_PENDING_PAYMENTS_SQL),
