@@ -24,15 +24,6 @@ def money_sum(c: ColumnOrName) -> Column:
     return F.sum(col(c)).cast("decimal(18,2)")
 
 
-def money_sum0(c: ColumnOrName) -> Column:
-    """Sum of money, 0.00 over no rows."""
-    return F.coalesce(F.sum(col(c)), F.lit(0)).cast("decimal(18,2)")
-
-
-def zero_money() -> Column:
-    return F.lit(0).cast("decimal(18,2)")
-
-
 def percent(part: ColumnOrName, whole: ColumnOrName, scale: str = "decimal(5,2)") -> Column:
     """100 x part / whole, rounded half up to 2 places; NULL when whole is 0 or NULL.
 
@@ -60,20 +51,6 @@ def as_date(value: str | dt.date | None) -> dt.date | None:
     return dt.date.fromisoformat(value)
 
 
-def date_lit(value: str | dt.date) -> Column:
-    return F.lit(as_date(value))
-
-
-def months_before(as_of: str | dt.date, months: int) -> Column:
-    """Calendar ``months`` before ``as_of`` (month-end clamped), as a DATE."""
-    return F.add_months(date_lit(as_of), -months)
-
-
-def day_start(day: Column) -> Column:
-    """Midnight at the start of a DATE, as TIMESTAMP_NTZ."""
-    return F.to_timestamp_ntz(F.date_format(day, "yyyy-MM-dd"))
-
-
 def midnight(value: str | dt.date) -> Column:
     d = as_date(value)
     return F.lit(dt.datetime(d.year, d.month, d.day)).cast("timestamp_ntz")

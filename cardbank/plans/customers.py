@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardbank.functions.columns import (as_date, divide_money, midnight, money_sum,
-                                        money_sum0, zero_money)
+from cardbank.functions.columns import as_date, divide_money, money_sum
 from cardbank.operators.ranking import rank_desc, top_k
 from cardbank.plans.loans import credit_risk
 from cardbank.plans.movements import rapid_withdrawal_blocks

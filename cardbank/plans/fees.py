@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardbank.functions.columns import (as_date, divide_money, in_year_date, in_year_ts, money,
-                                        money_sum, zero_money)
+                                        money_sum)
 from cardbank.operators.joins import range_lookup, sized_broadcast
 from cardbank.operators.ranking import top_k
 from cardbank.sources.tables import Tables, table_job

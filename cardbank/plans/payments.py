@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardbank.functions.columns import (as_date, divide_money, in_year_ts, midnight,
-                                        money, money_sum, money_sum0, normalised, percent)
+                                        money, money_sum, normalised, percent)
 from cardbank.operators.joins import sized_broadcast
 from cardbank.sources.tables import Tables, table_job
 
