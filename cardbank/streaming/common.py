@@ -67,3 +67,15 @@ def job_dirs(spark: SparkSession, name: str, out_dir: str | None,
     """Output and checkpoint folders: given ones, else fresh ones under the shared folder."""
     base = scratch_dir(spark, name) if out_dir is None or checkpoint is None else None
     return (out_dir or f"{base}/out", checkpoint or f"{base}/checkpoint")
+
+
+def compact_versions(spark: SparkSession, path: str, keys: list[str], schema: str,
+                     out_path: str) -> DataFrame:
+    """Write the current view of a :func:`versioned_sink` folder to ``out_path``.
+
+    Readers can then start from the compacted table instead of scanning
+    every micro-batch folder; the source folder is left as it is.
+    """
+    current = latest_versions(spark, path, keys, schema)
+    current.write.mode("errorifexists").parquet(out_path)
+    return spark.read.parquet(out_path)

@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import SparkSession
 
 from cardbank.session import build_session
-from cardbank.sources.tables import SCHEMAS, Tables
 
 
 @pytest.fixture(scope="session")
@@ -35,14 +34,3 @@ def sf001(data_root) -> str:
 @pytest.fixture(scope="session")
 def sf0001(data_root) -> str:
     return str(data_root / "sf0.001")
-
-
-def make_tables(spark: SparkSession, **rows: list[tuple]) -> Tables:
-    """Tables built from small row lists; unnamed tables are empty."""
-    frames = {name: spark.createDataFrame(rows.get(name, []), schema)
-              for name, schema in SCHEMAS.items()}
-    return Tables(spark, None, frames)
-
-
-def sorted_rows(df) -> list[tuple]:
-    return sorted(tuple(r) for r in df.collect())

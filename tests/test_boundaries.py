@@ -5,8 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal as D
 
-from builders import instalment, row
-from conftest import make_tables, sorted_rows
+from builders import instalment, make_tables, row, sorted_rows
 
 from cardbank.plans import accounts, cards, customers, fees, loans, operations
 

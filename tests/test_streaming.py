@@ -9,7 +9,7 @@ import time
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import sorted_rows
+from builders import sorted_rows
 
 from cardbank.plans import fees, movements, transfers
 from cardbank.streaming import fees as fee_streams
@@ -97,3 +97,15 @@ def test_ingest_stream(spark, folder, sf0001, tmp_path):
     got = _run_twice(spark, folder, sf0001, "card_movements",
                      movement_streams.stream_ingest_card_movements, tmp_path)
     assert sorted_rows(got) == sorted_rows(movements.ingest_card_movements(spark, sf0001))
+
+
+def test_compacted_view_equals_latest_versions(spark, folder, sf0001, tmp_path):
+    from cardbank.streaming.common import compact_versions, latest_versions
+
+    got = _run_twice(spark, folder, sf0001, "payments", fee_streams.stream_fee_settlement, tmp_path)
+    schema = fee_streams.SETTLEMENT_SCHEMA
+    compacted = compact_versions(spark, str(tmp_path / "out"), ["fee_id"], schema,
+                                 str(tmp_path / "compacted"))
+    current = latest_versions(spark, str(tmp_path / "out"), ["fee_id"], schema)
+    assert sorted_rows(compacted) == sorted_rows(current)
+    assert sorted_rows(compacted.filter("payment_id IS NOT NULL")) == sorted_rows(got)
