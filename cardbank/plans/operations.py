@@ -200,11 +200,20 @@ def next_payment_references(t: Tables, requests: DataFrame) -> DataFrame:
     (0 without one); the i-th request for a prefix gets base + i, left-padded
     to at least 3 digits and never truncated.
     """
+    # Every split of a reference inside its trailing digit run is a candidate
+    # (prefix, number); the candidates meet the requested prefixes in an
+    # equi-join, so no reference is compared with every prefix.
+    ref = F.col("reference")
+    run = F.length(F.regexp_extract(ref, r"[0-9]+\z", 0))
+    splits = t.payments.select("payment_id", "reference", run.alias("_run")) \
+        .filter(F.col("_run") > 0) \
+        .select("payment_id", "reference",
+                F.explode(F.sequence(F.lit(1), F.col("_run"))).alias("_k")) \
+        .select("payment_id",
+                F.expr("substring(reference, 1, length(reference) - _k)").alias("prefix"),
+                F.expr("substring(reference, length(reference) - _k + 1)").alias("rest"))
     prefixes = sized_broadcast(requests.select("prefix").distinct())
-    rest = F.substring(F.col("reference"), F.length("prefix") + 1, 1 << 20)
-    matches = t.payments.select("payment_id", "reference").join(
-        prefixes, F.col("reference").startswith(F.col("prefix"))) \
-        .withColumn("rest", rest).filter(F.col("rest").rlike(r"^[0-9]+\z"))
+    matches = splits.join(prefixes, "prefix")
     base = matches.groupBy("prefix").agg(
         F.max_by(F.col("rest").cast("decimal(38,0)"), F.col("payment_id")).alias("base"))
     w = Window.partitionBy("prefix").orderBy("request_id")
