@@ -25,25 +25,34 @@ def sized_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFram
 
 
 def range_lookup(df: DataFrame, value: str | Column, ranges: DataFrame, lo: str, hi: str,
-                 how: str = "left", bucket_width: float = 1000.0,
+                 how: str = "left", buckets: int = 1024,
                  limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Join each row of ``df`` to the range row with ``lo <= value <= hi``.
 
-    Small range tables are broadcast and matched with a nested loop against
-    each partition of ``df`` (no shuffle of ``df``). Past ``limit`` rows the
-    ranges are cut into fixed-width buckets and matched by an equi-join on
-    the bucket number plus the range condition, so nothing is broadcast and
-    no pair of rows outside one bucket is ever compared.
+    The ranges' overall span is cut into about ``buckets`` equal buckets;
+    each range is listed once per bucket it touches and each row looks up
+    its own bucket, so the match is an equi-join on the bucket number with
+    the exact range test as a residual condition, never a comparison of
+    every row with every range. A range table that is small after the
+    expansion (checked) is broadcast; otherwise both sides shuffle on the
+    bucket.
     """
     v = F.col(value) if isinstance(value, str) else value
-    if row_count_at_most(ranges, limit):
-        cond = (v >= F.col(lo)) & (v <= F.col(hi))
-        return df.join(F.broadcast(ranges), cond, how)
-    w = F.lit(bucket_width)
-    keyed = df.withColumn("_bucket", F.floor(v / w).cast("long"))
+    span = ranges.agg(F.min(lo).cast("double").alias("a"), F.max(hi).cast("double").alias("b")) \
+        .first()
+    if span is None or span["a"] is None:
+        width = 1.0  # no ranges: every lookup misses
+    else:
+        width = max((span["b"] - span["a"]) / buckets, 1e-9)
+    w = F.lit(width)
+
+    def bucket_of(c: Column) -> Column:
+        return F.floor(c.cast("double") / w).cast("long")
+
+    keyed = df.withColumn("_bucket", bucket_of(v))
     spread = ranges.withColumn(
-        "_bucket",
-        F.explode(F.sequence(F.floor(F.col(lo) / w).cast("long"),
-                             F.floor(F.col(hi) / w).cast("long"))))
+        "_bucket", F.explode(F.sequence(bucket_of(F.col(lo)), bucket_of(F.col(hi)))))
+    if row_count_at_most(spread, limit):
+        spread = F.broadcast(spread)
     cond = (keyed["_bucket"] == spread["_bucket"]) & (v >= spread[lo]) & (v <= spread[hi])
     return keyed.join(spread, cond, how).drop("_bucket")

@@ -188,9 +188,8 @@ def top_cards_by_opening_amount(t: Tables, start: str = "2018-01-01", end: str =
     n = c.agg(F.count(F.lit(1)).cast("long").alias("issued_in_range"))
     top = top_k(c.select("card_id", "opening_amount", "issued_on"),
                 [F.col("opening_amount").desc(), F.col("card_id").asc()], k)
-    # The count is a single row joined onto at most k rows.
-    return top.withColumn("_one", F.lit(1)).join(F.broadcast(n.withColumn("_one", F.lit(1))),
-                                                 "_one") \
+    # The count is a scalar subquery evaluated once, not a join.
+    return top.withColumn("issued_in_range", n.scalar()) \
         .select("position", "card_id", "opening_amount", "issued_on", "issued_in_range")
 
 

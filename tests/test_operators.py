@@ -155,3 +155,17 @@ def test_codes_unique_deterministic_and_well_formed(spark):
     assert a == b and len(set(a.values())) == 2000
     assert all(len(c) == 40 and c.startswith("PAY-") and set(c[4:]) <= set("123456789")
                for c in a.values())
+
+
+def test_range_lookup_edges(spark):
+    from cardbank.operators.joins import range_lookup
+
+    bands = spark.createDataFrame([(1, D("0.00"), D("99.99")), (2, D("100.00"), D("1999999.99"))],
+                                  "band_id long, lo decimal(18,2), hi decimal(18,2)")
+    vals = spark.createDataFrame([(1, D("0.00")), (2, D("99.99")), (3, D("100.00")),
+                                  (4, D("1999999.99")), (5, D("2000000.00")), (6, D("-0.01")),
+                                  (7, None)], "id long, v decimal(18,2)")
+    got = {r.id: r.band_id for r in range_lookup(vals, "v", bands, "lo", "hi").collect()}
+    assert got == {1: 1, 2: 1, 3: 2, 4: 2, 5: None, 6: None, 7: None}
+    none = range_lookup(vals, "v", bands.limit(0), "lo", "hi")
+    assert none.count() == 7 and none.filter("band_id IS NOT NULL").count() == 0

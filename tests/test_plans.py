@@ -39,7 +39,7 @@ BOUNDED_INPUTS = ("HashAggregate", "ObjectHashAggregate", "SortAggregate", "Loca
 def test_report_plan_shape(spark, sf0001, module, name, fn):
     plan = _plan(fn(Tables(spark, sf0001)))
     assert "PythonUDF" not in plan and "EvalPython" not in plan
-    assert "CartesianProduct" not in plan
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
     for child in _single_partition_inputs(plan):
         assert any(op in child for op in BOUNDED_INPUTS), child
 
