@@ -47,8 +47,8 @@ WHERE f.active
 def credit_bills(bills: DataFrame, payments: DataFrame) -> DataFrame:
     """Credit payments to bills: each payment adds its amount to every bill of its fee.
 
-    A bill with any payment becomes PAID, whatever the amount, as the source
-    rule does. Payments are summed per fee first, so a fee with many
+    A bill with any payment becomes PAID, whatever the amount, by the billing
+    rule. Payments are summed per fee first, so a fee with many
     payments costs one row in the join.
     """
     per_fee = payments.filter(F.col("fee_id").isNotNull()).groupBy("fee_id").agg(
@@ -141,7 +141,7 @@ def rebill_on_amount(bills: DataFrame, fee_changes: DataFrame) -> DataFrame:
     """Rebill fees whose amount changed: billed becomes 1% of the new amount.
 
     ``fee_changes``: fee_id, new_amount (NULL means no new amount). The
-    amount due is left as it was, as the source rule does.
+    amount due is left as it was.
     """
     ch = fee_changes.filter(F.col("new_amount").isNotNull()).select("fee_id", "new_amount")
     return bills.join(ch, "fee_id").select(

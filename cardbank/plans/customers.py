@@ -283,7 +283,7 @@ def card_count_by_customer(t: Tables) -> DataFrame:
 def outstanding_fees(t: Tables) -> DataFrame:
     """Per customer: fees owed minus everything paid on their cards, floored at 0.
 
-    Every payment status counts as paid, as the source routine does.
+    Every payment status counts as paid, by the rule's definition.
     Customers whose fees total 0 (or who have none) are rejected ``no_fees``.
     """
     fees = _per_holder(t, _fees_per_card(t), [F.sum("amt").alias("fee_total")])

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from cardbank.sources.tables import KEYS, Tables, table_job
 
-# Tables whose first column is a key, and the further columns the source
-# schema declares unique.
+# Tables whose first column is a key, and the further columns the data model
+# declares unique.
 KEYED_TABLES = ("customers", "accounts", "account_changes", "cards", "fees", "payments",
                 "card_movements", "loans", "transfers")
 UNIQUE_COLUMNS = (("customers", "document_id"), ("accounts", "account_number"),
@@ -83,7 +83,7 @@ ORPHAN_REFERENCES_SQL = " UNION ALL ".join(
     for c, col, p, k in REFERENCES)
 
 
-# Row rules the source schema declares: (table, rule, failing condition in SQL).
+# Row rules of the data model: (table, rule, failing condition in SQL).
 # Lengths count Unicode code points, spaces included.
 ROW_RULES = (
     ("customers", "email_null", "email IS NULL"),

@@ -2,8 +2,8 @@
 
 Each job writes under a fresh folder of ``out_dir`` (nothing is overwritten
 or removed) and returns one summary row per output: what was written, how
-many rows, and where. Downstream rules fire inside the job the way the
-source's triggers did: a balance change reprices the account's card fees, an
+many rows, and where. Follow-on rules fire inside the job, as change
+triggers would: a balance change reprices the account's card fees, an
 account status change cascades to its cards, and so on.
 """
 

@@ -1,7 +1,7 @@
 """Smaller listings and per-key figures over cards, fees, payments and customers.
 
-Each covers every key by default; an optional id narrows it to one, the
-way the source routines take a single customer, card, account or fee.
+Each covers every key by default; an optional id narrows it to one
+customer, card, account or fee for callers that look at a single one.
 """
 
 from __future__ import annotations

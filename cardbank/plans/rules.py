@@ -38,7 +38,7 @@ def reprice_fees_on_card_type(t, changes: DataFrame) -> DataFrame:
     """final = the card's opening amount x (1 - new rate) for fees on cards of changed types.
 
     ``changes``: card_type_id, new_rate. The opening amount, not the fee, is
-    the base, as the source rule defines it.
+    the base, by the rule's definition.
     """
     ch = sized_broadcast(changes.select("card_type_id", "new_rate"))
     cards = t.cards.select("card_id", "card_type_id", "opening_amount").join(ch, "card_type_id")
