@@ -46,3 +46,25 @@ def test_payment_codes_on_the_table(spark, sf001):
     assert codes.count() == t.payments.count() == codes.select("code").distinct().count()
     assert codes.filter(~F.col("code").rlike(r"^PAY-[1-9]{36}$")).count() == 0
     assert codes.join(t.payments.select(F.col("reference").alias("code")), "code").count() == 0
+
+
+def test_status_jobs_are_idempotent(spark, sf001):
+    from cardbank.plans import accounts, cards, loans, payments
+
+    t = Tables(spark, sf001)
+    expired = cards.expire_cards(t, "2025-01-01")
+    nxt = t.replace(cards=cards.next_cards_snapshot(t, status_changes=expired))
+    assert expired.count() > 0 and cards.expire_cards(nxt, "2025-01-01").count() == 0
+    blocked = cards.block_negative_cards(t)
+    nxt = t.replace(cards=cards.next_cards_snapshot(t, status_changes=blocked))
+    assert cards.block_negative_cards(nxt).count() == 0
+    closed = loans.close_paid_loans(t)
+    nxt = t.replace(loans=loans.next_loans_snapshot(t, closed))
+    assert loans.close_paid_loans(nxt).count() == 0
+    aged = payments.age_pending_payments(t, "2025-01-01")
+    nxt = t.replace(payments=payments.apply_payment_status(t, aged, "2025-01-01"))
+    assert payments.age_pending_payments(nxt, "2025-01-01").count() == 0
+    acc = accounts.block_negative_accounts(t)
+    after = t.accounts.join(acc.select("account_id", "new_status"), "account_id", "left") \
+        .withColumn("status", F.coalesce("new_status", "status")).drop("new_status")
+    assert accounts.block_negative_accounts(t.replace(accounts=after)).count() == 0
