@@ -42,18 +42,21 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 def duplicate_keys(df: DataFrame, table: str, column: str) -> DataFrame:
     """Values of ``column`` held by two or more rows of ``df``.
 
-    Keys are counted first; only the (normally few) repeated keys are then
-    compared as whole rows to tell redeliveries from true conflicts.
+    Keys are counted first, reading only the key column. The rows of the
+    (normally few) repeated keys are then grouped by key and whole row:
+    summing the group sizes gives the occurrences and counting the groups
+    the distinct rows, which tells redeliveries from true conflicts.
     """
-    counts = df.filter(F.col(column).isNotNull()).groupBy(column).agg(
-        F.count(F.lit(1)).alias("occurrences")).filter(F.col("occurrences") >= 2)
-    rows = df.join(counts.select(column), column, "left_semi")
-    distinct = rows.select(column, F.struct(*df.columns).alias("_row")) \
-        .groupBy(column).agg(F.count_distinct("_row").alias("distinct_rows"))
-    return counts.join(distinct, column).select(
+    repeated = df.filter(F.col(column).isNotNull()).groupBy(column).agg(
+        F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2).select(column)
+    rows = df.join(repeated, column, "left_semi").repartition(column)
+    per_row = rows.groupBy(column, F.struct(*df.columns).alias("_row")).agg(
+        F.count(F.lit(1)).alias("_copies"))
+    return per_row.groupBy(column).agg(
+        F.sum("_copies").cast("long").alias("occurrences"),
+        F.count(F.lit(1)).cast("long").alias("distinct_rows")).select(
         F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-        F.col(column).cast("string").alias("key_value"),
-        F.col("occurrences").cast("long"), F.col("distinct_rows").cast("long"))
+        F.col(column).cast("string").alias("key_value"), "occurrences", "distinct_rows")
 
 
 @table_job
