@@ -25,6 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardbank.operators.windows import epoch_micros
 from cardbank.session import ensure_checkpoint_dir
 
 DEBIT_KINDS = ("PURCHASE", "WITHDRAWAL")
@@ -225,8 +226,7 @@ def _split_fold(movements: DataFrame, opening: DataFrame, n: int,
         F.col("kind").isin(*DEBIT_KINDS).alias("is_debit")) \
         .withColumn("signed", F.when(F.col("is_debit"), -F.col("amount_cents"))
                     .otherwise(F.col("amount_cents"))) \
-        .withColumn("segment", F.floor(F.unix_micros(F.col("ts").cast("timestamp")) / F.lit(seg_us))
-                    .cast("long")) \
+        .withColumn("segment", F.floor(epoch_micros("ts") / F.lit(seg_us)).cast("long")) \
         .repartition(n, "card_id", "segment")
     # Exact repeats share card, ts and id, hence the partition: drop them here.
     copies = Window.partitionBy("card_id", "segment", "movement_id").orderBy(F.lit(1))
