@@ -128,7 +128,7 @@ def block_vectors(blocks: list[tuple[tuple[str, ...], str, int]]) -> np.ndarray:
         words = text.lower().split()
         counts = np.bincount([_word_bucket(w) for w in words], minlength=WORD_SIZE)
         out[i, :PATH_SIZE] = _path_vector(path)
-        out[i, PATH_SIZE:-2] = counts / len(words)
+        out[i, PATH_SIZE:-2] = counts / (len(words) + 8)
         out[i, -2:] = np.log1p(len(text)) / 5, min(1.0, linked / len(text))
     return out
 
@@ -142,18 +142,18 @@ class Labeller:
 
     def __init__(self, rng: np.random.Generator) -> None:
         def weights(*shape: int) -> np.ndarray:
-            return rng.normal(0, 1 / np.sqrt(shape[0]), shape)
+            return rng.normal(0, 1 / np.sqrt(shape[0]), shape).astype(np.float32)
         self.params = {f"{side}{part}": value for side in "fb" for part, value in (
-            ("x", weights(INPUT, 4 * HIDDEN)), ("h", weights(HIDDEN, 4 * HIDDEN)), ("c", np.zeros(4 * HIDDEN)))}
+            ("x", weights(INPUT, 4 * HIDDEN)), ("h", weights(HIDDEN, 4 * HIDDEN)), ("c", np.zeros(4 * HIDDEN, np.float32)))}
         for side in "fb":
             self.params[f"{side}c"][HIDDEN:2 * HIDDEN] = 1
-        self.params |= {"out": weights(2 * HIDDEN), "bias": np.zeros(1)}
+        self.params |= {"out": weights(2 * HIDDEN), "bias": np.zeros(1, np.float32)}
 
     def _run(self, side: str, x: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, list]:
         """States after each step of one direction; masked steps change nothing."""
         given = x @ self.params[f"{side}x"] + self.params[f"{side}c"]
-        h = c = np.zeros((x.shape[0], HIDDEN))
-        states, kept = np.empty((*x.shape[:2], HIDDEN)), []
+        h = c = np.zeros((x.shape[0], HIDDEN), np.float32)
+        states, kept = np.empty((*x.shape[:2], HIDDEN), np.float32), []
         for t in range(x.shape[1]) if side == "f" else range(x.shape[1] - 1, -1, -1):
             gates = given[:, t] + h @ self.params[f"{side}h"]
             i, f, o = np.split(_sigmoid(gates[:, :3 * HIDDEN]), 3, axis=1)
@@ -173,12 +173,12 @@ class Labeller:
         runs = {side: self._run(side, x, mask) for side in "fb"}
         both = np.concatenate([runs[side][0] for side in "fb"], axis=2)
         error = (_sigmoid(both @ self.params["out"] + self.params["bias"]) - labels) * mask
-        error /= mask.sum(axis=1, keepdims=True) * len(mask)
+        error = (error / (mask.sum(axis=1, keepdims=True) * len(mask))).astype(np.float32)
         out = {"out": np.einsum("bt,bth->h", error, both), "bias": np.array([error.sum()])}
         for n, side in enumerate("fb"):
             from_out = error[:, :, None] * self.params["out"][n * HIDDEN:(n + 1) * HIDDEN]
             dx, dh_in = np.zeros_like(self.params[f"{side}x"]), np.zeros_like(self.params[f"{side}h"])
-            dc_in, dh, dc = np.zeros(4 * HIDDEN), 0.0, 0.0
+            dc_in, dh, dc = np.zeros(4 * HIDDEN, np.float32), 0.0, 0.0
             for t, h, c, i, f, o, g, new, m in reversed(runs[side][1]):
                 dh = dh + from_out[:, t]
                 tanh = np.tanh(new)
@@ -195,7 +195,7 @@ class Labeller:
 
 
 def _padded(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    x = np.zeros((len(pages), max(map(len, pages)), INPUT))
+    x = np.zeros((len(pages), max(map(len, pages)), INPUT), np.float32)
     mask = np.zeros(x.shape[:2], bool)
     for i, page in enumerate(pages):
         x[i, :len(page)] = page
@@ -229,7 +229,7 @@ def generated_page(rng: random.Random) -> tuple[str, list[bool]]:
         labels.append(main)
         if main:
             tag = rng.choice(("p", "p", "p", "p", "h1", "h2", "h3", "li", "blockquote", "pre", "td", "div"))
-            return f"<{tag}>{words(80)}</{tag}>"
+            return f"<{tag}>{words(rng.choice((3, 80, 80)))}</{tag}>"
         text = words(rng.choice((2, 4, 12, 40)))
         return rng.choice((f"<li><a href='/'>{text}</a></li>", f"<p>{text}</p>", f"<div>{text}</div>",
                            f"<h3>{text}</h3>", f"<span>{text}</span><hr>"))
@@ -240,6 +240,9 @@ def generated_page(rng: random.Random) -> tuple[str, list[bool]]:
 
     def article() -> str:
         parts = []
+        if rng.random() < 0.7:
+            labels.append(True)
+            parts.append(f"<h1>{words(rng.choice((2, 12)))}</h1>")
         for _ in range(rng.choice((1, 2, 4, 8, 20))):
             times = rng.choice((1,) * 20 + (12,))
             parts.append(block(True) * times)
@@ -254,7 +257,7 @@ def generated_page(rng: random.Random) -> tuple[str, list[bool]]:
 
 
 @lru_cache(maxsize=1)
-def train(pages: int = 1500, steps: int = 500, batch: int = 32, rate: float = 0.02) -> Labeller:
+def train(pages: int = 1500, steps: int = 600, batch: int = 32, rate: float = 0.02) -> Labeller:
     """Fit the labeller on generated pages with Adam; the same weights every time."""
     source, rng = random.Random(1), np.random.default_rng(1)
     data = []
@@ -270,7 +273,7 @@ def train(pages: int = 1500, steps: int = 500, batch: int = 32, rate: float = 0.
     for step in range(1, steps + 1):
         start = int(rng.integers(0, len(data) - batch + 1))
         x, mask = _padded([v for v, _ in data[start:start + batch]])
-        labels = np.zeros(mask.shape)
+        labels = np.zeros(mask.shape, np.float32)
         labels[mask] = np.concatenate([own for _, own in data[start:start + batch]])
         for k, g in model.gradients(x, mask, labels).items():
             mean[k] = 0.9 * mean[k] + 0.1 * g

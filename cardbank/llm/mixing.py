@@ -85,8 +85,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
     """``docs``, sized by ``with_size``, and the words that the mix takes of each row.
 
     Adds ``source_size``, ``target`` (words wanted of the source), ``taken`` and
-    ``spans``: arrays of ``(start, end, uses)`` in words of the text. Columns of
-    ``docs`` with these names are replaced.
+    ``spans``: arrays of ``(start, end, uses)`` in words of the text. ``docs`` has
+    ``source``, ``size`` and any columns that tell its rows apart, none of them
+    called like the added ones, ``start``, ``place``, ``order`` or ``tie``.
 
     The rows of a source, shuffled by a seeded hash, lie on one tape of words
     that is cut into blocks of ``BLOCK_WORDS``. Every output shard draws its
@@ -96,34 +97,32 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
     ``MOST_USES`` times, and blocks are joined with texts by index. Null and
     blank texts have no words and nothing taken; a null source is a source.
     """
-    plain = docs.drop("source_size", "target", "taken", "spans")
-    sized = plain.withColumns({
-        "_tie": F.xxhash64(F.lit(seed), *plain.columns),
-        "_order": fraction(F.xxhash64(F.lit(seed + 1), *plain.columns))})
+    sized = docs.withColumns({
+        "tie": F.xxhash64(F.lit(seed), *docs.columns),
+        "order": fraction(F.xxhash64(F.lit(seed + 1), *docs.columns))})
     plan = plan_sources(sized.select("source", "size"), weights, share, seed)
     sources = plan.where("out_shard = 0").select(
-        F.col("source").alias("_source"), "number", "source_size", "target")
-    placed = running_totals(sized, "source", "_order", ["_tie"], {"_start": "size", "_place": "1"}) \
-        .join(sources, F.col("source").eqNullSafe(F.col("_source")))
+        F.col("source").alias("named"), "number", "source_size", "target")
+    placed = running_totals(sized, "source", "order", ["tie"], {"start": "size", "place": "1"}) \
+        .join(sources, F.col("source").eqNullSafe(F.col("named")))
     slots = plan.where("drawn > 0").repartition("number", "out_shard").select(
         "number", "blocks", F.explode(F.expr("sequence(first, first + drawn - 1)")).alias("slot"))
     uses = slots.withColumn("block", F.expr(permuted("slot % blocks", "blocks", "number"))) \
         .groupBy("number", "block").agg(F.count(F.lit(1)).alias("uses"))
     pieces = placed.where("size > 0").select(
-        "number", "_place", "_start", "size", F.explode(F.expr(
-            f"sequence(_start div {BLOCK_WORDS}, (_start + size - 1) div {BLOCK_WORDS})")).alias("block"))
-    spans = pieces.join(uses, ["number", "block"]).groupBy("number", "_place").agg(
+        "number", "place", "start", "size", F.explode(F.expr(
+            f"sequence(start div {BLOCK_WORDS}, (start + size - 1) div {BLOCK_WORDS})")).alias("block"))
+    spans = pieces.join(uses, ["number", "block"]).groupBy("number", "place").agg(
         F.array_sort(F.collect_list(F.struct(
-            F.greatest(F.col("block") * BLOCK_WORDS - F.col("_start"), F.lit(0)).alias("start"),
-            F.least((F.col("block") + 1) * BLOCK_WORDS - F.col("_start"), "size").alias("end"),
+            F.greatest(F.col("block") * BLOCK_WORDS - F.col("start"), F.lit(0)).alias("start"),
+            F.least((F.col("block") + 1) * BLOCK_WORDS - F.col("start"), "size").alias("end"),
             "uses"))).alias("spans"))
     taken = "aggregate(spans, 0L, (n, s) -> n + (s.end - s.start) * s.uses)"
-    return placed.join(spans, ["number", "_place"], "left").select(
-        *plain.columns, "source_size", "target",
+    return placed.join(spans, ["number", "place"], "left").select(
+        *docs.columns, "source_size", "target",
         F.coalesce(F.expr(taken), F.lit(0)).alias("taken"), "spans")
 
 
-@F.pandas_udf("string")
 def _words_used(text: pd.Series, size: pd.Series, spans: pd.Series, copy: pd.Series) -> pd.Series:
     """The words used at least ``copy`` times; the text as it is when that holds for all."""
     out = []
@@ -142,12 +141,15 @@ def mixed_texts(docs: DataFrame) -> DataFrame:
     Where only some blocks of a text are used (again), the row holds just their
     words, and ``n_chars`` counts what is left.
     """
-    copies = F.explode(F.sequence(F.lit(1), F.array_max("spans.uses"))).alias("_copy")
-    used = mix_sources(with_size(docs)).where("taken > 0").select("*", copies) \
-        .withColumn("text", _words_used("text", "size", "spans", "_copy"))
+    words_used = F.pandas_udf(_words_used, "string")
+    copies = F.explode(F.sequence(F.lit(1), F.array_max("spans.uses"))).alias("copy")
+    sized = with_size(docs.select(F.struct("*").alias("own"), "source", "text"))
+    used = mix_sources(sized).where("taken > 0").select("*", copies) \
+        .withColumn("text", words_used("text", "size", "spans", "copy"))
+    new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        used = used.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return used.select(*docs.columns)
+        new["n_chars"] = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+    return used.select(*[new.get(c, F.col("own")[c]).alias(c) for c in docs.columns])
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

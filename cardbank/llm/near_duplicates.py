@@ -172,13 +172,13 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     repeated with the same id and text, one stays.
     """
     kept = near_duplicate_groups(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))) \
-        .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    hashed = docs.withColumn("_text_hash", F.xxhash64("text"))
-    same = Window.partitionBy("doc_id", "_text_hash").orderBy(F.lit(0))
-    return hashed.join(kept, hashed["doc_id"].eqNullSafe(kept["_id"])
-                       & (hashed["_text_hash"] == kept["_hash"]), "left_semi") \
-        .withColumn("_copy", F.row_number().over(same)).where("_copy = 1") \
-        .select(*docs.columns)
+        .select("doc_id", "text_hash").distinct()
+    hashed = docs.select(F.struct("*").alias("own"), F.col("doc_id").alias("id"),
+                         F.xxhash64("text").alias("hash"))
+    same = Window.partitionBy("id", "hash").orderBy(F.lit(0))
+    return hashed.join(kept, hashed["id"].eqNullSafe(kept["doc_id"])
+                       & (hashed["hash"] == kept["text_hash"]), "left_semi") \
+        .withColumn("copy", F.row_number().over(same)).where("copy = 1").select("own.*")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,7 +23,7 @@ def running_totals(df: DataFrame, group: str | None, order: str, ties: list[str]
     relative rank is. Rows are dealt into as many slices of that range as the
     square root of their number. A slice and the list of slices grow alike,
     so neither a single task nor a hot group ever holds a large part of the
-    rows.
+    rows. Names of columns in ``df`` must not start with an underscore.
     """
     slices = max(1, isqrt(df.count()))
     keys = ["_slice"] if group is None else [group, "_slice"]

@@ -22,17 +22,17 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, seed: int = 11,
     ``slot`` are replaced.
     """
     plain = docs.drop("shard", "slot")
-    mixed = plain.withColumns({
-        "_source": F.col(source_column), "_hash": F.xxhash64(F.lit(seed), *plain.columns),
-        "_tie": F.xxhash64(F.lit(seed + 1), *plain.columns)}) \
-        .withColumn("_order", fraction(F.col("_hash")))
-    ranked = running_totals(mixed, "_source", "_order", ["_tie"], {"_rank": "1"}, {"_rows": "1"}) \
-        .withColumn("_order", (F.col("_rank") + 0.5) / F.col("_rows"))
-    placed = running_totals(ranked, None, "_order", ["_hash", "_tie"], {"_place": "1"},
-                            {"_all": "1"})
-    return placed.withColumn("shard", F.expr(f"cast(_place * {shards} div _all as int)")) \
-        .withColumn("slot", F.expr(f"_place - (shard * _all + {shards - 1}) div {shards}")) \
-        .select(*plain.columns, "shard", "slot")
+    columns = [plain[c] for c in plain.columns]
+    mixed = plain.select(
+        F.struct("*").alias("own"), F.col(source_column).alias("source"),
+        F.xxhash64(F.lit(seed), *columns).alias("hash"), F.xxhash64(F.lit(seed + 1), *columns).alias("tie")) \
+        .withColumn("order", fraction(F.col("hash")))
+    ranked = running_totals(mixed, "source", "order", ["tie"], {"rank": "1"}, {"rows": "1"}) \
+        .withColumn("order", (F.col("rank") + 0.5) / F.col("rows"))
+    placed = running_totals(ranked, None, "order", ["hash", "tie"], {"place": "1"}, {"all": "1"})
+    shard = F.expr(f"cast(place * {shards} div all as int)")
+    return placed.withColumn("shard", shard).select(
+        "own.*", "shard", F.expr(f"place - (shard * all + {shards - 1}) div {shards}").alias("slot"))
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,9 +31,11 @@ STEMS = (4, 6)
 
 #: Letters that a digit or symbol can stand for.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
-              "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e"}
+              "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e"}
 SUBSTITUTED, REPEATED, DROPPED = 1.0, 0.7, 2.5
-EDGE = ".,;:!?%*$&#'\"()[]{}<>|/\\_-+="
+#: Punctuation around a word; before it, symbols that look like letters are kept.
+AFTER = ".,;:!?%*$&#'\"()[]{}<>|/\\_-+="
+BEFORE = "".join(c for c in AFTER if c not in LOOKALIKES)
 _TRIPLE = re.compile(r"([^\W\d_])\1\1")
 _SPACED = re.compile(r"(?<![^\W_])[^\W_](?:[ .*_-][^\W_]){3,}(?![^\W_])")
 
@@ -106,7 +108,7 @@ def restore(word: str, model: np.ndarray) -> str:
 
 def plain_word(word: str, model: np.ndarray) -> str:
     """A lower-case word without punctuation around it, restored if it is disguised."""
-    core = word.strip(EDGE)
+    core = word.lstrip(BEFORE).rstrip(AFTER)
     if core.isalpha() and not _TRIPLE.search(core) or not any(c.isalpha() for c in core):
         return core
     return restore(core, model)
