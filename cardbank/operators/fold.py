@@ -147,7 +147,8 @@ def _money(c: str):
 def _open_rows(opening: DataFrame) -> DataFrame:
     return opening.select(
         "card_id", F.lit(ROW_OPEN).alias("row_type"), F.lit(None).cast("long").alias("segment"),
-        F.lit(None).cast("long").alias("movement_id"), F.lit(None).cast("string").alias("kind"),
+        # Never null: pandas would turn a column with nulls into floats, which merge large ids.
+        F.lit(-1).cast("long").alias("movement_id"), F.lit(None).cast("string").alias("kind"),
         F.lit(None).cast("timestamp_ntz").alias("ts"), cents("balance").alias("amount_cents"),
         F.lit(False).alias("is_debit"))
 
@@ -246,10 +247,10 @@ def _split_fold(movements: DataFrame, opening: DataFrame, n: int,
         .withColumn("dirty", F.col("need").isNotNull() & (F.col("low") < F.col("need")))
     dirty_rows = mv.join(days.filter("dirty").select("card_id", "segment"),
                          ["card_id", "segment"], "left_semi")
-    blank = {"movement_id": "long", "kind": "string", "ts": "timestamp_ntz"}
+    blank = {"kind": "string", "ts": "timestamp_ntz"}
     clean_rows = days.filter(~F.col("dirty")).select(
         "card_id", F.lit(ROW_CLEAN).alias("row_type"), "segment",
-        *[F.lit(None).cast(t).alias(c) for c, t in blank.items()],
+        F.lit(-1).cast("long").alias("movement_id"), *[F.lit(None).cast(t).alias(c) for c, t in blank.items()],
         F.col("net").alias("amount_cents"), F.lit(False).alias("is_debit"))
     move_rows = dirty_rows.select("card_id", F.lit(ROW_MOVE).alias("row_type"), "segment",
                                   "movement_id", "kind", "ts", "amount_cents", "is_debit")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,32 +11,36 @@ from cardbank.session import scratch_dir
 from cardbank.sources.tables import SCHEMAS
 
 
+#: Files that one micro-batch reads, unless a job is told otherwise.
+FILES_PER_BATCH = 1000
+
+
 def table_stream(spark: SparkSession, folder: str, table: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of ``table`` in ``folder`` (``<table>*.parquet``) in arrival order.
+    """Stream the files of ``table`` in arrival order.
 
-    Files are taken oldest first; with ``max_files_per_trigger`` each
-    micro-batch reads at most that many files.
+    The table may be one file, several (``<table>*.parquet``) or a folder of
+    files. Files are taken oldest first, ``max_files_per_trigger`` at a time.
     """
-    r = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
-    if max_files_per_trigger:
-        r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return r.parquet(folder)
+    return spark.readStream.schema(SCHEMAS[table]) \
+        .option("maxFilesPerTrigger", str(max_files_per_trigger or FILES_PER_BATCH)) \
+        .parquet(f"{folder}/{table}*.parquet")
 
 
-def event_time(c: str) -> F.Column:
-    """TIMESTAMP_NTZ as TIMESTAMP (session zone UTC), which watermarks require."""
-    return F.col(c).cast("timestamp")
+def run_batches(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Pass all micro-batches available now to ``process``, then stop (restartable)."""
+    query = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint) \
+        .trigger(availableNow=True).start()
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
 
 
-def run_available(writer, checkpoint: str, path: str | None = None) -> None:
-    """Process everything available now, then stop (restartable from ``checkpoint``)."""
-    w = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    q = w.start(path) if path else w.start()
-    q.awaitTermination()
-    err = q.exception()
-    if err is not None:
-        raise err
+def earlier_batches(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
+    """What the batches before ``batch_id`` wrote to a :func:`versioned_sink` folder."""
+    if batch_id == 0:
+        return spark.createDataFrame([], f"{schema}, _batch long")
+    return spark.read.schema(f"{schema}, _batch long").parquet(path).filter(F.col("_batch") < batch_id)
 
 
 def versioned_sink(path: str):
@@ -49,19 +55,18 @@ def versioned_sink(path: str):
     return write
 
 
-def latest_versions(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
+def latest_versions(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The row from the highest batch for each key of a :func:`versioned_sink` folder."""
-    from pyspark.sql.utils import AnalysisException
-
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-    cols = [c for c in df.columns if c not in keys and c != "_batch"]
-    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("_batch")).alias("_v"))
+    cols = [c for c in rows.columns if c not in keys and c != "_batch"]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("_batch")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in cols])
 
 
+def read_versions(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
+    """The current view of a :func:`versioned_sink` folder; a missing folder is an error."""
+    return latest_versions(spark.read.schema(f"{schema}, _batch long").parquet(path), keys)
+
+
 def job_dirs(spark: SparkSession, name: str, out_dir: str | None,
              checkpoint: str | None) -> tuple[str, str]:
     """Output and checkpoint folders: given ones, else fresh ones under the shared folder."""
@@ -76,6 +81,6 @@ def compact_versions(spark: SparkSession, path: str, keys: list[str], schema: st
     Readers can then start from the compacted table instead of scanning
     every micro-batch folder; the source folder is left as it is.
     """
-    current = latest_versions(spark, path, keys, schema)
+    current = read_versions(spark, path, keys, schema)
     current.write.mode("errorifexists").parquet(out_path)
     return spark.read.parquet(out_path)

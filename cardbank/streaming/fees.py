@@ -1,62 +1,17 @@
-"""Streaming fee settlement: fees are settled as their payments arrive.
-
-Keyed state per fee holds the payments seen so far (a fee has few). Each
-micro-batch re-runs the running sum of that fee's payments in
-(paid_at, payment_id) order and emits the settling payment whenever it
-changes, so a payment that arrives late but was made earlier still moves the
-settlement to the right payment. A fee that stops being settled (a negative
-payment arrived) emits a row with NULL payment, which the current view drops.
-"""
+"""Streaming fee settlement: fees are settled as their payments arrive."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from cardbank.sources.tables import read_table
-from cardbank.streaming.common import (job_dirs, latest_versions, run_available, table_stream,
-                                       versioned_sink)
+from cardbank.plans.fees import settle_fees
+from cardbank.sources.tables import Tables
+from cardbank.streaming.common import (earlier_batches, job_dirs, read_versions, run_batches,
+                                       table_stream, versioned_sink)
 
 SETTLEMENT_SCHEMA = "fee_id long, payment_id long, settled_at timestamp_ntz, paid_total decimal(18,2)"
-_STATE = "ids array<long>, paid_at array<long>, cents array<long>, settled_id long"
-
-
-def _settle(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches))
-    if rows.empty:
-        return
-    if state.exists:
-        ids, paid_at, cents, settled = state.get
-    else:
-        ids, paid_at, cents, settled = [], [], [], None
-    known = set(ids)
-    new = rows.drop_duplicates("payment_id")
-    new = new[~new["payment_id"].isin(known)]
-    ids = list(ids) + new["payment_id"].astype("int64").tolist()
-    paid_at = list(paid_at) + new["paid_at"].astype("datetime64[us]").astype("int64").tolist()
-    cents = list(cents) + new["cents"].astype("int64").tolist()
-    final_cents = int(rows["final_cents"].iloc[0])
-    order = np.lexsort((np.array(ids, dtype=np.int64), np.array(paid_at, dtype=np.int64)))
-    running = np.cumsum(np.array(cents, dtype=np.int64)[order])
-    hit = np.nonzero(running >= final_cents)[0]
-    now = int(np.array(ids)[order][hit[0]]) if len(hit) else None
-    if now != settled:
-        if now is None:
-            out = pd.DataFrame({"fee_id": [key[0]], "payment_id": [None], "settled_at": [pd.NaT],
-                                "paid_cents": [None]})
-        else:
-            i = order[hit[0]]
-            out = pd.DataFrame({"fee_id": [key[0]], "payment_id": [now],
-                                "settled_at": pd.to_datetime([paid_at[i]], unit="us"),
-                                "paid_cents": [int(running[hit[0]])]})
-        settled = now
-        yield out
-    state.update((ids, paid_at, cents, settled))
+PAYMENT_SCHEMA = "fee_id long, payment_id long, paid_at timestamp_ntz, amount decimal(18,2)"
 
 
 def stream_fee_settlement(spark: SparkSession, folder: str, out_dir: str | None = None,
@@ -64,22 +19,24 @@ def stream_fee_settlement(spark: SparkSession, folder: str, out_dir: str | None
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Settle unpaid fees from the payment stream; every payment status counts.
 
-    ``fees`` is a static table. Returns the current settlements, which equal
-    the batch settlement once every payment has been read.
+    Fees paid in the micro-batch are settled again from all their payments, so
+    a late payment corrects the moment. ``fees`` is a static table. Returns
+    the current settlements, which equal the batch job on the rows read.
     """
     out, ck = job_dirs(spark, "fee_settlement", out_dir, checkpoint)
-    fees = read_table(spark, folder, "fees").filter(~F.col("status").eqNullSafe(F.lit("PAID"))) \
-        .select("fee_id", (F.col("final_amount") * 100).cast("long").alias("final_cents"))
-    s = table_stream(spark, folder, "payments", max_files_per_trigger) \
-        .filter(F.col("fee_id").isNotNull()) \
-        .select("fee_id", "payment_id", "paid_at", (F.col("amount") * 100).cast("long").alias("cents")) \
-        .join(fees, "fee_id")
-    settled = s.groupBy("fee_id").applyInPandasWithState(
-        _settle, "fee_id long, payment_id long, settled_at timestamp_ntz, paid_cents long",
-        _STATE, "update", GroupStateTimeout.NoTimeout)
-    settled = settled.select("fee_id", "payment_id", "settled_at",
-                             (F.col("paid_cents").cast("decimal(20,0)") / 100)
-                             .cast("decimal(18,2)").alias("paid_total"))
-    run_available(settled.writeStream.outputMode("update").foreachBatch(versioned_sink(out)), ck)
-    return latest_versions(spark, out, ["fee_id"], SETTLEMENT_SCHEMA) \
+    t = Tables(spark, folder)
+
+    def settle(batch: DataFrame, batch_id: int) -> None:
+        earlier = earlier_batches(spark, f"{out}/payments", PAYMENT_SCHEMA, batch_id).drop("_batch")
+        fresh = batch.filter(F.col("fee_id").isNotNull()).select(*earlier.columns) \
+            .dropDuplicates(["payment_id"]).join(earlier.select("payment_id"), "payment_id", "left_anti") \
+            .select(*earlier.columns)
+        versioned_sink(f"{out}/payments")(fresh, batch_id)
+        fresh = spark.read.schema(PAYMENT_SCHEMA).parquet(f"{out}/payments/_batch={batch_id}")
+        touched = fresh.select("fee_id").distinct()
+        paid = earlier.join(touched, "fee_id", "left_semi").unionByName(fresh)
+        settled = touched.join(settle_fees(t, payments=paid), "fee_id", "left")
+        versioned_sink(f"{out}/settled")(settled, batch_id)
+    run_batches(table_stream(spark, folder, "payments", max_files_per_trigger), settle, ck)
+    return read_versions(spark, f"{out}/settled", ["fee_id"], SETTLEMENT_SCHEMA) \
         .filter(F.col("payment_id").isNotNull())

@@ -1,159 +1,80 @@
 """Streaming card-movement jobs: ingestion, guarded balances, velocity, hourly totals.
 
-Movements arrive up to 30 days after their event time and out of order.
-The event-time watermark trails the latest event by that lateness, so a
-movement older than the watermark can no longer be preceded by a new
-arrival: keyed state keeps only the movements after that point, and folds
-everything older into a single carried value.
+Movements arrive out of order, some of them weeks late, and some twice. Each
+micro-batch first drops what was delivered before, by comparing it with the
+stored rows of the same event dates, so no movement is too late and no keyed
+state grows. The batch operators then run on the cards that the micro-batch
+touches.
 
 Jobs whose answer a late movement can revise (a balance check, the moment a
-card is blocked) emit a new version of the affected rows; the sink keeps
-each micro-batch apart and the current answer is the latest version per key.
+card is blocked) write a new version of the affected rows; the current answer
+is the latest version per key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-from cardbank.operators.fold import DEBIT_KINDS
-from cardbank.sources.tables import read_table
-from cardbank.streaming.common import (event_time, job_dirs, latest_versions, run_available,
-                                       table_stream, versioned_sink)
 
-LATENESS = "30 days"
-DAY_US = 24 * 3600 * 1_000_000
+from cardbank.operators.fold import guarded_balance_fold
+from cardbank.plans.movements import (clean_movements, movement_hourly_totals, quarantined_movements,
+                                      rapid_withdrawal_blocks)
+from cardbank.sources.tables import Tables
+from cardbank.streaming.common import (earlier_batches, job_dirs, latest_versions, read_versions,
+                                       run_batches, table_stream, versioned_sink)
 
 CLEAN_SCHEMA = ("movement_id long, card_id long, kind string, amount decimal(18,2), "
                 "ts timestamp_ntz, ingested_at timestamp_ntz, instalments int, channel string, "
                 "merchant string, event_date date")
+BAD_SCHEMA = ("movement_id long, card_id long, kind string, amount decimal(18,2), "
+              "ts timestamp_ntz, ingested_at timestamp_ntz, instalments int, channel string, "
+              "merchant string, rule string, event_date date")
 OUTCOME_SCHEMA = ("movement_id long, card_id long, kind string, amount decimal(18,2), "
                   "ts timestamp_ntz, accepted boolean, balance_after decimal(18,2)")
 BLOCK_SCHEMA = "card_id long, blocked_at timestamp_ntz, movement_id long, window_count long"
+TOTAL_SCHEMA = ("card_id long, window_start timestamp_ntz, kind string, movement_count long, "
+                "total_amount decimal(18,2)")
 
 
-def _known_cards(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "cards").select("card_id", "balance")
+def _names(schema: str) -> list[str]:
+    return [c.split()[0] for c in schema.split(", ")]
 
 
-def valid_movement_stream(spark: SparkSession, folder: str,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Movements with amount > 0 on known cards, watermarked on event time.
+def _store_new(spark: SparkSession, rows: DataFrame, path: str, schema: str, batch_id: int) -> DataFrame:
+    """Store the rows not delivered in earlier batches, by event date, and return them.
 
-    Cards are a static table joined to each micro-batch; the opening card
-    balance comes along for the balance rule.
+    A redelivered movement is an exact copy, so it lies in the same event date
+    and only those partitions are read.
     """
-    s = table_stream(spark, folder, "card_movements", max_files_per_trigger) \
-        .filter(F.col("amount") > 0) \
-        .join(_known_cards(spark, folder).withColumnRenamed("balance", "opening"), "card_id")
-    return s.withColumn("_event", event_time("ts")).withWatermark("_event", LATENESS)
-
+    known = earlier_batches(spark, path, schema, batch_id).select("event_date", "movement_id")
+    own = f"{path}/_batch={batch_id}"
+    rows.join(known, ["event_date", "movement_id"], "left_anti").select(*_names(schema)) \
+        .write.mode("overwrite").partitionBy("event_date").parquet(own)
+    return spark.read.schema(schema).parquet(own)
 
-def _us(series: pd.Series) -> np.ndarray:
-    return series.astype("datetime64[us]").astype("int64").to_numpy()
 
+def _store_clean(t: Tables, batch: DataFrame, path: str, batch_id: int) -> DataFrame:
+    return _store_new(t.spark, clean_movements(t, batch), path, CLEAN_SCHEMA, batch_id)
 
-# ---------------------------------------------------------------- ingestion
 
 def stream_ingest_card_movements(spark: SparkSession, folder: str, out_dir: str | None = None,
                                  checkpoint: str | None = None,
                                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingest movements as a stream: clean rows by event_date, invalid rows quarantined.
 
-    Two file-sink queries share the source: clean movements partitioned by
-    event_date under ``out/clean`` and quarantined ones, with the first rule
-    they fail, under ``out/quarantine``. Redelivered copies are dropped with
-    watermark-bounded state. Returns the clean rows written so far.
+    One stream writes both: clean movements under ``out/clean`` and the others,
+    with the first rule they fail, under ``out/quarantine``. Returns the clean
+    rows written so far.
     """
     out, ck = job_dirs(spark, "ingest_card_movements", out_dir, checkpoint)
-    known = read_table(spark, folder, "cards").select("card_id").withColumn("_known", F.lit(True))
-    s = table_stream(spark, folder, "card_movements", max_files_per_trigger) \
-        .withColumn("_event", event_time("ts")).withWatermark("_event", LATENESS) \
-        .dropDuplicates(["movement_id", "_event"]).join(known, "card_id", "left")
-    rule = F.when(F.col("amount").isNull(), "amount_missing") \
-        .when(F.col("amount") <= 0, "amount_not_positive") \
-        .when(F.col("_known").isNull(), "unknown_card")
-    flagged = s.withColumn("rule", rule)
-    clean = flagged.filter(F.col("rule").isNull()).select(
-        "movement_id", "card_id", "kind", "amount", "ts", "ingested_at",
-        F.coalesce("instalments", F.lit(1)).cast("int").alias("instalments"), "channel",
-        "merchant", F.to_date("ts").alias("event_date"))
-    bad = flagged.filter(F.col("rule").isNotNull()).select(
-        "movement_id", "card_id", "kind", "amount", "ts", "ingested_at", "instalments",
-        "channel", "merchant", "rule")
-    run_available(clean.writeStream.format("parquet").partitionBy("event_date"),
-                  f"{ck}/clean", f"{out}/clean")
-    run_available(bad.writeStream.format("parquet"), f"{ck}/quarantine", f"{out}/quarantine")
-    return spark.read.schema(CLEAN_SCHEMA).parquet(f"{out}/clean")
-
-
-# ---------------------------------------------------------- guarded balance
-
-_BALANCE_STATE = ("base_cents long, base_ts long, base_id long, ids array<long>, "
-                  "ts array<long>, kinds array<string>, cents array<long>")
+    t = Tables(spark, folder)
 
-
-def _balance_rule(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches))
-    if rows.empty:
-        return
-    if state.exists:
-        base, base_ts, base_id, ids, ts, kinds, cents = state.get
-        buf = pd.DataFrame({"movement_id": list(ids), "ts_us": list(ts), "kind": list(kinds),
-                            "cents": list(cents)})
-    else:
-        base = int(rows["opening_cents"].iloc[0])
-        base_ts, base_id = -(1 << 62), -(1 << 62)
-        buf = pd.DataFrame({"movement_id": [], "ts_us": [], "kind": [], "cents": []})
-    new = pd.DataFrame({"movement_id": rows["movement_id"].to_numpy(), "ts_us": _us(rows["ts"]),
-                        "kind": rows["kind"].to_numpy(),
-                        "cents": rows["cents"].to_numpy()})
-    # Only movements after the finalized point are new; copies repeat a known id.
-    after = (new["ts_us"] > base_ts) | ((new["ts_us"] == base_ts) & (new["movement_id"] > base_id))
-    new = new[after & ~new["movement_id"].isin(buf["movement_id"])] \
-        .drop_duplicates("movement_id")
-    if not new.empty:
-        buf = pd.concat([buf, new], ignore_index=True).astype(
-            {"movement_id": "int64", "ts_us": "int64", "cents": "int64"})
-    buf = buf.sort_values(["ts_us", "movement_id"], ignore_index=True)
-    bal = base
-    accepted = np.zeros(len(buf), dtype=bool)
-    after_bal = np.zeros(len(buf), dtype=np.int64)
-    for i, (kind, c) in enumerate(zip(buf["kind"], buf["cents"])):
-        if kind in DEBIT_KINDS:
-            if bal >= c:
-                bal -= c
-                accepted[i] = True
-        else:
-            bal += c
-            accepted[i] = True
-        after_bal[i] = bal
-    if not new.empty:
-        first = new.sort_values(["ts_us", "movement_id"]).iloc[0]
-        changed = (buf["ts_us"] > first["ts_us"]) | (
-            (buf["ts_us"] == first["ts_us"]) & (buf["movement_id"] >= first["movement_id"]))
-        out = buf[changed]
-        yield pd.DataFrame({
-            "movement_id": out["movement_id"].to_numpy(), "card_id": key[0],
-            "kind": out["kind"].to_numpy(), "amount_cents": out["cents"].to_numpy(),
-            "ts": pd.to_datetime(out["ts_us"].to_numpy(), unit="us"),
-            "accepted": accepted[changed.to_numpy()],
-            "balance_cents": after_bal[changed.to_numpy()]})
-    # Movements older than the watermark are final: fold them into the base.
-    wm_us = state.getCurrentWatermarkMs() * 1000
-    final = (buf["ts_us"] < wm_us).to_numpy()
-    if final.any():
-        last = np.nonzero(final)[0][-1]
-        base = int(after_bal[last])
-        base_ts, base_id = int(buf["ts_us"].iloc[last]), int(buf["movement_id"].iloc[last])
-        buf = buf[~final]
-    state.update((base, base_ts, base_id, buf["movement_id"].tolist(), buf["ts_us"].tolist(),
-                  buf["kind"].tolist(), buf["cents"].tolist()))
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        _store_clean(t, batch, f"{out}/clean", batch_id)
+        bad = quarantined_movements(t, batch).withColumn("event_date", F.to_date("ts"))
+        _store_new(spark, bad, f"{out}/quarantine", BAD_SCHEMA, batch_id)
+    run_batches(table_stream(spark, folder, "card_movements", max_files_per_trigger), ingest, ck)
+    return spark.read.schema(CLEAN_SCHEMA).parquet(f"{out}/clean").select(*_names(CLEAN_SCHEMA))
 
 
 def stream_card_balances(spark: SparkSession, folder: str, out_dir: str | None = None,
@@ -161,69 +82,31 @@ def stream_card_balances(spark: SparkSession, folder: str, out_dir: str | None =
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Guarded card balances kept current from the movement stream.
 
-    Each micro-batch re-folds, per card, only the movements after the
-    earliest new arrival and emits their (possibly revised) outcomes; the
-    latest outcome per movement equals the batch fold once all rows are in.
+    Each micro-batch folds, per card, only its new movements and the stored
+    ones after the earliest of them, starting from the stored balance at that
+    point. The latest outcome per movement equals the batch fold.
     """
     out, ck = job_dirs(spark, "card_balances", out_dir, checkpoint)
-    s = valid_movement_stream(spark, folder, max_files_per_trigger) \
-        .select("card_id", "movement_id", "kind", "ts", "_event",
-                (F.col("amount") * 100).cast("long").alias("cents"),
-                (F.col("opening") * 100).cast("long").alias("opening_cents"))
-    outcomes = s.groupBy("card_id").applyInPandasWithState(
-        _balance_rule,
-        "movement_id long, card_id long, kind string, amount_cents long, ts timestamp_ntz, "
-        "accepted boolean, balance_cents long",
-        _BALANCE_STATE, "update", GroupStateTimeout.NoTimeout)
-    to_money = (F.col("amount_cents").cast("decimal(20,0)") / 100).cast("decimal(18,2)")
-    bal = (F.col("balance_cents").cast("decimal(20,0)") / 100).cast("decimal(18,2)")
-    outcomes = outcomes.select("movement_id", "card_id", "kind", to_money.alias("amount"), "ts",
-                               "accepted", bal.alias("balance_after"))
-    run_available(outcomes.writeStream.outputMode("update").foreachBatch(versioned_sink(out)), ck)
-    return latest_versions(spark, out, ["movement_id"], OUTCOME_SCHEMA).select(
-        *[c.split()[0] for c in OUTCOME_SCHEMA.split(", ")])
-
-
-# ----------------------------------------------------- withdrawal velocity
-
-_VELOCITY_STATE = ("done boolean, floor_us long, ids array<long>, ts array<long>, "
-                   "b_ts long, b_id long, b_count long")
-
-
-def _velocity_rule(n: int, width_us: int):
-    def rule(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches))
-        if state.exists:
-            done, floor_us, ids, ts, b_ts, b_id, b_count = state.get
-        else:
-            done, floor_us, ids, ts, b_ts, b_id, b_count = False, -(1 << 62), [], [], None, None, None
-        if done or rows.empty:
-            return
-        buf = pd.DataFrame({"id": list(ids), "ts": list(ts)}, dtype="int64")
-        new = pd.DataFrame({"id": rows["movement_id"].to_numpy(), "ts": _us(rows["ts"])})
-        new = new[(new["ts"] >= floor_us) & ~new["id"].isin(buf["id"])].drop_duplicates("id")
-        buf = pd.concat([buf, new], ignore_index=True).astype("int64") \
-            .sort_values(["ts", "id"], ignore_index=True)
-        t = buf["ts"].to_numpy()
-        counts = np.arange(1, len(t) + 1) - np.searchsorted(t, t - width_us, side="left")
-        ok = (counts >= n) & (t >= floor_us + width_us if floor_us > -(1 << 61) else True)
-        hit = np.nonzero(ok)[0]
-        if len(hit):
-            i = hit[0]
-            cand = (int(t[i]), int(buf["id"].iloc[i]), int(counts[i]))
-            if (b_ts, b_id, b_count) != cand:
-                b_ts, b_id, b_count = cand
-                yield pd.DataFrame({"card_id": [key[0]],
-                                    "blocked_at": pd.to_datetime([b_ts], unit="us"),
-                                    "movement_id": [b_id], "window_count": [b_count]})
-        wm_us = state.getCurrentWatermarkMs() * 1000
-        if b_ts is not None and b_ts < wm_us:
-            state.update((True, floor_us, [], [], b_ts, b_id, b_count))
-            return
-        floor_us = max(floor_us, wm_us - width_us)
-        buf = buf[buf["ts"] >= floor_us]
-        state.update((False, floor_us, buf["id"].tolist(), buf["ts"].tolist(), b_ts, b_id, b_count))
-    return rule
+    t = Tables(spark, folder)
+    at = F.struct("ts", "movement_id")
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        fresh = _store_clean(t, batch, f"{out}/movements", batch_id)
+        since = fresh.groupBy("card_id").agg(F.min(at).alias("since"))
+        stored = latest_versions(earlier_batches(spark, f"{out}/outcomes", OUTCOME_SCHEMA, batch_id),
+                                 ["movement_id"]).join(since, "card_id")
+        before = stored.filter(at < F.col("since")).groupBy("card_id") \
+            .agg(F.max_by("balance_after", at).alias("carried"))
+        opening = t.cards.select("card_id", "balance").join(since, "card_id", "left_semi") \
+            .join(before, "card_id", "left") \
+            .select("card_id", F.coalesce("carried", "balance").alias("balance"))
+        again = stored.filter(at > F.col("since"))
+        columns = ["movement_id", "card_id", "kind", "amount", "ts"]
+        outcomes = guarded_balance_fold(fresh.select(*columns).unionByName(again.select(*columns)), opening)
+        versioned_sink(f"{out}/outcomes")(outcomes.select(*_names(OUTCOME_SCHEMA)), batch_id)
+    run_batches(table_stream(spark, folder, "card_movements", max_files_per_trigger), fold, ck)
+    return read_versions(spark, f"{out}/outcomes", ["movement_id"], OUTCOME_SCHEMA) \
+        .select(*_names(OUTCOME_SCHEMA))
 
 
 def stream_withdrawal_velocity(spark: SparkSession, folder: str, n: int = 7, hours: int = 24,
@@ -231,42 +114,41 @@ def stream_withdrawal_velocity(spark: SparkSession, folder: str, n: int = 7, hou
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Raise a card block as soon as its n-th withdrawal within 24 hours arrives.
 
-    Keyed state per card holds the withdrawals a future window can still
-    reach (24 hours before the watermark onward). A block whose moment has
-    passed the watermark is final and the card's state shrinks to a flag.
-    A late withdrawal that reveals an earlier block emits a corrected row.
+    The withdrawals of cards in the micro-batch are counted again with the
+    trailing-window operator, which spreads a busy card over its days. A late
+    withdrawal that reveals an earlier block writes a corrected row, so the
+    folder may hold several versions of a card; the result has the latest.
     """
     out, ck = job_dirs(spark, "withdrawal_velocity", out_dir, checkpoint)
-    s = valid_movement_stream(spark, folder, max_files_per_trigger) \
-        .filter(F.col("kind") == "WITHDRAWAL").select("card_id", "movement_id", "ts", "_event")
-    blocks = s.groupBy("card_id").applyInPandasWithState(
-        _velocity_rule(n, hours * 3600 * 1_000_000), BLOCK_SCHEMA, _VELOCITY_STATE, "update",
-        GroupStateTimeout.NoTimeout)
-    run_available(blocks.writeStream.outputMode("update").foreachBatch(versioned_sink(out)), ck)
-    return latest_versions(spark, out, ["card_id"], BLOCK_SCHEMA)
+    t = Tables(spark, folder)
 
+    def block(batch: DataFrame, batch_id: int) -> None:
+        fresh = _store_clean(t, batch.filter(F.col("kind") == "WITHDRAWAL"), f"{out}/movements", batch_id)
+        earlier = earlier_batches(spark, f"{out}/movements", CLEAN_SCHEMA, batch_id)
+        columns = ["card_id", "movement_id", "kind", "ts"]
+        rows = earlier.join(fresh.select("card_id").distinct(), "card_id", "left_semi").select(*columns) \
+            .unionByName(fresh.select(*columns))
+        versioned_sink(f"{out}/blocks")(rapid_withdrawal_blocks(t, n, rows, hours), batch_id)
+    run_batches(table_stream(spark, folder, "card_movements", max_files_per_trigger), block, ck)
+    return read_versions(spark, f"{out}/blocks", ["card_id"], BLOCK_SCHEMA)
 
-# ------------------------------------------------------------ hourly totals
 
 def stream_movement_hourly_totals(spark: SparkSession, folder: str, out_dir: str | None = None,
                                   checkpoint: str | None = None,
                                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Per card, event hour and kind: count and total, as a windowed stream.
+    """Per card, event hour and kind: count and total of the movements read so far.
 
-    Window state is kept until the watermark (30 days behind the latest
-    event) passes the hour, so rows up to 30 days late still count; each
-    micro-batch emits the updated windows and the latest version per window
-    is the total.
+    Each micro-batch adds the totals of its own new movements; reading adds
+    them up, so a late movement counts whenever it arrives.
     """
     out, ck = job_dirs(spark, "movement_hourly_totals", out_dir, checkpoint)
-    s = valid_movement_stream(spark, folder, max_files_per_trigger) \
-        .dropDuplicates(["movement_id", "_event"])
-    agg = s.groupBy("card_id", F.window("_event", "1 hour"), "kind").agg(
-        F.count(F.lit(1)).alias("movement_count"), F.sum("amount").alias("total_amount"))
-    agg = agg.select("card_id", F.col("window.start").cast("timestamp_ntz").alias("window_start"),
-                     "kind", "movement_count",
-                     F.col("total_amount").cast("decimal(18,2)").alias("total_amount"))
-    run_available(agg.writeStream.outputMode("update").foreachBatch(versioned_sink(out)), ck)
-    return latest_versions(spark, out, ["card_id", "window_start", "kind"],
-                           "card_id long, window_start timestamp_ntz, kind string, "
-                           "movement_count long, total_amount decimal(18,2)")
+    t = Tables(spark, folder)
+
+    def total(batch: DataFrame, batch_id: int) -> None:
+        fresh = _store_clean(t, batch, f"{out}/movements", batch_id)
+        versioned_sink(f"{out}/totals")(movement_hourly_totals(t, fresh), batch_id)
+    run_batches(table_stream(spark, folder, "card_movements", max_files_per_trigger), total, ck)
+    return spark.read.schema(TOTAL_SCHEMA).parquet(f"{out}/totals") \
+        .groupBy("card_id", "window_start", "kind").agg(
+            F.sum("movement_count").alias("movement_count"),
+            F.sum("total_amount").cast("decimal(18,2)").alias("total_amount"))

@@ -1,79 +1,61 @@
 """Streaming transfer ingestion and the statement feed.
 
-A redelivered transfer arrives up to two days after its first delivery under
-a new transfer_id. Keyed state per reference remembers that the reference
-was already emitted; the state expires on event time (arrival time) once no
-redelivery can follow, so it stays bounded by two days of references.
+A transfer may be delivered again under a new transfer_id, at any later time.
+Its reference and event time stay the same, so each micro-batch is compared
+with the stored references of the same event dates.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from cardbank.sources.tables import read_table
-from cardbank.streaming.common import event_time, job_dirs, run_available, table_stream
+from cardbank.plans.transfers import ingest_transfers, statement_lines
+from cardbank.sources.tables import Tables
+from cardbank.streaming.common import (earlier_batches, job_dirs, run_batches, table_stream,
+                                       versioned_sink)
 
 TRANSFER_SCHEMA = ("reference string, transfer_id long, source_account_id long, "
                    "dest_account_id long, amount decimal(18,2), currency string, "
                    "ts timestamp_ntz, ingested_at timestamp_ntz")
-REDELIVERY_WINDOW = "2 days"
-_REDELIVERY_MS = 2 * 24 * 3600 * 1000
-
+LINE_SCHEMA = "reference string, account_id long, ts timestamp_ntz, amount decimal(18,2), balance decimal(18,2)"
 
-def _first_delivery(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    rows = pd.concat(list(batches))
-    if state.exists or rows.empty:
-        return
-    first = rows.sort_values(["ingested_at", "transfer_id"]).head(1)
-    arrived_ms = int(pd.Timestamp(first["ingested_at"].iloc[0]).value // 1_000_000)
-    state.update((True,))
-    state.setTimeoutTimestamp(arrived_ms + 2 * _REDELIVERY_MS)
-    yield first[[c.split()[0] for c in TRANSFER_SCHEMA.split(", ")]]
 
-
-def first_delivery_stream(spark: SparkSession, folder: str,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Transfers as a stream, one row per reference (its first delivery)."""
-    s = table_stream(spark, folder, "transfers", max_files_per_trigger) \
-        .withColumn("_arrived", event_time("ingested_at")) \
-        .withWatermark("_arrived", REDELIVERY_WINDOW)
-    return s.groupBy("reference").applyInPandasWithState(
-        _first_delivery, TRANSFER_SCHEMA, "emitted boolean", "append",
-        GroupStateTimeout.EventTimeTimeout)
+def _store_first(t: Tables, batch: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Store and return the first delivery of each reference not seen in earlier batches."""
+    dated = f"{TRANSFER_SCHEMA}, event_date date"
+    known = earlier_batches(t.spark, path, dated, batch_id).select("event_date", "reference")
+    own = f"{path}/_batch={batch_id}"
+    ingest_transfers(t.replace(transfers=batch)).withColumn("event_date", F.to_date("ts")) \
+        .join(known, ["event_date", "reference"], "left_anti") \
+        .write.mode("overwrite").partitionBy("event_date").parquet(own)
+    return t.spark.read.schema(dated).parquet(own).drop("event_date")
 
 
 def stream_ingest_transfers(spark: SparkSession, folder: str, out_dir: str | None = None,
                             checkpoint: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """Write de-duplicated transfers to a Parquet file sink; return what it holds."""
+    """Write de-duplicated transfers by event date; return what has been written."""
     out, ck = job_dirs(spark, "ingest_transfers", out_dir, checkpoint)
-    s = first_delivery_stream(spark, folder, max_files_per_trigger)
-    run_available(s.writeStream.format("parquet").outputMode("append"), ck, out)
-    return spark.read.schema(TRANSFER_SCHEMA).parquet(out)
+    t = Tables(spark, folder)
+    run_batches(table_stream(spark, folder, "transfers", max_files_per_trigger),
+                lambda batch, batch_id: _store_first(t, batch, out, batch_id) and None, ck)
+    return spark.read.schema(TRANSFER_SCHEMA).parquet(out).drop("_batch", "event_date")
 
 
 def stream_statement_feed(spark: SparkSession, folder: str, out_dir: str | None = None,
                           checkpoint: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Statement lines for arriving transfers, each reference once, to a file sink.
+    """Statement lines for arriving transfers, each reference once.
 
     ``accounts`` is read as a static table; each line shows the source
     account's stored balance. Returns the lines written so far.
     """
     out, ck = job_dirs(spark, "statement_feed", out_dir, checkpoint)
-    accounts = read_table(spark, folder, "accounts").select("account_id", "balance")
-    lines = first_delivery_stream(spark, folder, max_files_per_trigger) \
-        .select("reference", F.col("source_account_id").alias("account_id"), "ts", "amount") \
-        .join(accounts, "account_id") \
-        .select("reference", "account_id", "ts", "amount", "balance")
-    run_available(lines.writeStream.format("parquet").outputMode("append"), ck, out)
-    return spark.read.schema("reference string, account_id long, ts timestamp_ntz, "
-                             "amount decimal(18,2), balance decimal(18,2)").parquet(out)
+    t = Tables(spark, folder)
+
+    def feed(batch: DataFrame, batch_id: int) -> None:
+        fresh = _store_first(t, batch, f"{out}/transfers", batch_id)
+        versioned_sink(f"{out}/lines")(statement_lines(t, fresh), batch_id)
+    run_batches(table_stream(spark, folder, "transfers", max_files_per_trigger), feed, ck)
+    return spark.read.schema(LINE_SCHEMA).parquet(f"{out}/lines").drop("_batch")

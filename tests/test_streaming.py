@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import time
@@ -9,9 +10,10 @@ import time
 import pyarrow.parquet as pq
 import pytest
 
-from builders import sorted_rows
+from builders import row, sorted_rows
 
 from cardbank.plans import fees, movements, transfers
+from cardbank.sources.tables import SCHEMAS
 from cardbank.streaming import fees as fee_streams
 from cardbank.streaming import movements as movement_streams
 from cardbank.streaming import transfers as transfer_streams
@@ -99,13 +101,47 @@ def test_ingest_stream(spark, folder, sf0001, tmp_path):
     assert sorted_rows(got) == sorted_rows(movements.ingest_card_movements(spark, sf0001))
 
 
+@pytest.mark.parametrize("job, batch, table", [
+    (movement_streams.stream_ingest_card_movements, movements.ingest_card_movements, "card_movements"),
+    (movement_streams.stream_card_balances, movements.apply_card_movements, "card_movements"),
+    (transfer_streams.stream_ingest_transfers, transfers.ingest_transfers, "transfers"),
+    (fee_streams.stream_fee_settlement, fees.settle_fees, "payments")])
+def test_tables_stored_as_folders(spark, folder, sf0001, tmp_path, job, batch, table):
+    os.makedirs(f"{folder}/{table}.parquet")
+    split_table(sf0001, f"{folder}/{table}.parquet", table, parts=3, first=3)
+    os.rmdir(f"{folder}/{table}.parquet/_later")
+    assert sorted_rows(job(spark, folder, max_files_per_trigger=2)) == sorted_rows(batch(spark, sf0001))
+
+
+def test_late_and_redelivered_rows(spark, tmp_path):
+    """A movement two months late is kept, and a transfer delivered again after weeks comes out once."""
+    made = {t: str(tmp_path / f"{t}.parquet") for t in ("cards", "card_movements", "transfers")}
+
+    def day(n):
+        return dt.datetime(2024, 6, 1) + dt.timedelta(days=n)
+
+    def store(table, *rows):
+        spark.createDataFrame(list(rows), SCHEMAS[table]).coalesce(1).write.mode("append").parquet(made[table])
+    store("cards", row("cards", 1))
+    for n, (movement, transfer) in enumerate([((1, 0), (1, "A", 0)), ((2, 90), (2, "B", 90)),
+                                              ((3, 30), (3, "A", 0)), ((1, 0), (4, "C", 20))]):
+        at = dict(ingested_at=day(100 + n))
+        store("card_movements", row("card_movements", movement[0], card_id=1, ts=day(movement[1]), **at))
+        store("transfers", row("transfers", transfer[0], reference=transfer[1], ts=day(transfer[2]), **at))
+        time.sleep(0.02)
+    kept = movement_streams.stream_ingest_card_movements(spark, str(tmp_path), max_files_per_trigger=1)
+    assert sorted(r.movement_id for r in kept.collect()) == [1, 2, 3]
+    kept = transfer_streams.stream_ingest_transfers(spark, str(tmp_path), max_files_per_trigger=1)
+    assert sorted(r.reference for r in kept.collect()) == ["A", "B", "C"]
+
+
 def test_compacted_view_equals_latest_versions(spark, folder, sf0001, tmp_path):
-    from cardbank.streaming.common import compact_versions, latest_versions
+    from cardbank.streaming.common import compact_versions, read_versions
 
     got = _run_twice(spark, folder, sf0001, "payments", fee_streams.stream_fee_settlement, tmp_path)
     schema = fee_streams.SETTLEMENT_SCHEMA
-    compacted = compact_versions(spark, str(tmp_path / "out"), ["fee_id"], schema,
+    compacted = compact_versions(spark, str(tmp_path / "out/settled"), ["fee_id"], schema,
                                  str(tmp_path / "compacted"))
-    current = latest_versions(spark, str(tmp_path / "out"), ["fee_id"], schema)
+    current = read_versions(spark, str(tmp_path / "out/settled"), ["fee_id"], schema)
     assert sorted_rows(compacted) == sorted_rows(current)
     assert sorted_rows(compacted.filter("payment_id IS NOT NULL")) == sorted_rows(got)
