@@ -156,7 +156,7 @@ class Scorer:
             for word in {*low.split(), *spaced_words(low)}:
                 weight = known.get(word)
                 if weight is None:
-                    if len(known) > 500_000:
+                    if len(known) > 100_000:
                         known.clear()
                     weight = known[word] = max(
                         (self.weights.get(s, 0.0) for s in stems(plain_word(word, self.model))), default=0.0)
