@@ -22,14 +22,15 @@ from cardbank.sources.tables import Tables, table_job
 
 @table_job
 def monthly_bills(t: Tables, year: int = 2024) -> DataFrame:
-    """One PENDING bill per active fee for each first of the month of ``year``.
+    """One PENDING bill per active fee for each first of the month of ``year``, once it is issued.
 
-    Each fee fans out to exactly twelve bills, a fixed bound.
+    Each fee fans out to twelve bills at most, a fixed bound.
     """
     months = F.sequence(F.lit(dt.date(year, 1, 1)), F.lit(dt.date(year, 12, 1)),
                         F.expr("INTERVAL 1 MONTH"))
     return t.fees.filter(F.col("active").eqNullSafe(True)).select(
-        "fee_id", "base_amount", F.explode(months).alias("cutoff_on")).select(
+        "fee_id", "base_amount", "issued_on", F.explode(months).alias("cutoff_on")) \
+        .filter(F.col("issued_on") <= F.col("cutoff_on")).select(
         "fee_id", "cutoff_on", F.date_add("cutoff_on", 15).alias("due_on"),
         F.col("base_amount").alias("billed"), F.col("base_amount").alias("amount_due"),
         F.lit(0).cast("decimal(18,2)").alias("credited"), F.lit("PENDING").alias("status"))
@@ -40,23 +41,28 @@ SELECT f.fee_id, CAST(m.cutoff_on AS DATE) AS cutoff_on, CAST(m.cutoff_on + INTE
        f.base_amount AS billed, f.base_amount AS amount_due, CAST(0 AS DECIMAL(18,2)) AS credited,
        'PENDING' AS status
 FROM fees f, (SELECT UNNEST(generate_series(DATE '2024-01-01', DATE '2024-12-01', INTERVAL 1 MONTH)) AS cutoff_on) m
-WHERE f.active
+WHERE f.active AND f.issued_on <= m.cutoff_on
 """
 
 
 def credit_bills(bills: DataFrame, payments: DataFrame) -> DataFrame:
-    """Credit payments to bills: each payment adds its amount to every bill of its fee.
+    """Credit payments to bills: each adds its amount to every bill of its fee that exists by then.
 
     A bill with any payment becomes PAID, whatever the amount, by the billing
-    rule. Payments are summed per fee first, so a fee with many
-    payments costs one row in the join.
+    rule. Payments are summed per fee and day first and joined as one row per
+    fee, so no bill is multiplied.
     """
-    per_fee = payments.filter(F.col("fee_id").isNotNull()).groupBy("fee_id").agg(
-        F.sum("amount").alias("_paid"))
-    return bills.join(per_fee, "fee_id", "left").select(
+    per_fee = payments.filter(F.col("fee_id").isNotNull()) \
+        .groupBy("fee_id", F.to_date("paid_at").alias("paid_on")).agg(F.sum("amount").alias("amount")) \
+        .groupBy("fee_id").agg(F.collect_list(F.struct("paid_on", "amount")).alias("_all"))
+    own = F.filter("_all", lambda p: p["paid_on"] >= F.col("cutoff_on"))
+    none = F.lit(0).cast("decimal(28,2)")
+    return bills.join(per_fee, "fee_id", "left").withColumn("_paid", own).select(
         "fee_id", "cutoff_on", "due_on", "billed", "amount_due",
-        (F.col("credited") + F.coalesce("_paid", F.lit(0))).cast("decimal(18,2)").alias("credited"),
-        F.when(F.col("_paid").isNotNull(), F.lit("PAID")).otherwise(F.col("status")).alias("status"))
+        (F.col("credited") + F.coalesce(F.aggregate(
+            "_paid", none, lambda n, p: (n + p["amount"]).cast("decimal(28,2)")), none))
+        .cast("decimal(18,2)").alias("credited"),
+        F.when(F.size("_paid") > 0, F.lit("PAID")).otherwise(F.col("status")).alias("status"))
 
 
 @table_job
@@ -66,12 +72,12 @@ def credited_bills(t: Tables, year: int = 2024) -> DataFrame:
 
 
 CREDITED_BILLS_SQL = f"""
-WITH b AS ({MONTHLY_BILLS_SQL}),
-p AS (SELECT fee_id, SUM(amount) AS paid FROM payments WHERE fee_id IS NOT NULL GROUP BY 1)
+WITH b AS ({MONTHLY_BILLS_SQL})
 SELECT b.fee_id, b.cutoff_on, b.due_on, b.billed, b.amount_due,
-       CAST(b.credited + COALESCE(p.paid, 0) AS DECIMAL(18,2)) AS credited,
-       CASE WHEN p.paid IS NOT NULL THEN 'PAID' ELSE b.status END AS status
-FROM b LEFT JOIN p ON p.fee_id = b.fee_id
+       CAST(b.credited + COALESCE(SUM(p.amount), 0) AS DECIMAL(18,2)) AS credited,
+       CASE WHEN COUNT(p.payment_id) > 0 THEN 'PAID' ELSE b.status END AS status
+FROM b LEFT JOIN payments p ON p.fee_id = b.fee_id AND CAST(p.paid_at AS DATE) >= b.cutoff_on
+GROUP BY b.fee_id, b.cutoff_on, b.due_on, b.billed, b.amount_due, b.credited, b.status
 """
 
 

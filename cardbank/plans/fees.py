@@ -11,6 +11,8 @@ from cardbank.functions.columns import (as_date, divide_money, in_year_date, in_
                                         money_sum)
 from cardbank.operators.joins import range_lookup, sized_broadcast
 from cardbank.operators.ranking import top_k
+from cardbank.session import scratch_dir
+from cardbank.sources.files import write_snapshot
 from cardbank.sources.tables import Tables, table_job
 
 
@@ -566,3 +568,49 @@ SELECT f.card_id, COUNT(*) AS fee_count, CAST(SUM(f.final_amount) AS DECIMAL(18,
 FROM fees f JOIN p ON p.fee_id = f.fee_id JOIN cards c ON c.card_id = f.card_id
 WHERE c.status = 'ACTIVE' AND f.due_on < DATE '2025-01-01' GROUP BY f.card_id
 """
+
+
+@table_job
+def max_fee_by_card_type(t: Tables) -> DataFrame:
+    """Largest fee per card type before and after discount, over all cards and fees."""
+    per_card = t.fees.groupBy("card_id").agg(F.max("base_amount").alias("max_base"),
+                                             F.max("final_amount").alias("max_final"))
+    return per_card.join(t.cards.select("card_id", "card_type_id"), "card_id").groupBy("card_type_id") \
+        .agg(F.max("max_base").alias("max_base"), F.max("max_final").alias("max_final")) \
+        .join(t.card_types.select("card_type_id", "type_name"), "card_type_id") \
+        .select("card_type_id", "type_name", "max_base", "max_final")
+
+
+MAX_FEE_BY_CARD_TYPE_SQL = """
+SELECT t.card_type_id, t.type_name, MAX(f.base_amount) AS max_base, MAX(f.final_amount) AS max_final
+FROM fees f JOIN cards c ON c.card_id = f.card_id JOIN card_types t ON t.card_type_id = c.card_type_id
+GROUP BY 1, 2
+"""
+
+
+def _unpaid(as_of: str):
+    return (F.col("due_on") < F.lit(as_date(as_of))) & ~F.coalesce("status", F.lit("")).isin("PAID", "PENDING")
+
+
+@table_job
+def next_fees_unpaid(t: Tables, as_of: str = "2025-01-01") -> DataFrame:
+    """The next fees snapshot: overdue fees that are not paid are pending again."""
+    return t.fees.withColumn("status", F.when(_unpaid(as_of), F.lit("PENDING")).otherwise(F.col("status")))
+
+
+@table_job
+def mark_unpaid_fees(t: Tables, as_of: str = "2025-01-01") -> DataFrame:
+    """Fees past their due date and not paid that go back to PENDING.
+
+    Writes the next fees snapshot to a fresh folder and returns the changes;
+    running again on that snapshot changes nothing.
+    """
+    write_snapshot(next_fees_unpaid(t, as_of), scratch_dir(t.spark, "unpaid_fees") + "/fees")
+    return t.fees.filter(_unpaid(as_of)).select(
+        "fee_id", "due_on", F.col("status").alias("old_status"), F.lit("PENDING").alias("new_status"))
+
+
+MARK_UNPAID_FEES_SQL = """
+SELECT fee_id, due_on, status AS old_status, 'PENDING' AS new_status
+FROM fees WHERE due_on < DATE '2025-01-01' AND status IS DISTINCT FROM 'PAID' AND status IS DISTINCT FROM 'PENDING'
+"""

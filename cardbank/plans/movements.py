@@ -6,11 +6,13 @@ de-duplicates it once; every later job starts from those clean rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardbank.operators.fold import guarded_balance_fold
-from cardbank.operators.windows import trailing_count
+from cardbank.operators.windows import epoch_micros, trailing_count
 from cardbank.sources.tables import Tables, table_job
 
 MOVEMENT_COLUMNS = ["movement_id", "card_id", "kind", "amount", "ts", "ingested_at",
@@ -193,8 +195,10 @@ def movement_hourly_totals(t: Tables, clean: DataFrame | None = None) -> DataFra
         known = t.cards.select("card_id")
     else:
         c, known = clean, None
-    out = c.groupBy("card_id", F.date_trunc("hour", "ts").cast("timestamp_ntz")
-                    .alias("window_start"), "kind").agg(
+    # Whole hours since 1970, as truncating would go through the session time zone.
+    hours = F.floor(epoch_micros("ts") / F.lit(3_600_000_000)).cast("int")
+    start = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz") + F.make_dt_interval(hours=hours)
+    out = c.groupBy("card_id", start.alias("window_start"), "kind").agg(
         F.count(F.lit(1)).cast("long").alias("movement_count"),
         F.sum("amount").cast("decimal(18,2)").alias("total_amount"))
     return out if known is None else out.join(known, "card_id", "left_semi")

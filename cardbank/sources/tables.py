@@ -72,6 +72,11 @@ SCHEMAS: dict[str, T.StructType] = {
     "transfers": _schema(("transfer_id", L), ("reference", S), ("source_account_id", L),
                          ("dest_account_id", L), ("amount", MONEY), ("currency", S),
                          ("ts", TS), ("ingested_at", TS)),
+    "interest_charges": _schema(("charge_id", L), ("card_id", L), ("charged_on", D), ("amount", MONEY)),
+    "credit_instalments": _schema(("instalment_id", L), ("movement_id", L), ("card_id", L), ("n", I),
+                                  ("due_on", D), ("amount", MONEY), ("status", S)),
+    "instalment_payments": _schema(("instalment_payment_id", L), ("instalment_id", L), ("paid_on", D),
+                                   ("amount", MONEY)),
 }
 
 # Primary key (first column) of each table.

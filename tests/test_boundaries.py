@@ -7,7 +7,7 @@ from decimal import Decimal as D
 
 from builders import instalment, make_tables, row, sorted_rows
 
-from cardbank.plans import accounts, cards, customers, fees, loans, operations
+from cardbank.plans import accounts, bills, cards, customers, fees, loans, movements, operations
 
 
 def test_credit_risk_thresholds(spark):
@@ -210,3 +210,34 @@ def test_sql_functions_and_key_changes(spark):
         raise AssertionError("a rejected row must fail the job")
     except PySparkException as e:
         assert "unknown_fee" in str(e)
+
+
+def test_bills_follow_the_issue_of_their_fee(spark):
+    """No bill is cut before its fee is issued, and a payment credits only bills that exist by then."""
+    t = make_tables(
+        spark, fees=[row("fees", 1, issued_on=dt.date(2024, 10, 15)), row("fees", 2, issued_on=dt.date(2024, 12, 1))],
+        payments=[row("payments", 1, fee_id=1, amount=D("5.00"), paid_at=dt.datetime(2024, 11, 20)),
+                  row("payments", 2, fee_id=1, amount=D("7.00"), paid_at=dt.datetime(2024, 9, 1))])
+    found = {(r.fee_id, r.cutoff_on.month): (r.credited, r.status) for r in bills.credited_bills(t).collect()}
+    assert found == {(1, 11): (D("5.00"), "PAID"), (1, 12): (D("0.00"), "PENDING"),
+                     (2, 12): (D("0.00"), "PENDING")}
+
+
+def test_hourly_totals_do_not_depend_on_the_session_zone(spark):
+    """02:30 does not exist in New York on 10 March 2024, yet stays an hour of its own."""
+    t = make_tables(spark, cards=[row("cards", 1)], card_movements=[
+        row("card_movements", i, card_id=1, ts=dt.datetime(2024, 3, 10, hour, 30)) for i, hour in ((1, 2), (2, 3))])
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        found = {r.window_start for r in movements.movement_hourly_totals(t).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert found == {dt.datetime(2024, 3, 10, 2), dt.datetime(2024, 3, 10, 3)}
+
+
+def test_fold_keeps_ids_beyond_the_range_of_floats(spark):
+    first = (1 << 53) + 1
+    t = make_tables(spark, cards=[row("cards", 1, balance=D("9.00"))], card_movements=[
+        row("card_movements", first + i, card_id=1, ts=dt.datetime(2024, 1, 1), amount=D("1.00")) for i in range(6)])
+    assert sorted(r.movement_id for r in movements.apply_card_movements(t).collect()) == [first + i for i in range(6)]

@@ -8,7 +8,7 @@ import decimal
 import duckdb
 import pytest
 
-from cardbank.plans import (accounts, bills, cards, customers, fees, integrity, listings, loans,
+from cardbank.plans import (accounts, bills, cards, credit, customers, fees, integrity, listings, loans,
                             movements, payments, transfers)
 from cardbank.sources.tables import SCHEMAS
 
@@ -128,6 +128,12 @@ CASES = [
     (accounts.reprice_fees_on_balance, accounts.REPRICE_FEES_ON_BALANCE_SQL),
     (movements.card_balance_snapshot, movements.CARD_BALANCE_SNAPSHOT_SQL),
     (integrity.key_violations, integrity.KEY_VIOLATIONS_SQL),
+    (credit.interest_by_customer, credit.INTEREST_BY_CUSTOMER_SQL),
+    (credit.interest_by_card_type, credit.INTEREST_BY_CARD_TYPE_SQL),
+    (credit.outstanding_credit, credit.OUTSTANDING_CREDIT_SQL),
+    (credit.instalment_payments_by_card_type, credit.INSTALMENT_PAYMENTS_BY_CARD_TYPE_SQL),
+    (fees.max_fee_by_card_type, fees.MAX_FEE_BY_CARD_TYPE_SQL),
+    (fees.mark_unpaid_fees, fees.MARK_UNPAID_FEES_SQL),
 ]
 
 
