@@ -6,8 +6,6 @@ de-duplicates it once; every later job starts from those clean rows.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -197,7 +195,7 @@ def movement_hourly_totals(t: Tables, clean: DataFrame | None = None) -> DataFra
         c, known = clean, None
     # Whole hours since 1970, as truncating would go through the session time zone.
     hours = F.floor(epoch_micros("ts") / F.lit(3_600_000_000)).cast("int")
-    start = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz") + F.make_dt_interval(hours=hours)
+    start = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'") + F.make_dt_interval(hours=hours)
     out = c.groupBy("card_id", start.alias("window_start"), "kind").agg(
         F.count(F.lit(1)).cast("long").alias("movement_count"),
         F.sum("amount").cast("decimal(18,2)").alias("total_amount"))
