@@ -112,13 +112,14 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
     pieces = placed.where("size > 0").select(
         "number", "place", "start", "size", F.explode(F.expr(
             f"sequence(start div {BLOCK_WORDS}, (start + size - 1) div {BLOCK_WORDS})")).alias("block"))
-    spans = pieces.join(uses, ["number", "block"]).groupBy("number", "place").agg(
+    # Spark takes the exploded slots for a small table; they grow with the corpus, so no broadcast.
+    spans = pieces.join(uses.hint("merge"), ["number", "block"]).groupBy("number", "place").agg(
         F.array_sort(F.collect_list(F.struct(
             F.greatest(F.col("block") * BLOCK_WORDS - F.col("start"), F.lit(0)).alias("start"),
             F.least((F.col("block") + 1) * BLOCK_WORDS - F.col("start"), "size").alias("end"),
             "uses"))).alias("spans"))
     taken = "aggregate(spans, 0L, (n, s) -> n + (s.end - s.start) * s.uses)"
-    return placed.join(spans, ["number", "place"], "left").select(
+    return placed.join(spans.hint("merge"), ["number", "place"], "left").select(
         *docs.columns, "source_size", "target",
         F.coalesce(F.expr(taken), F.lit(0)).alias("taken"), "spans")
 
