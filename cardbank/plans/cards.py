@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardbank.functions.columns import as_date, midnight
+from cardbank.functions.columns import as_date
 from cardbank.operators.ranking import top_k
 from cardbank.sources.tables import Tables, table_job
 
@@ -217,12 +217,23 @@ def next_cards_snapshot(t: Tables, status_changes: DataFrame | None = None,
     return cards.select(*t.cards.columns)
 
 
-def card_status_audit(changes: DataFrame, as_of: str) -> DataFrame:
-    """Audit rows for card status changes, old and new status as a JSON object."""
-    return changes.select(
-        "card_id", midnight(as_of).alias("changed_at"), F.lit("STATUS_CHANGE").alias("action"),
-        F.to_json(F.struct("old_status", "new_status"),
-                  {"ignoreNullFields": "false"}).alias("details"))
+@table_job
+def cards_issued(t: Tables, start: str | None = None, end: str | None = None,
+                 as_of: str = "2025-01-01") -> DataFrame:
+    """Cards issued from ``start`` to ``end``, both inclusive and optional, with the days left."""
+    cards = t.cards
+    if start:
+        cards = cards.filter(F.col("issued_on") >= F.lit(as_date(start)))
+    if end:
+        cards = cards.filter(F.col("issued_on") <= F.lit(as_date(end)))
+    return cards.select("card_id", "card_number", "customer_id", "status", "issued_on", "expires_on",
+                        F.datediff("expires_on", F.lit(as_date(as_of))).alias("days_to_expiry"))
+
+
+CARDS_ISSUED_SQL = """
+SELECT card_id, card_number, customer_id, status, issued_on, expires_on,
+       CAST(expires_on - DATE '2025-01-01' AS INTEGER) AS days_to_expiry FROM cards
+"""
 
 
 RENEW_CARDS_SQL = """

@@ -4,38 +4,22 @@ Each operation takes all requests at once and returns one row per request:
 accepted rows carry the result, rejected rows a ``reject_reason``. Order
 inside a batch is fixed by ``request_id``; a request's own validity is
 checked before it is ranked against earlier requests, so an invalid request
-never takes a slot. Nothing is written here; the new rows are returned for
-the caller to append.
+never takes a slot. Nothing is written here; ``requests`` carries a batch out
+and writes the next tables.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardbank.functions.columns import as_date, midnight, money
+from cardbank.functions.columns import as_date, money
 from cardbank.operators.ids import assign_ids, unique_codes
 from cardbank.operators.joins import sized_broadcast
 from cardbank.sources.tables import Tables, table_job
 
-# Discount chosen by customer type, card level and card type (first match wins).
-TIER_RULES = (
-    ("VIP holder and level >= 4", 8),
-    ("VIP holder and level >= 2", 4),
-    ("level 7", 10),
-    ("level >= 4", 8),
-    ("level 3", 3),
-    ("level 2 and card type 4", 4),
-    ("level 2 and card type 5", 7),
-    ("level 2 and card type 6", 5),
-    ("level 2 and any other card type", 2),
-    ("otherwise", 1),
-)
-
-
 def tier_discount_id() -> F.Column:
+    """Discount by customer type, card level and card type; the first match wins."""
     vip = F.col("customer_type") == "VIP"
     lvl, ctype = F.col("level"), F.col("card_type_id")
     return (F.when(vip & (lvl >= 4), 8).when(vip & (lvl >= 2), 4).when(lvl == 7, 10)
@@ -138,6 +122,29 @@ def apply_fixed_discounts(t: Tables, requests: DataFrame, as_of: str = "2025-01-
                     reason.alias("reject_reason"))
 
 
+@table_job
+def discount_receipts(t: Tables, requests: DataFrame) -> DataFrame:
+    """Printed receipt of each accepted fixed discount: amount, share of the fee and message.
+
+    Takes the requests of :func:`apply_fixed_discounts`. The amount is a whole
+    number of currency units and the share has two decimals, both half up; a
+    fee of zero has no share.
+    """
+    granted = apply_fixed_discounts(t, requests).filter(F.col("reject_reason").isNull())
+    fee = F.col("discount") + F.col("new_final")
+    # Hundredths of a percent as an exact whole number: half up without rounding twice.
+    share = granted.withColumn("fee", F.nullif(fee, F.lit(0))) \
+        .withColumn("share", F.expr("(discount * 20000 + fee) div (2 * fee)"))
+    return share.select(
+        "request_id", "fee_id",
+        F.concat(F.lit("$"), F.format_number(F.round("discount", 0), 0)).alias("discount_text"),
+        F.format_string("%d.%02d%%", F.expr("share div 100"), F.col("share") % 100).alias("_percent"),
+        F.when(F.col("new_final") == 0, F.lit("Cuota completamente exonerada"))
+        .otherwise(F.lit("Descuento aplicado exitosamente")).alias("message"), "share") \
+        .select("request_id", "fee_id", "discount_text",
+                F.when(F.col("share").isNotNull(), F.col("_percent")).alias("percent_text"), "message")
+
+
 @table_job
 def process_payments(t: Tables, requests: DataFrame) -> DataFrame:
     """Record fee payments (request_id, fee_id, amount, method).
@@ -181,16 +188,6 @@ def record_cash_payments(t: Tables, requests: DataFrame, as_of: str = "2025-01-0
                        "payment_id", "reference", "reject_reason")
 
 
-def cash_payment_rows(recorded: DataFrame, as_of: str) -> DataFrame:
-    """Payment rows to append for accepted cash payments."""
-    at = midnight(as_of)
-    return recorded.filter(F.col("reject_reason").isNull()).select(
-        "payment_id", F.lit(None).cast("long").alias("fee_id"),
-        F.lit(None).cast("long").alias("card_id"), "account_id", "amount",
-        at.alias("paid_at"), F.lit("COMPLETED").alias("status"), F.lit("CASH").alias("method"),
-        F.lit("CASH").alias("payment_type"), "reference")
-
-
 @table_job
 def next_payment_references(t: Tables, requests: DataFrame) -> DataFrame:
     """Next sequential references per requested prefix (request_id, prefix).
@@ -331,14 +328,3 @@ def admit_cards(t: Tables, requests: DataFrame, limit: int = 3) -> DataFrame:
     ok = (F.coalesce("_held", F.lit(0)) + F.col("_before")) < limit
     return r.select("request_id", "customer_id", "active", ok.alias("accepted"),
                     F.when(~ok, F.lit("limit_reached")).alias("reject_reason"))
-
-
-def new_fee_rows(issued: DataFrame, t: Tables, as_of: str) -> DataFrame:
-    """Fee rows to append for issued fees, with fresh fee ids."""
-    d = as_date(as_of)
-    rows = assign_ids(issued, ["card_id"], t.fees, "fee_id", "fee_id")
-    return rows.select("fee_id", "card_id", F.lit("MONTHLY").alias("fee_type"), "base_amount",
-                       "discount_id", "final_amount", F.lit(1).alias("instalment_count"),
-                       F.lit(d).alias("issued_on"),
-                       F.coalesce("due_on", F.lit(d + dt.timedelta(days=15))).alias("due_on"),
-                       "status", F.lit(True).alias("active"))

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from cardbank.functions.columns import as_date
 from cardbank.plans import accounts, cards, customers, fees, loans, payments
 from cardbank.session import scratch_dir
-from cardbank.sources.files import append_once, overwrite_partition, path_exists
+from cardbank.sources.files import (append_once, finish_attempt, finished_attempt,
+                                    overwrite_partition, write_and_read)
 from cardbank.sources.tables import SCHEMAS, Tables, table_job
 
 SUMMARY_SCHEMA = "step string, table_name string, changed_rows long, location string"
@@ -33,24 +34,6 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
-def _write(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def _finished_attempt(spark: SparkSession, step_dir: str) -> str | None:
-    """The output folder of a finished attempt of a step, if any."""
-    marker = f"{step_dir}/done"
-    if not path_exists(spark, f"{marker}/_SUCCESS"):
-        return None
-    return spark.read.parquet(marker).first()[0]
-
-
-def _finish(spark: SparkSession, step_dir: str, attempt: str) -> None:
-    spark.createDataFrame([(attempt,)], "attempt string").write.mode("errorifexists") \
-        .parquet(f"{step_dir}/done")
-
-
 def _apply_status(t: Tables, table: str, key: str, changes: DataFrame) -> DataFrame:
     ch = changes.select(key, F.col("new_status").alias("_new"))
     base = t.get(table)
@@ -76,8 +59,8 @@ def daily_batch_run(t: Tables, as_of: str = "2025-01-01", out_dir: str | None =
     summary = []
 
     def step(name: str, table: str, changes: DataFrame, snapshot: DataFrame) -> Tables:
-        ch = _write(changes, f"{stage}/changes/{name}")
-        snap = _write(snapshot, f"{stage}/work/{name}/{table}")
+        ch = write_and_read(changes, f"{stage}/changes/{name}")
+        snap = write_and_read(snapshot, f"{stage}/work/{name}/{table}")
         summary.append((name, table, ch.count(), f"{final}/changes/{name}"))
         return t_now[0].replace(**{table: snap})
 
@@ -100,7 +83,7 @@ def daily_batch_run(t: Tables, as_of: str = "2025-01-01", out_dir: str | None =
     t_now[0] = step("purge_initial_history", "payments", purged,
                     _purge_history(t_now[0], as_of))
     for table in ("cards", "accounts", "loans", "payments"):
-        _write(t_now[0].get(table), f"{stage}/snapshots/{table}")
+        write_and_read(t_now[0].get(table), f"{stage}/snapshots/{table}")
     src, fs = _fs(spark, stage)
     dst, _ = _fs(spark, final)
     if fs.exists(dst):
@@ -144,13 +127,13 @@ def monthly_batch_run(t: Tables, as_of: str = "2025-01-01",
         never needs removing.
         """
         step_dir = f"{run}/{name}"
-        attempt = _finished_attempt(spark, step_dir)
+        attempt = finished_attempt(spark, step_dir)
         if attempt is None:
             attempt = f"{step_dir}/attempt={uuid.uuid4().hex}"
-            ch = _write(make_changes(), f"{attempt}/changes")
+            ch = write_and_read(make_changes(), f"{attempt}/changes")
             if make_snapshot:
-                _write(make_snapshot(ch), f"{attempt}/{table}")
-            _finish(spark, step_dir, attempt)
+                write_and_read(make_snapshot(ch), f"{attempt}/{table}")
+            finish_attempt(spark, step_dir, attempt)
         ch = spark.read.parquet(f"{attempt}/changes")
         summary.append((name, table, ch.count(), f"{attempt}/changes"))
         return spark.read.schema(SCHEMAS[table]).parquet(f"{attempt}/{table}") \
@@ -164,9 +147,9 @@ def monthly_batch_run(t: Tables, as_of: str = "2025-01-01",
               lambda ch: cards.next_cards_snapshot(cur, expiry_changes=ch))
     cur = cur.replace(cards=c2)
     bills_path = f"{out}/bills"
-    if _finished_attempt(spark, f"{run}/generate_bills") is None:
+    if finished_attempt(spark, f"{run}/generate_bills") is None:
         append_once(fees.generate_bills(cur, as_of), bills_path, ["fee_id", "cutoff_on"])
-        _finish(spark, f"{run}/generate_bills", bills_path)
+        finish_attempt(spark, f"{run}/generate_bills", bills_path)
     billed = spark.read.parquet(bills_path).filter(F.col("cutoff_on") == F.lit(as_date(as_of)))
     summary.append(("generate_bills", "bills", billed.count(), bills_path))
 
@@ -179,9 +162,9 @@ def monthly_batch_run(t: Tables, as_of: str = "2025-01-01",
     for name, job in (("customer_snapshots", customers.customer_snapshots),
                       ("fee_total_snapshot", fees.fee_total_snapshot)):
         target = f"{out}/{name}"
-        if _finished_attempt(spark, f"{run}/{name}") is None:
+        if finished_attempt(spark, f"{run}/{name}") is None:
             overwrite_partition(job(cur, as_of), target, "as_of")
-            _finish(spark, f"{run}/{name}", target)
+            finish_attempt(spark, f"{run}/{name}", target)
         rows = spark.read.parquet(target).filter(F.col("as_of") == F.lit(as_date(as_of))).count()
         summary.append((name, name, rows, target))
     return spark.createDataFrame(summary, SUMMARY_SCHEMA)

@@ -52,9 +52,21 @@ def append_once(df: DataFrame, path: str, keys: list[str]) -> int:
     return n
 
 
-def mark_done(spark: SparkSession, path: str) -> None:
-    """Write an empty marker file that says a step finished."""
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    fs.create(p, True).close()
+def write_and_read(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new folder and return it as read from there, free of its lineage."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def finished_attempt(spark: SparkSession, step_dir: str) -> str | None:
+    """The output folder of a finished attempt of a step, if any."""
+    marker = f"{step_dir}/done"
+    if not path_exists(spark, f"{marker}/_SUCCESS"):
+        return None
+    return spark.read.parquet(marker).first()[0]
+
+
+def finish_attempt(spark: SparkSession, step_dir: str, attempt: str) -> None:
+    """Name the finished attempt of a step; written last, so a broken attempt is never read."""
+    spark.createDataFrame([(attempt,)], "attempt string").write.mode("errorifexists") \
+        .parquet(f"{step_dir}/done")
