@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from cardbank.functions.columns import as_date
 from cardbank.plans import accounts, cards
-from cardbank.plans.movements import apply_card_movements
+from cardbank.plans.movements import APPLY_CARD_MOVEMENTS_SQL, apply_card_movements
 from cardbank.session import scratch_dir
-from cardbank.sources.files import append_once
+from cardbank.sources.files import append_once, write_snapshot
 from cardbank.sources.tables import Tables, table_job
 
 
@@ -97,3 +97,75 @@ def card_balance_history(t: Tables, applied: DataFrame | None = None) -> DataFra
         F.max_by("balance_after", F.struct("ts", "movement_id")).alias("closing_balance"),
         F.count_if(debit & F.col("accepted")).alias("accepted_debits"),
         F.count_if(debit & ~F.col("accepted")).alias("refused_debits"))
+
+
+CARD_BALANCE_HISTORY_SQL = f"""
+SELECT card_id, CAST(ts AS DATE) AS day, arg_max(balance_after, (ts, movement_id)) AS closing_balance,
+       COUNT(*) FILTER (kind IN ('PURCHASE', 'WITHDRAWAL') AND accepted) AS accepted_debits,
+       COUNT(*) FILTER (kind IN ('PURCHASE', 'WITHDRAWAL') AND NOT accepted) AS refused_debits
+FROM ({APPLY_CARD_MOVEMENTS_SQL}) GROUP BY 1, 2
+"""
+
+
+@table_job
+def monthly_card_statements(t: Tables, applied: DataFrame | None = None, folder: str | None = None) -> DataFrame:
+    """Write the monthly statements of all cards, by month, and return them.
+
+    A card has one for each month with a movement, or with a fee, interest or
+    credit instalment falling due. Balances carry over from month to month;
+    only accepted movements change them.
+    """
+    applied = apply_card_movements(t) if applied is None else applied
+    debit = F.col("kind").isin("PURCHASE", "WITHDRAWAL")
+    sums = ("spent", "received", "fees_due", "interest", "instalments_due")
+
+    def monthly(rows: DataFrame, date: str, **amounts) -> DataFrame:
+        return rows.groupBy("card_id", F.trunc(date, "month").alias("month")) \
+            .agg(*[a.alias(n) for n, a in amounts.items()]).filter(F.col("month").isNotNull())
+
+    parts = [
+        monthly(applied, "ts", closing=F.max_by("balance_after", F.struct("ts", "movement_id")),
+                spent=F.sum(F.when(debit & F.col("accepted"), F.col("amount"))),
+                received=F.sum(F.when(~debit, F.col("amount")))),
+        monthly(t.fees, "due_on", fees_due=F.sum("final_amount")),
+        monthly(t.interest_charges, "charged_on", interest=F.sum("amount")),
+        monthly(t.credit_instalments, "due_on", instalments_due=F.sum("amount")),
+    ]
+    months = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).groupBy("card_id", "month").agg(
+        F.max("closing").alias("closing"),
+        *[F.coalesce(F.sum(n), F.lit(0)).cast("decimal(18,2)").alias(n) for n in sums]) \
+        .join(t.cards.select("card_id", "balance"), "card_id")
+    card = Window.partitionBy("card_id").orderBy("month")
+
+    def balance_at(last_row: int) -> F.Column:
+        return F.coalesce(F.last("closing", ignorenulls=True).over(
+            card.rowsBetween(Window.unboundedPreceding, last_row)), F.col("balance"))
+
+    statements = months.select(
+        "card_id", "month", balance_at(-1).alias("opening_balance"), "spent", "received",
+        balance_at(0).alias("closing_balance"), "fees_due", "interest", "instalments_due")
+    path = write_snapshot(statements, folder or scratch_dir(t.spark, "card_statements"), ["month"])
+    return t.spark.read.schema(statements.schema).parquet(path).select(*statements.columns)
+
+
+MONTHLY_CARD_STATEMENTS_SQL = f"""
+WITH a AS ({APPLY_CARD_MOVEMENTS_SQL}),
+m AS (SELECT card_id, date_trunc('month', ts) AS month, arg_max(balance_after, (ts, movement_id)) AS closing,
+             SUM(amount) FILTER (kind IN ('PURCHASE', 'WITHDRAWAL') AND accepted) AS spent,
+             SUM(amount) FILTER (kind IN ('REFUND', 'PAYMENT')) AS received FROM a GROUP BY 1, 2),
+f AS (SELECT card_id, date_trunc('month', due_on) AS month, SUM(final_amount) AS fees_due FROM fees GROUP BY 1, 2),
+i AS (SELECT card_id, date_trunc('month', charged_on) AS month, SUM(amount) AS interest FROM interest_charges GROUP BY 1, 2),
+n AS (SELECT card_id, date_trunc('month', due_on) AS month, SUM(amount) AS due FROM credit_instalments GROUP BY 1, 2),
+k AS (SELECT card_id, month FROM m UNION SELECT card_id, month FROM f UNION SELECT card_id, month FROM i
+      UNION SELECT card_id, month FROM n)
+SELECT k.card_id, CAST(k.month AS DATE) AS month,
+       COALESCE(LAST_VALUE(closing IGNORE NULLS) OVER (PARTITION BY k.card_id ORDER BY k.month ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), c.balance) AS opening_balance,
+       CAST(COALESCE(spent, 0) AS DECIMAL(18,2)) AS spent, CAST(COALESCE(received, 0) AS DECIMAL(18,2)) AS received,
+       COALESCE(LAST_VALUE(closing IGNORE NULLS) OVER (PARTITION BY k.card_id ORDER BY k.month ROWS UNBOUNDED PRECEDING), c.balance) AS closing_balance,
+       CAST(COALESCE(fees_due, 0) AS DECIMAL(18,2)) AS fees_due, CAST(COALESCE(interest, 0) AS DECIMAL(18,2)) AS interest,
+       CAST(COALESCE(due, 0) AS DECIMAL(18,2)) AS instalments_due
+FROM k JOIN cards c ON c.card_id = k.card_id LEFT JOIN m ON m.card_id = k.card_id AND m.month = k.month
+LEFT JOIN f ON f.card_id = k.card_id AND f.month = k.month LEFT JOIN i ON i.card_id = k.card_id AND i.month = k.month
+LEFT JOIN n ON n.card_id = k.card_id AND n.month = k.month
+WHERE k.month IS NOT NULL
+"""

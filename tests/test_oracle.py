@@ -8,11 +8,15 @@ import decimal
 import duckdb
 import pytest
 
-from cardbank.plans import (accounts, bills, cards, credit, customers, fees, integrity, listings, loans,
-                            movements, payments, transfers)
+from cardbank.plans import (accounts, bills, cards, credit, customers, fees, histories, integrity,
+                            listings, loans, movements, payments, transfers)
 from cardbank.sources.tables import SCHEMAS
 
 CASES = [
+    (cards.cards_issued, cards.CARDS_ISSUED_SQL),
+    (histories.account_history, histories.ACCOUNT_HISTORY_SQL),
+    (histories.card_balance_history, histories.CARD_BALANCE_HISTORY_SQL),
+    (histories.monthly_card_statements, histories.MONTHLY_CARD_STATEMENTS_SQL),
     (customers.customer_payment_ranking, customers.CUSTOMER_PAYMENT_RANKING_SQL),
     (payments.payments_by_status, payments.PAYMENTS_BY_STATUS_SQL),
     (payments.payments_by_method_status, payments.PAYMENTS_BY_METHOD_STATUS_SQL),
