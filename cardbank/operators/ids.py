@@ -71,7 +71,8 @@ def unique_codes(df: DataFrame, key: str, taken: DataFrame, taken_col: str,
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    existing = taken.select(F.col(taken_col).alias(name)).filter(F.col(name).isNotNull()) \
+    existing = taken.select(F.col(taken_col).alias(name)).filter(
+        F.col(name).startswith(CODE_PREFIX) & (F.length(name) == len(CODE_PREFIX) + CODE_DIGITS)) \
         .distinct().withColumn("_taken", F.lit(True))
     cur = df.withColumn("_salt", F.lit(0)) \
         .withColumn(name, F.concat(F.lit(CODE_PREFIX), digit_code(F.col(key), F.col("_salt"))))

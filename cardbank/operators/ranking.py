@@ -20,11 +20,14 @@ def rank_desc(df: DataFrame, value: str, name: str = "rank",
     descending order and checkpointed, each partition ranks its own values,
     and the row counts of all earlier partitions (one small row per
     partition, a bounded broadcast) are added as an offset. The rank is then
-    joined back to the rows on the value (NULL-safe).
+    joined back to the rows on the value (NULL-safe); few distinct values are
+    broadcast, so a value that many rows share does not gather them. The rows
+    are checkpointed first, as they are read twice.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df = df.checkpoint()
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_rows"))
     # Written once to the shared checkpoint folder, so the partition ids the
     # offsets are computed from are exactly those the values carry.
@@ -41,6 +44,7 @@ def rank_desc(df: DataFrame, value: str, name: str = "rank",
     ranks = local.join(sized_broadcast(offsets), "_pid").select(
         F.col(value).alias("_value"),
         (F.col("_offset") + F.col("_above") + 1).cast("long").alias(name))
+    ranks = sized_broadcast(ranks)
     return df.join(ranks, df[value].eqNullSafe(ranks["_value"])).drop("_value")
 
 

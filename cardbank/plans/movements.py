@@ -39,8 +39,8 @@ def clean_movements(t: Tables, movements: DataFrame | None = None) -> DataFrame:
     movement. instalments defaults to 1; event_date is the date of ts.
     """
     m = t.card_movements if movements is None else movements
-    flagged = _with_card_flag(t, m.dropDuplicates(["movement_id"]))
-    return flagged.filter(_first_failed_rule().isNull()).select(
+    valid = m.filter(F.col("amount") > 0).dropDuplicates(["movement_id"])
+    return valid.join(t.cards.select("card_id"), "card_id", "left_semi").select(
         "movement_id", "card_id", "kind", "amount", "ts", "ingested_at",
         F.coalesce("instalments", F.lit(1)).cast("int").alias("instalments"),
         "channel", "merchant", F.to_date("ts").alias("event_date"))

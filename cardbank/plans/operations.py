@@ -111,7 +111,9 @@ def apply_fixed_discounts(t: Tables, requests: DataFrame, as_of: str = "2025-01-
     own = F.when(F.col("amount") <= 0, F.lit("invalid_amount")) \
         .when(~F.col("f_active").eqNullSafe(True), F.lit("fee_not_active"))
     r = r.withColumn("_own", own)
-    w = Window.partitionBy("card_id", F.col("_own").isNull()).orderBy("request_id")
+    # Rejected requests are not ranked; a key of their own keeps them apart.
+    alone = F.when(F.col("_own").isNotNull(), F.col("request_id"))
+    w = Window.partitionBy("card_id", alone).orderBy("request_id")
     r = r.withColumn("_rank", F.row_number().over(w))
     reason = F.coalesce(F.col("_own"), F.when(F.col("_rank") > 1, F.lit("card_already_discounted")))
     disc = F.least(F.col("amount"), F.col("final_amount"))
@@ -197,18 +199,19 @@ def next_payment_references(t: Tables, requests: DataFrame) -> DataFrame:
     (0 without one); the i-th request for a prefix gets base + i, left-padded
     to at least 3 digits and never truncated.
     """
-    # Every split of a reference inside its trailing digit run is a candidate
-    # (prefix, number); the candidates meet the requested prefixes in an
+    # A reference is split where a requested prefix could end inside its trailing
+    # digit run; the candidates (prefix, number) meet the requested prefixes in an
     # equi-join, so no reference is compared with every prefix.
+    lengths = [r[0] for r in requests.select(F.length("prefix")).distinct().collect() if r[0] is not None]
     ref = F.col("reference")
+    ends = F.filter(F.array(*map(F.lit, lengths)).cast("array<int>"),
+                    lambda n: (n < F.length(ref)) & (n >= F.length(ref) - F.col("_run")))
     run = F.length(F.regexp_extract(ref, r"[0-9]+\z", 0))
     splits = t.payments.select("payment_id", "reference", run.alias("_run")) \
         .filter(F.col("_run") > 0) \
-        .select("payment_id", "reference",
-                F.explode(F.sequence(F.lit(1), F.col("_run"))).alias("_k")) \
-        .select("payment_id",
-                F.expr("substring(reference, 1, length(reference) - _k)").alias("prefix"),
-                F.expr("substring(reference, length(reference) - _k + 1)").alias("rest"))
+        .select("payment_id", "reference", F.explode(ends).alias("_end")) \
+        .select("payment_id", F.expr("substring(reference, 1, _end)").alias("prefix"),
+                F.expr("substring(reference, _end + 1)").alias("rest"))
     prefixes = sized_broadcast(requests.select("prefix").distinct())
     matches = splits.join(prefixes, "prefix")
     base = matches.groupBy("prefix").agg(

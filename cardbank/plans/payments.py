@@ -271,9 +271,9 @@ def customer_payment_history(t: Tables, customer_id: int | None = None) -> DataF
     cards = t.cards.select("card_id", "customer_id")
     if customer_id is not None:
         cards = cards.filter(F.col("customer_id") == customer_id)
-    p = t.payments.select("payment_id", "card_id", "amount", "paid_at", "status",
-                          F.posexplode("status_changes").alias("pos", "c"))
-    return p.join(cards, "card_id").select(
+    p = t.payments.select("payment_id", "card_id", "amount", "paid_at", "status", "status_changes")
+    held = p.join(cards, "card_id").select("*", F.posexplode("status_changes").alias("pos", "c"))
+    return held.select(
         "customer_id", "payment_id", "amount", "paid_at", "status",
         (F.col("pos") + 1).cast("int").alias("seq"),
         F.col("c.old_status").alias("old_status"), F.col("c.new_status").alias("new_status"),

@@ -59,7 +59,8 @@ def recent_transfer_count(t: Tables, as_of: str = "2025-01-01") -> DataFrame:
     """Per account, transfers in or out since ``as_of`` - 1 month; a self-transfer counts once."""
     since = F.to_timestamp_ntz(F.date_format(F.add_months(F.lit(as_date(as_of)), -1),
                                              "yyyy-MM-dd"))
-    tr = ingest_transfers(t).filter(F.col("ts") >= since)
+    # A redelivery keeps the time of its transfer, so older ones need not be compared.
+    tr = ingest_transfers(t.replace(transfers=t.transfers.filter(F.col("ts") >= since)))
     sides = tr.select(F.explode(F.array_distinct(
         F.array("source_account_id", "dest_account_id"))).alias("account_id")) \
         .filter(F.col("account_id").isNotNull())
