@@ -29,7 +29,11 @@ HIDDEN_TAGS = {"script", "style", "noscript", "template", "title", "head", "svg"
 INLINE_TAGS = {"a", "abbr", "b", "bdi", "bdo", "br", "cite", "code", "data", "dfn", "em", "font", "i", "img",
                "ins", "del", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup",
                "time", "tt", "u", "var", "wbr"}
-VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+VOID_TAGS = {"area", "base", "basefont", "bgsound", "br", "col", "embed", "hr", "img", "input", "link", "meta",
+             "source", "track", "wbr"}
+#: Elements that can stand in a head, whose end may be left out: text and any other element close it.
+HEAD_TAGS = {"base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template",
+             "title"}
 #: Tags whose end may be left out: the next one of the group closes them.
 CLOSED_BY = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"},
              "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"},
@@ -62,7 +66,13 @@ class Blocks(HTMLParser):
             self._counts[tag] -= 1
         del self._open[depth:]
 
+    def _leave_head(self) -> None:
+        if self._open and self._open[-1][0] == "head":
+            self._close(len(self._open) - 1)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEAD_TAGS:
+            self._leave_head()
         if tag not in INLINE_TAGS:
             self._flush()
             if tag != "p" or self._counts.get("p"):
@@ -90,6 +100,8 @@ class Blocks(HTMLParser):
             self._close(depth)
 
     def handle_data(self, data: str) -> None:
+        if self._hidden and data.strip():
+            self._leave_head()
         if not self._hidden:
             self._text.append(data)
             if self._counts.get("a"):

@@ -139,6 +139,15 @@ def test_page_text_of_odd_pages(spark):
     assert html_text.extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_head_without_end_hides_no_text():
+    head, body = "<html><head><meta charset=utf-8><title>T</title><noscript><img src=x></noscript>", "<h1>A</h1><p>One two"
+    closed = html_text.text_blocks(f"{head}</head><body>{body}")
+    assert [text for _, text, _ in closed] == ["A", "One two"]
+    assert html_text.text_blocks(f"{head}\n<body>{body}") == closed
+    assert [text for _, text, _ in html_text.text_blocks(head + body)] == ["A", "One two"]
+    assert [text for _, text, _ in html_text.text_blocks(f"{head} Bare {body}")] == ["Bare", "A", "One two"]
+
+
 def test_url_rules(spark):
     urls = {"http://Example.NET/en/1?x": ("example.net", "/en/1", "example.net/en/", "allow"),
             "https://a.example.net/fr/": ("a.example.net", "/fr/", "net/", "block"),
