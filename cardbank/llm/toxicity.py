@@ -182,7 +182,7 @@ def _fit_curve(evidence: np.ndarray, toxic: np.ndarray, prior: float) -> tuple[f
 
 
 def fit_scorer(docs: DataFrame, labels: DataFrame) -> Scorer:
-    """Learn from ``labels`` (``doc_id``, ``toxic``); unlabelled and unknown ids are ignored.
+    """Learn from ``labels`` (``doc_id``, ``toxic``); ids that only one of the tables has are ignored.
 
     The language model counts all texts. Weights are fitted on up to
     ``TRAINING_ROWS`` labelled texts of each class. Without toxic examples
@@ -190,7 +190,8 @@ def fit_scorer(docs: DataFrame, labels: DataFrame) -> Scorer:
     """
     model = language_model(docs)
     known = labels.where("toxic in (0, 1) and doc_id is not null") \
-        .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+        .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")) \
+        .join(docs.select("doc_id"), "doc_id", "left_semi")
     sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     drawn = F.broadcast(known.where("toxic = 1").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
                         .unionByName(known.where("toxic = 0").orderBy(F.xxhash64("doc_id"), "doc_id")

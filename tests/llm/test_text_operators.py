@@ -50,15 +50,28 @@ def test_benchmark_passages_match_brute_force(spark, rng, odd_docs, no_docs):
 
 
 @pytest.fixture(scope="module")
-def scorer(spark, rng):
+def labelled(spark, rng):
     rows, labels = [], []
     for i in range(400):
         own = words(rng, 40).split() + ["the", "weather", "scoundrel" if i % 5 == 0 else "report"]
         rng.shuffle(own)
         rows.append((i, " ".join(own), "en", "a", 0))
         labels.append((i, 1, int(i % 5 == 0)))
-    return toxicity.fit_scorer(spark.createDataFrame(rows, SCHEMA),
-                               spark.createDataFrame(labels, "doc_id long, quality int, toxic int"))
+    return (spark.createDataFrame(rows, SCHEMA),
+            spark.createDataFrame(labels, "doc_id long, quality int, toxic int"))
+
+
+@pytest.fixture(scope="module")
+def scorer(labelled):
+    return toxicity.fit_scorer(*labelled)
+
+
+def test_labels_of_absent_documents_change_nothing(spark, labelled, scorer):
+    docs, labels = labelled
+    absent = spark.range(1000, 81_000).selectExpr("id as doc_id", "1 as quality", "cast(id % 2 as int) as toxic")
+    found = toxicity.fit_scorer(docs, labels.unionByName(absent))
+    assert found.weights == scorer.weights
+    assert np.allclose((found.bias, found.slope), (scorer.bias, scorer.slope))
 
 
 def test_disguised_words_are_restored(scorer):
