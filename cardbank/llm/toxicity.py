@@ -2,7 +2,7 @@
 
 A disguised word is a noisy form of a plain one: letters replaced by digits or symbols, repeated,
 or spaced out. Viterbi decoding finds the most likely plain letters under a character trigram
-model, which is counted over all texts. Stems of restored words are then weighed by how much more
+model, which is counted over all texts. Restored words and their stems are then weighed by how much more
 often they occur in texts labelled toxic, in contexts that differ, so that copies of one text do
 not count twice.
 """
@@ -24,7 +24,7 @@ from cardbank.llm.shingles import chunks
 
 #: Labelled texts of each class that the weights are fitted on, drawn by a hash of the id.
 TRAINING_ROWS = 3000
-#: A stem counts from this many different contexts in toxic texts, and this ratio to clean ones.
+#: A feature counts from this many different contexts in toxic texts, and this ratio to clean ones.
 LEAST_CONTEXTS = 3
 LEAST_RATIO = 12.0
 STEMS = (4, 6)
@@ -119,12 +119,13 @@ def spaced_words(text: str) -> list[str]:
     return [re.sub(r"[\W_]", "", m.group()) for m in _SPACED.finditer(text)]
 
 
-def stems(word: str) -> set[str]:
-    return {word[:n] for n in STEMS if len(word) >= min(n, STEMS[0])}
+def features(word: str) -> set[str]:
+    """The stems of a word, and the whole word with a blank after it."""
+    return {word[:n] for n in STEMS if len(word) >= STEMS[0]} | {f"{word} "} if word else set()
 
 
 def _contexts(model: np.ndarray) -> Callable:
-    """Distinct stems with the word before them, for each label."""
+    """Distinct features with the word before them, for each label."""
     def contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             seen = set()
@@ -132,15 +133,15 @@ def _contexts(model: np.ndarray) -> Callable:
                 before = ""
                 for word in (text or "").lower().split() + spaced_words((text or "").lower()):
                     word = plain_word(word, model)
-                    seen.update((stem, before, toxic) for stem in stems(word))
+                    seen.update((feature, before, toxic) for feature in features(word))
                     before = word
-            yield pd.DataFrame(list(seen), columns=["stem", "before", "toxic"])
+            yield pd.DataFrame(list(seen), columns=["feature", "before", "toxic"])
     return contexts
 
 
 @dataclass
 class Scorer:
-    """Weights of toxic stems, and the logistic curve from their sum to a probability."""
+    """Weights of toxic features, and the logistic curve from their sum to a probability."""
 
     model: np.ndarray
     weights: dict[str, float]
@@ -159,7 +160,7 @@ class Scorer:
                     if len(known) > 100_000:
                         known.clear()
                     weight = known[word] = max(
-                        (self.weights.get(s, 0.0) for s in stems(plain_word(word, self.model))), default=0.0)
+                        (self.weights.get(s, 0.0) for s in features(plain_word(word, self.model))), default=0.0)
                 total += weight
             out.append(total)
         return out
@@ -198,15 +199,15 @@ def fit_scorer(docs: DataFrame, labels: DataFrame) -> Scorer:
                                      .limit(TRAINING_ROWS)))
     sample = docs.select("doc_id", "text").join(drawn, "doc_id").select("text", "toxic") \
         .dropDuplicates().repartition(F.xxhash64("text"))
-    counts = sample.mapInPandas(_contexts(model), "stem string, before string, toxic int").distinct() \
-        .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
+    counts = sample.mapInPandas(_contexts(model), "feature string, before string, toxic int").distinct() \
+        .groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
     total = max(1, min(sizes.get(1, 0), TRAINING_ROWS)), max(1, min(sizes.get(0, 0), TRAINING_ROWS))
-    # A standard error less, as a rare stem may be there by chance.
+    # A standard error less, as a rare feature may be there by chance.
     sure = F.col("toxic") - F.sqrt("toxic")
     ratio = (sure / total[0]) / ((F.col("clean") + 0.5) / total[1])
     chosen = counts.where(F.col("toxic") >= LEAST_CONTEXTS).withColumn("ratio", ratio) \
         .where(F.col("ratio") >= LEAST_RATIO).toPandas()
-    scorer = Scorer(model, {s: log(r) for s, r in zip(chosen["stem"], chosen["ratio"])})
+    scorer = Scorer(model, {s: log(r) for s, r in zip(chosen["feature"], chosen["ratio"])})
     fitted = sample.mapInPandas(_evidence(scorer, ["toxic"]), "toxic int, evidence double").toPandas()
     if sizes.get(1):
         scorer.bias, scorer.slope = _fit_curve(

@@ -92,6 +92,16 @@ def test_toxicity_of_new_and_odd_texts(spark, scorer, odd_docs, no_docs):
     assert toxicity.drop_toxic(no_docs, no_labels).count() == 0
 
 
+def test_short_words_and_late_differences_count(spark, rng):
+    toxic, clean = ["zog", "contemptuous"], ["zig", "contemplative"]
+    rows = [(i, f"{words(rng, 20)} {' '.join(toxic[i % 2:][:1] if i % 4 < 2 else clean)} {words(rng, 20)}", "en", "a", 0)
+            for i in range(400)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    found = toxicity.fit_scorer(docs, docs.selectExpr("doc_id", "cast(doc_id % 4 < 2 as int) as toxic"))
+    scores = [found.score(e) for e in found.evidence([*toxic, *clean])]
+    assert [s >= 0.5 for s in scores] == [True, True, False, False]
+
+
 def plain_rules(text):
     """The rules as plain patterns."""
     out = []
