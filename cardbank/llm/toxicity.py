@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from math import exp, log
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -32,12 +33,25 @@ STEMS = (4, 6)
 #: Letters that a digit or symbol can stand for.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e"}
-SUBSTITUTED, REPEATED, DROPPED = 1.0, 0.7, 2.5
+SUBSTITUTED, REPEATED, DROPPED, JOINED = 1.0, 0.7, 2.5, 2.5
+#: A blank between single characters, as in a word that is spaced out: joining is free and ending a word costs this.
+SPACED, PARTED = "\t", 4.0
+#: Letters that are words by themselves, and may stand before a word that is spaced out.
+ONE_LETTER_WORDS = "aeiouy"
 #: Punctuation around a word; before it, symbols that look like letters are kept.
 AFTER = ".,;:!?%*$&#'\"()[]{}<>|/\\_-+="
 BEFORE = "".join(c for c in AFTER if c not in LOOKALIKES)
-_TRIPLE = re.compile(r"([^\W\d_])\1\1")
-_SPACED = re.compile(r"(?<![^\W_])[^\W_](?:[ .*_-][^\W_]){3,}(?![^\W_])")
+_LENGTHENED = re.compile(r"([^\W\d_])\1\1")
+_GAP = re.compile(r"[\s.,*_-]+")
+_SINGLE = re.compile(r"(?<!\S)(\S) (?=\S(?!\S))")
+_PIECES = re.compile(r"\S{1,3}(?:\s+\S{1,3}(?!\S))+|\S+")
+
+#: What is spaced out after a one-letter word.
+_AFTER_WORD = re.compile(rf"(?<=(?<![^\W_])[{ONE_LETTER_WORDS}][\s.*_-])\s*[^\s.*_-](?:[\s.*_-]+[^\s.*_-](?![^\W_])){{2,}}")
+_REPEATS = re.compile(r"(.)\1+")
+_LOOKALIKE = re.compile(f"[{re.escape(''.join(LOOKALIKES))}]")
+#: Restored pieces that a task remembers.
+KNOWN_PIECES = 100_000
 
 #: Character classes of the language model: word boundary, a to z, any other letter.
 CLASSES = 28
@@ -45,6 +59,8 @@ _CLASS = np.zeros(256, np.int64)
 _CLASS[97:123] = np.arange(1, 27)
 _CLASS[65:91] = np.arange(1, 27)
 _CLASS[128:] = 27
+OTHER = 27
+_CODES = {" ": 0} | {chr(96 + i): i for i in range(1, 27)}
 
 
 def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,62 +77,63 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["gram", "n"])
 
 
-def language_model(docs: DataFrame) -> np.ndarray:
+def language_model(docs: DataFrame) -> list:
     """Negative log-likelihood of each character class after two others, from all texts."""
     counts = docs.select("text").mapInArrow(_count_trigrams, "gram long, n long") \
         .groupBy("gram").agg(F.sum("n").alias("n")).toPandas()
     table = np.full(CLASSES ** 3, 0.1)
     table[counts["gram"]] += counts["n"]
     table = table.reshape(CLASSES, CLASSES, CLASSES)
-    return -np.log(table / table.sum(axis=2, keepdims=True))
+    return (-np.log(table / table.sum(axis=2, keepdims=True))).tolist()
 
 
-def _class_of(letter: str) -> int:
-    return ord(letter) - 96 if "a" <= letter <= "z" else 27
-
-
-def restore(word: str, model: np.ndarray) -> str:
-    """The most likely plain spelling of a disguised word.
+def restore(text: str, model: list) -> str:
+    """The most likely plain spelling of disguised words, with blanks between them.
 
     Each position of the lattice keeps its letter, becomes a letter it looks
-    like, repeats the one before, or is dropped if it is no letter. The state
-    is the last two letters written.
+    like, repeats the one before, or, if it is no letter, is dropped or ends a
+    word. The state is the last two characters written.
     """
-    states: dict[tuple[str, str], tuple[float, tuple | None]] = {("", ""): (0.0, None)}
-    for char in word:
+    states: dict[tuple[str, str], tuple[float, tuple | None]] = {(" ", " "): (0.0, None)}
+    for last, char in zip(" " + text, text):
         after: dict[tuple[str, str], tuple[float, tuple | None]] = {}
-        letters = [(char, 0.0)] if char.isalpha() else [(c, SUBSTITUTED) for c in LOOKALIKES.get(char, "")]
+        plain = char.isalpha()
+        letters = [(char, 0.0)] if plain else [(c, SUBSTITUTED) for c in LOOKALIKES.get(char, "")]
+        dropped = {" ": JOINED, SPACED: 0.0}.get(char, DROPPED)
+        ending = PARTED if char == SPACED else DROPPED if letters else 0.0
         for (a, b), (cost, path) in states.items():
-            before = model[_class_of(a) if a else 0, _class_of(b) if b else 0]
-            moves = [((b, c), cost + extra + before[_class_of(c)], (c, path)) for c, extra in letters]
-            if any(c == b for c, _ in letters):
+            before = model[_CODES.get(a, OTHER)][_CODES.get(b, OTHER)]
+            moves = [((b, c), cost + extra + before[_CODES.get(c, OTHER)], (c, path)) for c, extra in letters]
+            if not last.isspace() and any(c == b for c, _ in letters):
                 moves.append(((a, b), cost + REPEATED, path))
-            if not char.isalpha():
-                moves.append(((a, b), cost + DROPPED, path))
+            if not plain:
+                moves.append(((a, b), cost + (min(ending, dropped) if b == " " else dropped), path))
+                if b != " ":
+                    moves.append(((b, " "), cost + ending + before[0], (" ", path)))
             for state, total, way in moves:
                 if state not in after or total < after[state][0]:
                     after[state] = total, way
         states = after
-    _, path = min(((cost + model[_class_of(a) if a else 0, _class_of(b) if b else 0][0], path)
+    _, path = min(((cost + (model[_CODES.get(a, OTHER)][_CODES.get(b, OTHER)][0] if b != " " else 0.0), path)
                    for (a, b), (cost, path) in states.items()), key=lambda s: s[0])
     out = []
     while path:
         out.append(path[0])
         path = path[1]
-    return "".join(reversed(out))
+    return "".join(reversed(out)).strip()
 
 
-def plain_word(word: str, model: np.ndarray) -> str:
-    """A lower-case word without punctuation around it, restored if it is disguised."""
-    core = word.lstrip(BEFORE).rstrip(AFTER)
-    if core.isalpha() and not _TRIPLE.search(core) or not any(c.isalpha() for c in core):
-        return core
-    return restore(core, model)
+def pieces(text: str) -> list[str]:
+    """The words of a text; neighbours of up to three characters stay together, as they may be one word."""
+    return _PIECES.findall(text)
 
 
-def spaced_words(text: str) -> list[str]:
-    """Words written with a separator between all letters, closed up."""
-    return [re.sub(r"[\W_]", "", m.group()) for m in _SPACED.finditer(text)]
+def plain_word(piece: str, model: list) -> str:
+    """A lower-case piece without punctuation around it, restored if it may be disguised."""
+    core = piece.lstrip(BEFORE).rstrip(AFTER)
+    if core.isalpha() and not _LENGTHENED.search(core) or not any(c.isalpha() for c in core):
+        return core
+    return restore(_SINGLE.sub(rf"\1{SPACED}", _GAP.sub(" ", core)), model)
 
 
 def features(word: str) -> set[str]:
@@ -124,17 +141,41 @@ def features(word: str) -> set[str]:
     return {word[:n] for n in STEMS if len(word) >= STEMS[0]} | {f"{word} "} if word else set()
 
 
-def _contexts(model: np.ndarray) -> Callable:
+def readings(piece: str, model: list) -> dict[str, set[str]]:
+    """The words that a piece may hold, with their features.
+
+    Words of letters only also count as they are written, since a repeated
+    letter or a blank may belong there. Letters cannot tell if a one-letter word
+    before a spaced-out one is part of it: both ways count.
+    """
+    words = plain_word(piece, model).split()
+    if spelled := _AFTER_WORD.search(piece):
+        words += plain_word(spelled.group(), model).split()
+    found = {word: features(word) for word in words}
+    for word in piece.split():
+        word = word.lstrip(BEFORE).rstrip(AFTER)
+        if word.isalpha():
+            found.setdefault(word, {f"{word} "})
+    return found
+
+
+def _contexts(model: list) -> Callable:
     """Distinct features with the word before them, for each label."""
     def contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known: dict[str, dict[str, set[str]]] = {}
         for batch in batches:
             seen = set()
             for text, toxic in zip(batch["text"], batch["toxic"]):
                 before = ""
-                for word in (text or "").lower().split() + spaced_words((text or "").lower()):
-                    word = plain_word(word, model)
-                    seen.update((feature, before, toxic) for feature in features(word))
-                    before = word
+                for piece in pieces((text or "").lower()):
+                    words = known.get(piece)
+                    if words is None:
+                        if len(known) > KNOWN_PIECES:
+                            known.clear()
+                        words = known[piece] = readings(piece, model)
+                    for word, own in words.items():
+                        seen.update((feature, before, toxic) for feature in own)
+                        before = word
             yield pd.DataFrame(list(seen), columns=["feature", "before", "toxic"])
     return contexts
 
@@ -143,27 +184,45 @@ def _contexts(model: np.ndarray) -> Callable:
 class Scorer:
     """Weights of toxic features, and the logistic curve from their sum to a probability."""
 
-    model: np.ndarray
+    model: list
     weights: dict[str, float]
     bias: float = 0.0
     slope: float = 1.0
 
     def evidence(self, texts: Iterable[str | None]) -> list[float]:
-        """Summed weights of the distinct words of each text."""
-        known: dict[str, float] = {}
+        """Summed weights of the distinct restored words of each text."""
+        listed = ahocorasick.Automaton()
+        for feature in self.weights:
+            listed.add_word(_REPEATS.sub(r"\1", feature.strip()), True)
+        listed.make_automaton()
+        known: dict[str, dict[str, float]] = {}
         out = []
-        for text in texts:
-            low, total = (text or "").lower(), 0.0
-            for word in {*low.split(), *spaced_words(low)}:
-                weight = known.get(word)
-                if weight is None:
-                    if len(known) > 100_000:
+        for text in texts if self.weights else ():
+            found: dict[str, float] = {}
+            for piece in {*pieces((text or "").lower())}:
+                weights = known.get(piece)
+                if weights is None:
+                    if len(known) > KNOWN_PIECES:
                         known.clear()
-                    weight = known[word] = max(
-                        (self.weights.get(s, 0.0) for s in features(plain_word(word, self.model))), default=0.0)
-                total += weight
-            out.append(total)
-        return out
+                    weights = known[piece] = self._weights(piece, listed)
+                if weights:
+                    found |= weights
+            out.append(sum(found.values()))
+        return out if self.weights else [0.0 for _ in texts]
+
+    def _weights(self, piece: str, listed: ahocorasick.Automaton) -> dict[str, float]:
+        """Weights of the toxic words that a piece restores to.
+
+        Restoring letters only merges repeats and moves blanks, so a piece whose
+        letters hold no listed feature, repeats merged, need not be restored.
+        """
+        if not _LOOKALIKE.search(piece):
+            letters = _REPEATS.sub(r"\1", "".join(filter(str.isalpha, piece)))
+            if next(listed.iter(letters), None) is None:
+                return {}
+        own = {word: max(self.weights.get(f, 0.0) for f in found)
+               for word, found in readings(piece, self.model).items()}
+        return {word: weight for word, weight in own.items() if weight}
 
     def score(self, evidence: float) -> float:
         return 1 / (1 + exp(-max(-30.0, min(30.0, self.bias + self.slope * evidence))))

@@ -78,7 +78,16 @@ def test_disguised_words_are_restored(scorer):
     for disguised in ("sc0undrel", "$coundre1", "scounnnndrel", "sc-oun-drel", "5c0undr3l"):
         assert toxicity.plain_word(disguised, scorer.model) == "scoundrel"
     assert toxicity.plain_word("(weather)!!", scorer.model) == "weather"
-    assert toxicity.spaced_words("you s c o u n d r e l you") == ["scoundrel"]
+    assert toxicity.plain_word("s c o u n d r e l", scorer.model) == "scoundrel"
+
+
+def test_spaced_and_cut_words_are_restored(scorer):
+    """All disguises are made up for the test."""
+    texts = ["you s c o u n d r e l you", "such a s c o u n d r e l", "I s c o u n d r e l", "$ c o u n d r e l",
+             "s  c  o  u  n  d  r  e  l", "s.c.o.u.n.d.r.e.l", "a.s.c.o.u.n.d.r.e.l", "sco und rel"]
+    assert [text for text, e in zip(texts, scorer.evidence(texts)) if scorer.score(e) < 0.5] == []
+    assert "zog" in toxicity.readings("z o g", scorer.model)
+    assert {"the", "zog"} <= set(toxicity.readings("the zog", scorer.model))
 
 
 def test_toxicity_of_new_and_odd_texts(spark, scorer, odd_docs, no_docs):
