@@ -41,13 +41,14 @@ ONE_LETTER_WORDS = "aeiouy"
 #: Punctuation around a word; before it, symbols that look like letters are kept.
 AFTER = ".,;:!?%*$&#'\"()[]{}<>|/\\_-+="
 BEFORE = "".join(c for c in AFTER if c not in LOOKALIKES)
-_LENGTHENED = re.compile(r"([^\W\d_])\1\1")
+_LENGTHENED = re.compile(r"([^\W\d_])\1")
 _GAP = re.compile(r"[\s.,*_-]+")
 _SINGLE = re.compile(r"(?<!\S)(\S) (?=\S(?!\S))")
 _PIECES = re.compile(r"\S{1,3}(?:\s+\S{1,3}(?!\S))+|\S+")
 
 #: What is spaced out after a one-letter word.
-_AFTER_WORD = re.compile(rf"(?<=(?<![^\W_])[{ONE_LETTER_WORDS}][\s.*_-])\s*[^\s.*_-](?:[\s.*_-]+[^\s.*_-](?![^\W_])){{2,}}")
+_AFTER_WORD = re.compile(rf"(?<=(?<![^\W_])[{ONE_LETTER_WORDS}][\s.*_-])\s*"
+                         r"[^\s.*_-](?:[\s.*_-]+[^\s.*_-](?![^\W_])){2,}")
 _REPEATS = re.compile(r"(.)\1+")
 _LOOKALIKE = re.compile(f"[{re.escape(''.join(LOOKALIKES))}]")
 #: Restored pieces that a task remembers.

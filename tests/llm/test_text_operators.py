@@ -81,6 +81,13 @@ def test_disguised_words_are_restored(scorer):
     assert toxicity.plain_word("s c o u n d r e l", scorer.model) == "scoundrel"
 
 
+def test_doubled_letters_are_merged_or_kept(scorer):
+    """All disguises are made up for the test."""
+    texts = ["scounndrel", "sscoundrel", "a scoundreel"]
+    assert [text for text, e in zip(texts, scorer.evidence(texts)) if scorer.score(e) < 0.5] == []
+    assert "zogg" in toxicity.readings("zogg", scorer.model)
+
+
 def test_spaced_and_cut_words_are_restored(scorer):
     """All disguises are made up for the test."""
     texts = ["you s c o u n d r e l you", "such a s c o u n d r e l", "I s c o u n d r e l", "$ c o u n d r e l",
