@@ -55,12 +55,16 @@ def _loaded(block: Broadcast) -> tuple[ahocorasick.Automaton | None, Items]:
     return build_automaton(block.value), block.value
 
 
-def _matches(words: str, blocks: list[Broadcast]) -> Iterator[tuple[int, int, list[str | None]]]:
-    """End offset, number of words and item ids of every pattern in a normalised text."""
+def _matches(texts: list[str], blocks: list[Broadcast]) -> Iterator[tuple[int, int, int, list[str | None]]]:
+    """Text number, end offset, number of words and item ids of every pattern in normalised texts.
+
+    All texts are scanned for one block before the next is loaded.
+    """
     for block in blocks:
         automaton, items = _loaded(block)
-        for end, (length, numbers) in automaton.iter(words) if automaton else ():
-            yield end, length, [items[i][0] for i in numbers]
+        for row, words in enumerate(texts if automaton else ()):
+            for end, (length, numbers) in automaton.iter(words):
+                yield row, end, length, [items[i][0] for i in numbers]
 
 
 def _spans(text: str, hit: np.ndarray) -> list[dict[str, int]]:
@@ -76,20 +80,21 @@ def _spans(text: str, hit: np.ndarray) -> list[dict[str, int]]:
 def _scan(blocks: list[Broadcast]) -> Callable:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for text in batch.column("text"):
-                text = text.as_py() or ""
-                words = normalised(text)
-                n_words, hit, found = words.count(" ") - 1, None, set()
-                for end, length, items in _matches(words, blocks):
-                    if hit is None:
-                        hit = np.zeros(n_words, bool)
-                        gaps = np.flatnonzero(np.frombuffer(words.encode("latin-1"), np.uint8) == 32)
-                    last = int(np.searchsorted(gaps, end))
-                    hit[last - length:last] = True
-                    found.update(items)
-                rows.append((n_words, 0, [], []) if hit is None else
-                            (n_words, int(hit.sum()), sorted(found - {None}), _spans(text, hit)))
+            texts = [text or "" for text in batch.column("text").to_pylist()]
+            normal = [normalised(text) for text in texts]
+            hits: dict[int, np.ndarray] = {}
+            gaps: dict[int, np.ndarray] = {}
+            found: dict[int, set[str | None]] = defaultdict(set)
+            for row, end, length, items in _matches(normal, blocks):
+                if row not in hits:
+                    hits[row] = np.zeros(normal[row].count(" ") - 1, bool)
+                    gaps[row] = np.flatnonzero(np.frombuffer(normal[row].encode("latin-1"), np.uint8) == 32)
+                last = int(np.searchsorted(gaps[row], end))
+                hits[row][last - length:last] = True
+                found[row].update(items)
+            rows = [(words.count(" ") - 1, int(hits[i].sum()), sorted(found[i] - {None}), _spans(text, hits[i]))
+                    if i in hits else (words.count(" ") - 1, 0, [], [])
+                    for i, (text, words) in enumerate(zip(texts, normal))]
             n_words, n_hit, items, spans = zip(*rows) if rows else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(n_words, pa.int64()), pa.array(n_hit, pa.int64()),
@@ -131,8 +136,12 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     @F.pandas_udf("boolean")
     def clean(texts: pd.Series) -> pd.Series:
-        return pd.Series([not any(True for _ in _matches(normalised(text or ""), blocks)) for text in texts],
-                         dtype="bool")
+        left = {i: normalised(text or "") for i, text in enumerate(texts)}
+        for block in blocks:
+            numbers = list(left)
+            for row in {row for row, *_ in _matches(list(left.values()), [block])}:
+                del left[numbers[row]]
+        return pd.Series([i in left for i in range(len(texts))], dtype="bool")
     return docs.where(clean("text"))
 
 

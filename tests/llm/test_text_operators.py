@@ -9,12 +9,13 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cardbank.llm import html_text, personal_data, toxicity
+from cardbank.llm import decontamination, html_text, personal_data, toxicity
 from cardbank.llm.chat import PARTS, conversation_digests, format_conversations, read_conversations, text_parts
-from cardbank.llm.decontamination import drop_contaminated, find_benchmark_passages
+from cardbank.llm.decontamination import build_automaton, drop_contaminated, find_benchmark_passages
 from cardbank.llm.url_filter import filter_urls
 
 from .conftest import SCHEMA, words
@@ -49,6 +50,19 @@ def test_benchmark_passages_match_brute_force(spark, rng, odd_docs, no_docs):
     assert drop_contaminated(odd_docs, benchmark.limit(0)).count() == odd_docs.count()
 
 
+def test_each_benchmark_block_is_loaded_once_for_many_texts(monkeypatch):
+    class Block:
+        def __init__(self, item):
+            self.value = [item]
+    built = []
+    monkeypatch.setattr(decontamination, "build_automaton", lambda items: built.append(items) or build_automaton(items))
+    blocks = [Block((str(i), f"passage {i}")) for i in range(4)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(8)), "text": [f"a passage {i % 5} b" for i in range(8)]})
+    found = next(decontamination._scan(blocks)(iter([batch])))
+    assert found.column("items").to_pylist() == [[str(i % 5)] if i % 5 < 4 else [] for i in range(8)]
+    assert len(built) == len(blocks)
+
+
 @pytest.fixture(scope="module")
 def labelled(spark, rng):
     rows, labels = [], []
