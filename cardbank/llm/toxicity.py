@@ -52,7 +52,9 @@ _AFTER_WORD = re.compile(rf"(?<=(?<![^\W_])[{ONE_LETTER_WORDS}][\s.*_-])\s*"
 _REPEATS = re.compile(r"(.)\1+")
 _LOOKALIKE = re.compile(f"[{re.escape(''.join(LOOKALIKES))}]")
 #: Restored pieces that a task remembers.
-KNOWN_PIECES = 100_000
+KNOWN_PIECES = 50_000
+#: Contexts that a task gathers before it hands them on.
+CONTEXT_ROWS = 20_000
 
 #: Character classes of the language model: word boundary, a to z, any other letter.
 CLASSES = 28
@@ -161,23 +163,33 @@ def readings(piece: str, model: list) -> dict[str, set[str]]:
 
 
 def _contexts(model: list) -> Callable:
-    """Distinct features with the word before them, for each label."""
-    def contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known: dict[str, dict[str, set[str]]] = {}
+    """Features with the word before them, for each label; repeats are few, but may occur."""
+    def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[str, tuple[tuple[str, tuple[str, ...]], ...]] = {}
+        seen: set[tuple[str, str, int]] = set()
+
+        def gathered() -> pa.RecordBatch:
+            columns = zip(*seen) if seen else ((), (), ())
+            return pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int32()))],
+                ["feature", "before", "toxic"])
+
         for batch in batches:
-            seen = set()
-            for text, toxic in zip(batch["text"], batch["toxic"]):
+            for text, toxic in zip(batch.column("text"), batch.column("toxic").to_pylist()):
                 before = ""
-                for piece in pieces((text or "").lower()):
+                for piece in pieces((text.as_py() or "").lower()):
                     words = known.get(piece)
                     if words is None:
                         if len(known) > KNOWN_PIECES:
                             known.clear()
-                        words = known[piece] = readings(piece, model)
-                    for word, own in words.items():
+                        words = known[piece] = tuple((w, tuple(own)) for w, own in readings(piece, model).items())
+                    for word, own in words:
                         seen.update((feature, before, toxic) for feature in own)
                         before = word
-            yield pd.DataFrame(list(seen), columns=["feature", "before", "toxic"])
+                    if len(seen) >= CONTEXT_ROWS:
+                        yield gathered()
+                        seen.clear()
+        yield gathered()
     return contexts
 
 
@@ -196,17 +208,16 @@ class Scorer:
         for feature in self.weights:
             listed.add_word(_REPEATS.sub(r"\1", feature.strip()), True)
         listed.make_automaton()
-        known: dict[str, dict[str, float]] = {}
+        known: dict[str, dict[str, float] | None] = {}
         out = []
         for text in texts if self.weights else ():
             found: dict[str, float] = {}
             for piece in {*pieces((text or "").lower())}:
-                weights = known.get(piece)
-                if weights is None:
+                if piece not in known:
                     if len(known) > KNOWN_PIECES:
                         known.clear()
-                    weights = known[piece] = self._weights(piece, listed)
-                if weights:
+                    known[piece] = self._weights(piece, listed) or None
+                if weights := known[piece]:
                     found |= weights
             out.append(sum(found.values()))
         return out if self.weights else [0.0 for _ in texts]
@@ -259,7 +270,7 @@ def fit_scorer(docs: DataFrame, labels: DataFrame) -> Scorer:
                                      .limit(TRAINING_ROWS)))
     sample = docs.select("doc_id", "text").join(drawn, "doc_id").select("text", "toxic") \
         .dropDuplicates().repartition(F.xxhash64("text"))
-    counts = sample.mapInPandas(_contexts(model), "feature string, before string, toxic int").distinct() \
+    counts = sample.mapInArrow(_contexts(model), "feature string, before string, toxic int").distinct() \
         .groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
     total = max(1, min(sizes.get(1, 0), TRAINING_ROWS)), max(1, min(sizes.get(0, 0), TRAINING_ROWS))
     # A standard error less, as a rare feature may be there by chance.
