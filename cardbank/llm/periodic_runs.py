@@ -34,9 +34,10 @@ PHRASE = 2
 
 def split_segments(words: np.ndarray, at: np.ndarray) -> np.ndarray:
     """The places ``at`` whose words may lie in a run; gaps between places separate segments."""
+    different = words.max(initial=0) + 1
     while len(at):
         segment = np.cumsum(np.diff(at, prepend=at[0]) != 1)
-        _, name, count = np.unique(segment * (words.max() + 1) + words[at], return_inverse=True, return_counts=True)
+        _, name, count = np.unique(segment * different + words[at], return_inverse=True, return_counts=True)
         stays = (count[name] > 1) & (np.bincount(segment)[segment] >= LEAST_WORDS)
         if stays.all():
             break
@@ -62,12 +63,9 @@ def _extend(names: list[np.ndarray], at: np.ndarray, lag: np.ndarray) -> tuple[n
     start, end = at.copy(), at.copy()
     for power in reversed(range(len(names))):
         name, size = names[power], 1 << power
-        # Growing by each size twice covers every length, as no stretch is twice the longest phrase.
-        for _ in range(2):
-            ahead = np.minimum(end + lag, len(name) - 1)
-            end += size * ((end + lag < len(name)) & (name[np.minimum(end, len(name) - 1)] == name[ahead]))
-            back = start - size
-            start -= size * ((back >= 0) & (name[back] == name[back + lag]))
+        end += size * (name[end] == name[end + lag])
+        back = start - size
+        start -= size * ((back >= 0) & (name[back] == name[back + lag]))
     return start, end + lag
 
 
@@ -100,7 +98,7 @@ def _smallest_periods(runs: np.ndarray) -> np.ndarray:
 
 def find_runs(texts: pa.Array) -> tuple[list[list[bytes]], list[np.ndarray]]:
     """The words of each text, and its runs as ``(start, end, period)`` by start, then end."""
-    split = [(t.as_py() or "").encode().split() for t in texts]
+    split = [(t or "").encode().split() for t in texts.to_pylist()]
     sizes = np.array([len(own) for own in split], np.int64)
     begins = np.cumsum(sizes) - sizes
     numbers = pa.array([w for own in split for w in own], pa.large_binary()).dictionary_encode().indices \
@@ -168,12 +166,12 @@ def find_periodic_runs(docs: DataFrame) -> DataFrame:
 def run_digests(docs: DataFrame) -> DataFrame:
     """Per document the number of runs, the longest one, and digests of all runs and of the short text."""
     found = find_periodic_runs(docs).withColumn("runs", F.array_sort(F.transform(
-        "runs", lambda r: F.struct(r["start"], r["period"], r["length"]))))
+        "runs", lambda r: F.struct(*[r[name].alias(name) for name in ("start", "period", "length")]))))
     longest = F.array_max(F.transform("runs", lambda r: F.struct(
         r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
     lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
     return found.withColumn("longest", longest).select(
         "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"),
         "longest.length", (-F.col("longest.period")).alias("period"),
-        F.floor(-1000 * F.col("longest.length") / F.col("longest.period")).alias("exponent_milli"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
