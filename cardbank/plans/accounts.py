@@ -139,24 +139,22 @@ def _distinct_changes(t: Tables) -> DataFrame:
     return t.account_changes.dropDuplicates(["change_id"])
 
 
-@table_job
-def account_snapshot_upsert(t: Tables) -> DataFrame:
-    """Next accounts snapshot: the latest change per account wins.
+def last_changes(changes: DataFrame) -> DataFrame:
+    """Per account its last change, and its last change that captured a balance.
 
-    status and closed_on come from the last change in (changed_at, change_id)
-    order, balance from the last change that captured one. The merge is one
-    aggregate per account (map-side combined), then a join to accounts, so a
-    frequently changing account costs no more than a rarely changing one.
-    Rerunning on the output with the same feed gives the same snapshot.
+    Changes are ordered by (changed_at, change_id), whatever order they arrive
+    in, and a repeated one changes nothing. Works on a stream as well.
     """
-    ch = _distinct_changes(t)
-    last = ch.groupBy("account_id").agg(
+    return changes.groupBy("account_id").agg(
         F.max(F.struct("changed_at", "change_id", "status", "closed_on")).alias("l"),
         F.max(F.when(F.col("balance").isNotNull(),
                      F.struct("changed_at", "change_id", "balance"))).alias("b"))
-    a = t.accounts.join(last, "account_id", "left")
+
+
+def merge_last_changes(accounts: DataFrame, last: DataFrame) -> DataFrame:
+    """``accounts`` with status, closing date and balance as :func:`last_changes` has them."""
     has = F.col("l").isNotNull()
-    return a.select(
+    return accounts.join(last, "account_id", "left").select(
         "account_id", "customer_id", "account_number", "account_type", "currency",
         F.coalesce(F.col("b.balance"), F.col("balance")).alias("balance"),
         F.when(has, F.col("l.status")).otherwise(F.col("status")).alias("status"),
@@ -165,6 +163,19 @@ def account_snapshot_upsert(t: Tables) -> DataFrame:
         "interest_rate")
 
 
+@table_job
+def account_snapshot_upsert(t: Tables) -> DataFrame:
+    """Next accounts snapshot: the latest change per account wins.
+
+    status and closed_on come from the last change in (changed_at, change_id)
+    order, balance from the last change that captured one. The merge is one
+    aggregate per account (map-side combined), then a join to accounts, so a
+    frequently changing account costs no more than a rarely changing one.
+    Rerunning on the output with the same feed gives the same snapshot.
+    """
+    return merge_last_changes(t.accounts, last_changes(t.account_changes))
+
+
 ACCOUNT_SNAPSHOT_UPSERT_SQL = """
 WITH ch AS (SELECT DISTINCT * FROM account_changes),
 l AS (SELECT account_id, status, closed_on FROM (
@@ -186,8 +197,8 @@ FROM accounts a LEFT JOIN l ON l.account_id = a.account_id LEFT JOIN b ON b.acco
 @table_job
 def rejected_account_changes(t: Tables) -> DataFrame:
     """Changes naming an account that does not exist (not merged)."""
-    return _distinct_changes(t).join(t.accounts.select("account_id"), "account_id", "left_anti") \
-        .withColumn("reject_reason", F.lit("unknown_account"))
+    return t.account_changes.join(t.accounts.select("account_id"), "account_id", "left_anti") \
+        .dropDuplicates(["change_id"]).withColumn("reject_reason", F.lit("unknown_account"))
 
 
 @table_job

@@ -6,11 +6,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from cardbank.session import scratch_dir
 from cardbank.sources.tables import SCHEMAS
 
 
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 #: Files that one micro-batch reads, unless a job is told otherwise.
 FILES_PER_BATCH = 1000
 
@@ -27,13 +31,26 @@ def table_stream(spark: SparkSession, folder: str, table: str,
         .parquet(f"{folder}/{table}*.parquet")
 
 
-def run_batches(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str) -> None:
-    """Pass all micro-batches available now to ``process``, then stop (restartable)."""
-    query = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint) \
-        .trigger(availableNow=True).start()
+def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
+    """Run a stream over all files available now, then stop (restartable).
+
+    State is kept in RocksDB, on local disk and in ``checkpoint``, so it may
+    outgrow the memory of the executors.
+    """
+    spark = SparkSession.active()
+    before = spark.conf.get(STATE_PROVIDER, None)
+    spark.conf.set(STATE_PROVIDER, ROCKSDB)
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(STATE_PROVIDER, before) if before else spark.conf.unset(STATE_PROVIDER)
     query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+
+
+def run_batches(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
+                output_mode: str = "append") -> None:
+    """Pass all micro-batches available now to ``process``, then stop (restartable)."""
+    run_available(stream.writeStream.foreachBatch(process).outputMode(output_mode), checkpoint)
 
 
 def earlier_batches(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Streaming card-movement jobs: ingestion, guarded balances, velocity, hourly totals.
+"""Streaming card-movement jobs: ingestion, guarded balances, hourly totals.
 
 Movements arrive out of order, some of them weeks late, and some twice. Each
 micro-batch first drops what was delivered before, by comparing it with the
@@ -6,9 +6,8 @@ stored rows of the same event dates, so no movement is too late and no keyed
 state grows. The batch operators then run on the cards that the micro-batch
 touches.
 
-Jobs whose answer a late movement can revise (a balance check, the moment a
-card is blocked) write a new version of the affected rows; the current answer
-is the latest version per key.
+A late movement can revise balance checks: then the affected rows are written
+as a new version, and the current answer is the latest version per key.
 """
 
 from __future__ import annotations
@@ -17,8 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardbank.operators.fold import guarded_balance_fold
-from cardbank.plans.movements import (clean_movements, movement_hourly_totals, quarantined_movements,
-                                      rapid_withdrawal_blocks)
+from cardbank.plans.movements import clean_movements, movement_hourly_totals, quarantined_movements
 from cardbank.sources.tables import Tables
 from cardbank.streaming.common import (earlier_batches, job_dirs, latest_versions, read_versions,
                                        run_batches, table_stream, versioned_sink)
@@ -31,7 +29,6 @@ BAD_SCHEMA = ("movement_id long, card_id long, kind string, amount decimal(18,2)
               "merchant string, rule string, event_date date")
 OUTCOME_SCHEMA = ("movement_id long, card_id long, kind string, amount decimal(18,2), "
                   "ts timestamp_ntz, accepted boolean, balance_after decimal(18,2)")
-BLOCK_SCHEMA = "card_id long, blocked_at timestamp_ntz, movement_id long, window_count long"
 TOTAL_SCHEMA = ("card_id long, window_start timestamp_ntz, kind string, movement_count long, "
                 "total_amount decimal(18,2)")
 
@@ -109,30 +106,6 @@ def stream_card_balances(spark: SparkSession, folder: str, out_dir: str | None =
         .select(*_names(OUTCOME_SCHEMA))
 
 
-def stream_withdrawal_velocity(spark: SparkSession, folder: str, n: int = 7, hours: int = 24,
-                               out_dir: str | None = None, checkpoint: str | None = None,
-                               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raise a card block as soon as its n-th withdrawal within 24 hours arrives.
-
-    The withdrawals of cards in the micro-batch are counted again with the
-    trailing-window operator, which spreads a busy card over its days. A late
-    withdrawal that reveals an earlier block writes a corrected row, so the
-    folder may hold several versions of a card; the result has the latest.
-    """
-    out, ck = job_dirs(spark, "withdrawal_velocity", out_dir, checkpoint)
-    t = Tables(spark, folder)
-
-    def block(batch: DataFrame, batch_id: int) -> None:
-        fresh = _store_clean(t, batch.filter(F.col("kind") == "WITHDRAWAL"), f"{out}/movements", batch_id)
-        earlier = earlier_batches(spark, f"{out}/movements", CLEAN_SCHEMA, batch_id)
-        columns = ["card_id", "movement_id", "kind", "ts"]
-        rows = earlier.join(fresh.select("card_id").distinct(), "card_id", "left_semi").select(*columns) \
-            .unionByName(fresh.select(*columns))
-        versioned_sink(f"{out}/blocks")(rapid_withdrawal_blocks(t, n, rows, hours), batch_id)
-    run_batches(table_stream(spark, folder, "card_movements", max_files_per_trigger), block, ck)
-    return read_versions(spark, f"{out}/blocks", ["card_id"], BLOCK_SCHEMA)
-
-
 def stream_movement_hourly_totals(spark: SparkSession, folder: str, out_dir: str | None = None,
                                   checkpoint: str | None = None,
                                   max_files_per_trigger: int | None = None) -> DataFrame:

@@ -4,19 +4,23 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import shutil
 import time
+from decimal import Decimal as D
 
 import pyarrow.parquet as pq
 import pytest
 
-from builders import row, sorted_rows
+from builders import make_tables, row, sorted_rows
 
-from cardbank.plans import fees, movements, transfers
+from cardbank.plans import accounts, fees, movements, transfers
 from cardbank.sources.tables import SCHEMAS
+from cardbank.streaming import accounts as account_streams
 from cardbank.streaming import fees as fee_streams
 from cardbank.streaming import movements as movement_streams
 from cardbank.streaming import transfers as transfer_streams
+from cardbank.streaming import velocity
 
 STATIC = ("cards", "accounts", "fees")
 
@@ -63,6 +67,53 @@ def _run_twice(spark, folder, sf0001, table, job, tmp_path):
     return job(spark, folder, out_dir=out, checkpoint=ck, max_files_per_trigger=1)
 
 
+def test_account_feed_stream(spark, folder, sf0001, tmp_path):
+    got = _run_twice(spark, folder, sf0001, "account_changes", account_streams.stream_account_feed, tmp_path)
+    assert sorted_rows(got) == sorted_rows(accounts.account_snapshot_upsert(spark, sf0001))
+
+
+def test_account_feed_in_any_order(spark, tmp_path):
+    """Late, repeated and unknown changes, dealt over files at random, with a stop between them."""
+    rng = random.Random(11)
+    day = dt.datetime(2024, 1, 1)
+    changes = [row("account_changes", i, account_id=rng.randrange(1, 8), changed_at=day + dt.timedelta(rng.randrange(9)),
+                   balance=rng.choice([None, D(i)]), status=rng.choice(["ACTIVE", "BLOCKED", "CLOSED"]),
+                   closed_on=rng.choice([None, day.date()])) for i in range(60)]
+    t = make_tables(spark, accounts=[row("accounts", i, balance=D("5.00")) for i in range(1, 7)],
+                    account_changes=changes)
+    t.accounts.write.parquet(f"{tmp_path}/accounts.parquet")
+    arriving = changes + changes[::4]
+    rng.shuffle(arriving)
+    for part in (arriving[:20], arriving[20:35], arriving[35:]):
+        spark.createDataFrame(part, SCHEMAS["account_changes"]).repartition(2) \
+            .write.mode("append").parquet(f"{tmp_path}/account_changes.parquet")
+        for _ in range(2):  # a second call finds nothing new
+            got = account_streams.stream_account_feed(
+                spark, str(tmp_path), str(tmp_path / "out"), str(tmp_path / "ck"), max_files_per_trigger=1)
+    assert sorted_rows(got) == sorted_rows(accounts.account_snapshot_upsert(t))
+    rejected = spark.read.parquet(f"{tmp_path}/out/rejected")
+    assert sorted(r.change_id for r in rejected.collect()) == [c[0] for c in changes if c[1] == 7]
+
+
+def test_withdrawal_velocity_with_late_rows(spark, tmp_path):
+    """Withdrawals of a few cards in random order, some twice: blocks move to the earliest moment."""
+    rng = random.Random(12)
+    start = dt.datetime(2024, 1, 1)
+    rows = [row("card_movements", i, card_id=rng.randrange(1, 6), kind="WITHDRAWAL",
+                ts=start + dt.timedelta(hours=rng.randrange(24 * 12))) for i in range(200)]
+    t = make_tables(spark, cards=[row("cards", i) for i in range(1, 5)], card_movements=rows)
+    t.cards.write.parquet(f"{tmp_path}/cards.parquet")
+    arriving = rows + rows[::3]
+    rng.shuffle(arriving)
+    for at in range(0, len(arriving), 60):
+        spark.createDataFrame(arriving[at:at + 60], SCHEMAS["card_movements"]).coalesce(1) \
+            .write.mode("append").parquet(f"{tmp_path}/card_movements.parquet")
+        time.sleep(0.02)
+    got = velocity.stream_withdrawal_velocity(spark, str(tmp_path), n=6, max_files_per_trigger=1)
+    want = sorted_rows(movements.rapid_withdrawal_blocks(t, 6))
+    assert sorted_rows(got) == want and len(want) == 4
+
+
 def test_card_balances_stream(spark, folder, sf0001, tmp_path):
     got = _run_twice(spark, folder, sf0001, "card_movements",
                      movement_streams.stream_card_balances, tmp_path)
@@ -71,7 +122,7 @@ def test_card_balances_stream(spark, folder, sf0001, tmp_path):
 
 def test_withdrawal_velocity_stream(spark, folder, sf0001, tmp_path):
     got = _run_twice(spark, folder, sf0001, "card_movements",
-                     lambda s, f, **kw: movement_streams.stream_withdrawal_velocity(s, f, n=3, **kw),
+                     lambda s, f, **kw: velocity.stream_withdrawal_velocity(s, f, n=3, **kw),
                      tmp_path)
     want = movements.rapid_withdrawal_blocks(spark, sf0001, 3)
     assert sorted_rows(got) == sorted_rows(want) and got.count() > 0
