@@ -261,58 +261,6 @@ def onboard_customers(t: Tables, requests: DataFrame, as_of: str = "2025-01-01")
     return ok.select(*bad.columns).unionByName(bad)
 
 
-@table_job
-def delete_customers(t: Tables, requests: DataFrame) -> DataFrame:
-    """Delete requested customers (customer_id) and every row hanging off them.
-
-    A customer with a loan still owing (remaining > 0) on any account is
-    rejected ``open_loan``. Deleted rows: accounts of the customer; cards
-    held by them or on a deleted account; fees and movements of deleted
-    cards; payments naming a deleted fee, card or account; loans on deleted
-    accounts. A row reachable from several deleted customers is counted once,
-    for the smallest customer_id among them.
-    """
-    owing = t.loans.filter(F.col("remaining") > 0).select("account_id") \
-        .join(t.accounts.select("account_id", "customer_id"), "account_id") \
-        .select("customer_id").distinct().withColumn("_owing", F.lit(True))
-    req = requests.select("customer_id").distinct().join(owing, "customer_id", "left") \
-        .withColumn("reject_reason", F.when(F.col("_owing").isNotNull(), F.lit("open_loan"))) \
-        .drop("_owing")
-    plan = deletion_plan(t, req.filter(F.col("reject_reason").isNull()).select("customer_id"))
-    out = req
-    for table, frame in plan.items():
-        counts = frame.groupBy(F.col("_by").alias("customer_id")).agg(
-            F.count(F.lit(1)).alias(f"{table}_deleted"))
-        out = out.join(counts, "customer_id", "left")
-    cols = ["accounts", "cards", "fees", "payments", "movements", "loans"]
-    return out.select("customer_id", "reject_reason",
-                      *[F.coalesce(f"{c}_deleted", F.lit(0)).cast("long").alias(f"{c}_deleted")
-                        for c in cols])
-
-
-@table_job
-def deletion_plan(t: Tables, customers: DataFrame) -> dict[str, DataFrame]:
-    """Rows each table loses when ``customers`` are deleted, tagged ``_by`` customer."""
-    cust = customers.select(F.col("customer_id").alias("_c"))
-    accounts = t.accounts.join(cust, F.col("customer_id") == F.col("_c")) \
-        .withColumn("_by", F.col("_c")).drop("_c")
-    acc_by = accounts.select("account_id", F.col("_by").alias("_a"))
-    cards = t.cards.join(cust, F.col("customer_id") == F.col("_c"), "left") \
-        .join(acc_by, "account_id", "left") \
-        .withColumn("_by", F.least("_c", "_a")).filter(F.col("_by").isNotNull()).drop("_c", "_a")
-    card_by = cards.select("card_id", F.col("_by").alias("_k"))
-    fees = t.fees.join(card_by, "card_id").withColumnRenamed("_k", "_by")
-    movements = t.card_movements.join(card_by, "card_id").withColumnRenamed("_k", "_by")
-    fee_by = fees.select("fee_id", F.col("_by").alias("_f"))
-    payments = t.payments.join(fee_by, "fee_id", "left").join(card_by, "card_id", "left") \
-        .join(acc_by, "account_id", "left") \
-        .withColumn("_by", F.least("_f", "_k", "_a")).filter(F.col("_by").isNotNull()) \
-        .drop("_f", "_k", "_a")
-    loans = t.loans.join(acc_by, "account_id").withColumnRenamed("_a", "_by")
-    return {"accounts": accounts, "cards": cards, "fees": fees, "payments": payments,
-            "movements": movements, "loans": loans}
-
-
 @table_job
 def admit_cards(t: Tables, requests: DataFrame, limit: int = 3) -> DataFrame:
     """Admit card requests (request_id, customer_id, active) up to ``limit`` active cards.

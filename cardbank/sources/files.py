@@ -8,6 +8,9 @@ already stored, which makes reruns harmless.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -70,3 +73,15 @@ def finish_attempt(spark: SparkSession, step_dir: str, attempt: str) -> None:
     """Name the finished attempt of a step; written last, so a broken attempt is never read."""
     spark.createDataFrame([(attempt,)], "attempt string").write.mode("errorifexists") \
         .parquet(f"{step_dir}/done")
+
+
+def once(spark: SparkSession, step_dir: str, work: Callable[[str], None] | None = None) -> str:
+    """The finished attempt of a step; without one, ``work`` makes it in the folder it is given."""
+    attempt = finished_attempt(spark, step_dir)
+    if attempt is None:
+        if work is None:
+            raise FileNotFoundError(f"no finished attempt in {step_dir}")
+        attempt = f"{step_dir}/attempt={uuid.uuid4().hex}"
+        work(attempt)
+        finish_attempt(spark, step_dir, attempt)
+    return attempt
