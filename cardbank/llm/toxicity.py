@@ -16,7 +16,6 @@ from math import exp, log
 
 import ahocorasick
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -204,13 +203,19 @@ class Scorer:
 
     def evidence(self, texts: Iterable[str | None]) -> list[float]:
         """Summed weights of the distinct restored words of each text."""
+        return list(map(self.reader(), texts))
+
+    def reader(self) -> Callable[[str | None], float]:
+        """The evidence in one text; remembers the pieces of texts it has read."""
+        if not self.weights:
+            return lambda text: 0.0
         listed = ahocorasick.Automaton()
         for feature in self.weights:
             listed.add_word(_REPEATS.sub(r"\1", feature.strip()), True)
         listed.make_automaton()
         known: dict[str, dict[str, float] | None] = {}
-        out = []
-        for text in texts if self.weights else ():
+
+        def read(text: str | None) -> float:
             found: dict[str, float] = {}
             for piece in {*pieces((text or "").lower())}:
                 if piece not in known:
@@ -219,8 +224,8 @@ class Scorer:
                     known[piece] = self._weights(piece, listed) or None
                 if weights := known[piece]:
                     found |= weights
-            out.append(sum(found.values()))
-        return out if self.weights else [0.0 for _ in texts]
+            return sum(found.values())
+        return read
 
     def _weights(self, piece: str, listed: ahocorasick.Automaton) -> dict[str, float]:
         """Weights of the toxic words that a piece restores to.
@@ -279,7 +284,7 @@ def fit_scorer(docs: DataFrame, labels: DataFrame) -> Scorer:
     chosen = counts.where(F.col("toxic") >= LEAST_CONTEXTS).withColumn("ratio", ratio) \
         .where(F.col("ratio") >= LEAST_RATIO).toPandas()
     scorer = Scorer(model, {s: log(r) for s, r in zip(chosen["feature"], chosen["ratio"])})
-    fitted = sample.mapInPandas(_evidence(scorer, ["toxic"]), "toxic int, evidence double").toPandas()
+    fitted = sample.mapInArrow(_evidence(scorer), "toxic int, evidence double").toPandas()
     if sizes.get(1):
         scorer.bias, scorer.slope = _fit_curve(
             fitted["evidence"].to_numpy(), fitted["toxic"].to_numpy(), sizes[1] / sum(sizes.values()))
@@ -288,17 +293,21 @@ def fit_scorer(docs: DataFrame, labels: DataFrame) -> Scorer:
     return scorer
 
 
-def _evidence(scorer: Scorer, keep: list[str]) -> Callable:
-    def evidence(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _evidence(scorer: Scorer) -> Callable:
+    def evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        read = scorer.reader()
         for batch in batches:
-            yield batch[keep].assign(evidence=scorer.evidence(batch["text"]))
+            found = pa.array((read(t.as_py()) for t in batch.column("text")), pa.float64())
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), found], ["toxic", "evidence"])
     return evidence
 
 
 def _toxicity(scorer: Scorer) -> Callable:
-    @F.pandas_udf("double")
-    def toxicity(texts: pd.Series) -> pd.Series:
-        return pd.Series([scorer.score(e) for e in scorer.evidence(texts)], dtype="float64")
+    @F.arrow_udf("double")
+    def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        read = scorer.reader()
+        for texts in batches:
+            yield pa.array((scorer.score(read(t.as_py())) for t in texts), pa.float64())
     return toxicity
 
 
