@@ -50,11 +50,22 @@ STAGES = [
 ]
 
 
+#: Texts that Spark hands to Python at once. They may be long, and 10,000 of them, as is usual for
+#: narrow rows, take much memory on both sides.
+TEXTS_PER_BATCH = 500
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the documents of ``folder``; results lie in the shared folder."""
     docs, out = spark.read.parquet(f"{folder}/documents.parquet"), scratch_dir(spark, "corpus")
-    for number, (_, stage) in enumerate(STAGES):
-        path = f"{out}/{number}"
-        stage(spark, docs, folder).write.parquet(path)
-        docs = spark.read.parquet(path)
+    before = spark.conf.get(BATCH_SETTING)
+    spark.conf.set(BATCH_SETTING, TEXTS_PER_BATCH)
+    try:
+        for number, (_, stage) in enumerate(STAGES):
+            path = f"{out}/{number}"
+            stage(spark, docs, folder).write.parquet(path)
+            docs = spark.read.parquet(path)
+    finally:
+        spark.conf.set(BATCH_SETTING, before)
     return docs
