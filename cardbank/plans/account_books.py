@@ -54,7 +54,7 @@ SELECT COALESCE(b.account_id, e.account_id) AS account_id,
        CASE WHEN b.account_id IS NULL THEN 'INSERTED' WHEN e.account_id IS NULL THEN 'DELETED' ELSE 'CHANGED' END AS op,
        CASE WHEN b.account_id IS NULL OR e.account_id IS NULL THEN []
             ELSE list_filter([CASE WHEN b.balance <> e.balance THEN 'balance' END,
-                              CASE WHEN b.status <> e.status THEN 'status' END], x -> x IS NOT NULL) END AS changed,
+                              CASE WHEN b.status <> e.status THEN 'status' END], lambda x: x IS NOT NULL) END AS changed,
        b.balance AS balance_before, e.balance AS balance_after, b.status AS status_before, e.status AS status_after
 FROM b FULL JOIN e ON e.account_id = b.account_id
 WHERE b.account_id IS NULL OR e.account_id IS NULL OR b.balance <> e.balance OR b.status <> e.status

@@ -113,7 +113,7 @@ e AS (SELECT f.fee_id, f.status, f.final_amount, CAST(COALESCE(p.paid, 0) AS DEC
 r AS (SELECT fee_id, status, final_amount, expected_final, paid_total, list_filter([
         CASE WHEN final_amount <> expected_final THEN 'amount' END,
         CASE WHEN status = 'PAID' AND paid_total < final_amount THEN 'unpaid' END,
-        CASE WHEN status <> 'PAID' AND paid_total >= final_amount THEN 'covered' END], x -> x IS NOT NULL) AS findings FROM e)
+        CASE WHEN status <> 'PAID' AND paid_total >= final_amount THEN 'covered' END], lambda x: x IS NOT NULL) AS findings FROM e)
 SELECT * FROM r WHERE len(findings) > 0
 """
 

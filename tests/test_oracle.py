@@ -8,11 +8,17 @@ import decimal
 import duckdb
 import pytest
 
-from cardbank.plans import (accounts, bills, cards, credit, customers, fees, histories, integrity,
-                            listings, loans, movements, payments, transfers)
+from cardbank.plans import (account_books, accounts, bills, cards, credit, customers, fees, histories, integrity,
+                            listings, loans, movements, payments, receivables, transfers)
 from cardbank.sources.tables import SCHEMAS
 
 CASES = [
+    (account_books.account_book_changes, account_books.ACCOUNT_BOOK_CHANGES_SQL),
+    (account_books.account_statement_entries, account_books.ACCOUNT_STATEMENT_ENTRIES_SQL),
+    (account_books.monthly_account_statements, account_books.MONTHLY_ACCOUNT_STATEMENTS_SQL),
+    (account_books.daily_account_totals, account_books.DAILY_ACCOUNT_TOTALS_SQL),
+    (receivables.receivables_ageing, receivables.RECEIVABLES_AGEING_SQL),
+    (receivables.fee_reconciliation, receivables.FEE_RECONCILIATION_SQL),
     (cards.cards_issued, cards.CARDS_ISSUED_SQL),
     (histories.account_history, histories.ACCOUNT_HISTORY_SQL),
     (histories.card_balance_history, histories.CARD_BALANCE_HISTORY_SQL),
