@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcast and range (band) lookups."""
+"""Join helpers: size-checked broadcast, NOT IN and range (band) lookups."""
 
 from __future__ import annotations
 
@@ -24,6 +24,23 @@ def sized_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFram
     return F.broadcast(df) if row_count_at_most(df, limit) else df
 
 
+def not_in(df: DataFrame, column: str, listed: DataFrame) -> DataFrame:
+    """The rows that ``column NOT IN (listed)`` keeps in SQL, without comparing all with all.
+
+    ``listed`` has one column. An empty list keeps every row, a null in it none,
+    and a null in ``column`` is kept only by an empty list. These cases are
+    settled first, which leaves an ordinary anti join on equal keys.
+    """
+    value = F.col(listed.columns[0])
+    found = listed.agg(F.count(F.lit(1)).alias("rows"), F.count_if(value.isNull()).alias("nulls")).first()
+    if not found["rows"]:
+        return df
+    if found["nulls"]:
+        return df.limit(0)
+    return df.filter(F.col(column).isNotNull()).join(listed.select(value.alias(column)), column, "left_anti") \
+        .select(*df.columns)
+
+
 def range_lookup(df: DataFrame, value: str | Column, ranges: DataFrame, lo: str, hi: str,
                  how: str = "left", buckets: int = 1024,
                  limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
