@@ -598,16 +598,21 @@ def next_fees_unpaid(t: Tables, as_of: str = "2025-01-01") -> DataFrame:
     return t.fees.withColumn("status", F.when(_unpaid(as_of), F.lit("PENDING")).otherwise(F.col("status")))
 
 
+@table_job
+def unpaid_fee_changes(t: Tables, as_of: str = "2025-01-01") -> DataFrame:
+    """Fees past their due date and not paid that go back to PENDING."""
+    return t.fees.filter(_unpaid(as_of)).select(
+        "fee_id", "due_on", F.col("status").alias("old_status"), F.lit("PENDING").alias("new_status"))
+
+
 @table_job
 def mark_unpaid_fees(t: Tables, as_of: str = "2025-01-01") -> DataFrame:
-    """Fees past their due date and not paid that go back to PENDING.
+    """Write the next fees snapshot to a fresh folder and return its changes (:func:`unpaid_fee_changes`).
 
-    Writes the next fees snapshot to a fresh folder and returns the changes;
-    running again on that snapshot changes nothing.
+    Running again on that snapshot changes nothing.
     """
     write_snapshot(next_fees_unpaid(t, as_of), scratch_dir(t.spark, "unpaid_fees") + "/fees")
-    return t.fees.filter(_unpaid(as_of)).select(
-        "fee_id", "due_on", F.col("status").alias("old_status"), F.lit("PENDING").alias("new_status"))
+    return unpaid_fee_changes(t, as_of)
 
 
 MARK_UNPAID_FEES_SQL = """

@@ -33,7 +33,7 @@ CARD_YEARS = 3
 DAYS_TO_PAY = 15
 
 
-def _table_rows(rows: DataFrame, table: str, defaults: Mapping, **values: Column) -> DataFrame:
+def table_rows(rows: DataFrame, table: str, defaults: Mapping, **values: Column) -> DataFrame:
     """``rows`` in the columns of ``table``: given values, else their own, else the default or null."""
     def value(name: str) -> Column:
         if name in values:
@@ -68,7 +68,7 @@ def _new_cards(t: Tables, ok: Mapping[str, DataFrame], day: dt.date) -> list[Dat
         rows.append(assign_ids(ok["admit_cards"], ["request_id"], taken, "card_id", "card_id").withColumn(
             "status", F.when(F.col("active"), "ACTIVE").otherwise("INACTIVE")))
     number = _next_number(t.cards, "card_id", "card_number", 16) if rows else None
-    return [_table_rows(r, "cards", NEW_CARD, card_number=number, issued_on=F.lit(day),
+    return [table_rows(r, "cards", NEW_CARD, card_number=number, issued_on=F.lit(day),
                         expires_on=F.add_months(F.lit(day), 12 * CARD_YEARS),
                         discount_periods=F.array()) for r in rows]
 
@@ -85,7 +85,7 @@ def _new_fees(t: Tables, receipts: Mapping[str, DataFrame], day: dt.date, valid_
     if not rows:
         return []
     issued = _union(rows)
-    return [_table_rows(assign_ids(issued, issued.columns, t.fees, "fee_id", "fee_id"), "fees", NEW_FEE)]
+    return [table_rows(assign_ids(issued, issued.columns, t.fees, "fee_id", "fee_id"), "fees", NEW_FEE)]
 
 
 def _new_payments(t: Tables, ok: Mapping[str, DataFrame], as_of: str) -> list[DataFrame]:
@@ -105,7 +105,7 @@ def _new_payments(t: Tables, ok: Mapping[str, DataFrame], as_of: str) -> list[Da
     at = midnight(as_of)
     steps = F.array(*[F.struct(F.lit(old).alias("old_status"), F.lit(new).alias("new_status"), at.alias("changed_at"))
                       for old, new in (("INITIAL", "PENDING"), ("PENDING", "COMPLETED"))])
-    return [_table_rows(r, "payments", {}, paid_at=at, status=F.lit("COMPLETED"), status_changes=steps)
+    return [table_rows(r, "payments", {}, paid_at=at, status=F.lit("COMPLETED"), status_changes=steps)
             for r in rows]
 
 
@@ -169,10 +169,10 @@ def _carry_out(t: Tables, requests: Mapping[str, DataFrame], as_of: str, fees_va
     new = {"customers": [], "accounts": [], "cards": _new_cards(t, ok, day),
            "fees": _new_fees(t, receipts, day, as_date(fees_valid_on)), "payments": _new_payments(t, ok, as_of)}
     if "onboard_customers" in ok:
-        new["customers"].append(_table_rows(ok["onboard_customers"], "customers", NEW_CUSTOMER, registered_on=F.lit(day)))
+        new["customers"].append(table_rows(ok["onboard_customers"], "customers", NEW_CUSTOMER, registered_on=F.lit(day)))
     if "admit_accounts" in ok:
         opened = assign_ids(ok["admit_accounts"], ["request_id"], t.accounts, "account_id", "account_id")
-        new["accounts"].append(_table_rows(
+        new["accounts"].append(table_rows(
             opened, "accounts", NEW_ACCOUNT, opened_on=F.lit(day),
             account_number=_next_number(t.accounts, "account_id", "account_number", 10)))
 

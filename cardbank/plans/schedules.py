@@ -22,7 +22,7 @@ from cardbank.functions.columns import as_date
 from cardbank.plans import accounts, cards, customers, fees, loans, payments
 from cardbank.session import scratch_dir
 from cardbank.sources.files import (append_once, finish_attempt, finished_attempt,
-                                    overwrite_partition, write_and_read)
+                                    overwrite_partition, path_exists, write_and_read)
 from cardbank.sources.tables import SCHEMAS, Tables, table_job
 
 SUMMARY_SCHEMA = "step string, table_name string, changed_rows long, location string"
@@ -48,13 +48,16 @@ def daily_batch_run(t: Tables, as_of: str = "2025-01-01", out_dir: str | None =
     Order: expire cards (expiry before as_of), block ACTIVE cards with a
     negative balance, block cards with more than 3 overdue fees, block
     accounts with a negative balance, close paid-off loans, age year-old
-    pending payments, purge year-old history entries leaving INITIAL.
+    pending payments, put unpaid fees back to PENDING (after cards were judged
+    by their overdue fees), purge year-old history entries leaving INITIAL.
     Returns one summary row per step; the snapshots are under
     ``out_dir/as_of=<as_of>``.
     """
     spark = t.spark
     out = out_dir or scratch_dir(spark, "daily_batch_run")
     final = f"{out}/as_of={as_date(as_of).isoformat()}"
+    if path_exists(spark, final):
+        raise FileExistsError(f"{final} is already published")
     stage = f"{out}/_staging_{uuid.uuid4().hex}"
     summary = []
 
@@ -79,15 +82,15 @@ def daily_batch_run(t: Tables, as_of: str = "2025-01-01", out_dir: str | None =
     aged = payments.age_pending_payments(t_now[0], as_of)
     t_now[0] = step("age_pending_payments", "payments", aged,
                     payments.apply_payment_status(t_now[0], aged, as_of))
+    t_now[0] = step("mark_unpaid_fees", "fees", fees.unpaid_fee_changes(t_now[0], as_of),
+                    fees.next_fees_unpaid(t_now[0], as_of))
     purged = payments.purge_initial_history(t_now[0], as_of)
     t_now[0] = step("purge_initial_history", "payments", purged,
                     _purge_history(t_now[0], as_of))
-    for table in ("cards", "accounts", "loans", "payments"):
+    for table in ("cards", "accounts", "loans", "fees", "payments"):
         write_and_read(t_now[0].get(table), f"{stage}/snapshots/{table}")
     src, fs = _fs(spark, stage)
     dst, _ = _fs(spark, final)
-    if fs.exists(dst):
-        raise FileExistsError(f"{final} is already published")
     fs.mkdirs(dst.getParent())
     if not fs.rename(src, dst):
         raise OSError(f"could not publish {stage} as {final}")
