@@ -22,11 +22,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Write a new snapshot; refuses to overwrite an existing one."""
-    w = df.write.mode("errorifexists")
+    """Write a new snapshot; refuses to overwrite an existing one.
+
+    Rows of one partition are brought together first, large ones in several
+    tasks, so that not every task writes a file for every partition.
+    """
     if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+        df.hint("rebalance", *partition_by).write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("errorifexists").parquet(path)
     return path
 
 

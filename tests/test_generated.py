@@ -15,7 +15,7 @@ def test_daily_run_publishes_every_snapshot_together(spark, sf0001, tmp_path):
     summary = {r.step: r for r in schedules.daily_batch_run(spark, sf0001, "2025-01-01", out).collect()}
     assert list(summary)[0] == "expire_cards" and "purge_initial_history" in summary
     published = os.path.join(out, "as_of=2025-01-01", "snapshots")
-    assert sorted(os.listdir(published)) == ["accounts", "cards", "loans", "payments"]
+    assert sorted(os.listdir(published)) == ["accounts", "cards", "fees", "loans", "payments"]
     assert not [d for d in os.listdir(out) if d.startswith("_staging_")]
     cards = spark.read.parquet(os.path.join(published, "cards"))
     assert cards.filter((F.col("status") == "ACTIVE") & (F.col("balance") < 0)).count() == 0
