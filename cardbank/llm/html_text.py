@@ -38,6 +38,10 @@ HEAD_TAGS = {"base", "basefont", "bgsound", "link", "meta", "noframes", "noscrip
 CLOSED_BY = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"},
              "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"},
              "option": {"option"}}
+#: Elements that end a paragraph left open.
+AFTER_PARAGRAPH = frozenset(
+    "address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header "
+    "hgroup hr main menu nav ol p pre search section table ul".split())
 _NAME = re.compile(r"[a-z]+")
 
 
@@ -77,7 +81,7 @@ class Blocks(HTMLParser):
             self._flush()
             if tag != "p" or self._counts.get("p"):
                 for depth in range(len(self._open) - 1, -1, -1):
-                    if self._open[depth][0] in CLOSED_BY.get(tag, {"p"} if tag[:1] in "hdu" else set()):
+                    if self._open[depth][0] in CLOSED_BY.get(tag, {"p"} if tag in AFTER_PARAGRAPH else set()):
                         self._close(depth)
                     elif self._open[depth][0] not in INLINE_TAGS:
                         break

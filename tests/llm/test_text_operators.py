@@ -6,6 +6,7 @@ All texts, addresses, numbers and conversations are made up for the tests.
 from __future__ import annotations
 
 import random
+import time
 import re
 
 import numpy as np
@@ -181,6 +182,12 @@ def test_page_text_on_held_out_layouts(spark):
     assert right / total > 0.97
 
 
+@pytest.mark.parametrize("tag", ["section", "main", "article", "table", "ol", "pre", "blockquote", "div"])
+def test_blocks_after_an_open_paragraph_stand_by_themselves(tag):
+    first, second = html_text.text_blocks(f"<p class=notice>We use cookies<{tag} class=entry>Text</{tag}>")
+    assert "notice" in first[0] and "notice" not in second[0]
+
+
 def test_page_text_of_odd_pages(spark):
     html = ("<html><body><nav><a href='/'>Home</a></nav><article><h1>A &amp; B</h1><p>One<br>two <b>th</b>ree\n four"
             "<p>Five</p><script>var x = '<p>no</p>'</script></article><footer>&copy; us</footer></body></html>")
@@ -242,3 +249,11 @@ def test_attachments_are_numbered_across_turns(spark):
     assert [(a.number, a.kind, a.uri, a.tokens) for a in r.attachments] == [
         (1, "image", "a.png", 512), (2, "image", "a.png", 512), (3, "audio", "b.wav", 250)]
     assert r.attachment_tokens == 1274 and np.isclose(len(r.loss), 1)
+
+
+def test_long_runs_of_numbers_take_linear_time():
+    text = " ".join(map(str, range(1000, 61_000)))
+    (run,) = personal_data.runs(text)
+    start = time.perf_counter()
+    assert len(personal_data._observed(text, run)) == 60_000
+    assert time.perf_counter() - start < 20
