@@ -51,7 +51,8 @@ class Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.found: list[tuple[tuple[str, ...], str, int]] = []
-        self._open: list[tuple[str, tuple[str, ...]]] = []
+        #: Tag, names and whether it hides its text.
+        self._open: list[tuple[str, tuple[str, ...], bool]] = []
         self._counts: dict[str, int] = {}
         self._hidden = 0
         self._text: list[str] = []
@@ -60,13 +61,13 @@ class Blocks(HTMLParser):
     def _flush(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
-            path = tuple(n for tag, names in self._open if tag not in INLINE_TAGS for n in names)
+            path = tuple(n for tag, names, _ in self._open if tag not in INLINE_TAGS for n in names)
             self.found.append((path, text, self._linked))
         self._text, self._linked = [], 0
 
     def _close(self, depth: int) -> None:
-        for tag, _ in self._open[depth:]:
-            self._hidden -= tag in HIDDEN_TAGS
+        for tag, _, hides in self._open[depth:]:
+            self._hidden -= hides
             self._counts[tag] -= 1
         del self._open[depth:]
 
@@ -90,9 +91,11 @@ class Blocks(HTMLParser):
         if tag in VOID_TAGS:
             return
         named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
-        self._open.append((tag, (f"<{tag}>", *_NAME.findall(named))))
+        # A form inside an article is no part of it; one around the whole page hides nothing.
+        hides = tag in HIDDEN_TAGS or tag == "form" and bool(self._counts.get("article") or self._counts.get("main"))
+        self._open.append((tag, (f"<{tag}>", *_NAME.findall(named)), hides))
         self._counts[tag] = self._counts.get(tag, 0) + 1
-        self._hidden += tag in HIDDEN_TAGS
+        self._hidden += hides
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE_TAGS:

@@ -6,8 +6,8 @@ All texts, addresses, numbers and conversations are made up for the tests.
 from __future__ import annotations
 
 import random
-import time
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -188,6 +188,12 @@ def test_blocks_after_an_open_paragraph_stand_by_themselves(tag):
     assert "notice" in first[0] and "notice" not in second[0]
 
 
+def test_forms_inside_an_article_are_left_out():
+    article = "<article><p>One</p><form><p>Your email</p></form><p>Two</p></article>"
+    for page in (article, f"<form>{article}</form>"):
+        assert [text for _, text, _ in html_text.text_blocks(page)] == ["One", "Two"]
+
+
 def test_page_text_of_odd_pages(spark):
     html = ("<html><body><nav><a href='/'>Home</a></nav><article><h1>A &amp; B</h1><p>One<br>two <b>th</b>ree\n four"
             "<p>Five</p><script>var x = '<p>no</p>'</script></article><footer>&copy; us</footer></body></html>")
