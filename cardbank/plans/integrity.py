@@ -117,10 +117,9 @@ def row_rule_violations(t: Tables) -> DataFrame:
     return _union(frames).distinct()
 
 
-def rows_failing_rules(t: Tables) -> dict[str, DataFrame]:
-    """The rows of each table that fail one of its rules, as they are stored."""
-    return {table: t.get(table).filter(" OR ".join(f"({cond})" for tb, _, cond in ROW_RULES if tb == table))
-            for table in dict.fromkeys(r[0] for r in ROW_RULES)}
+def rows_failing_rules(t: Tables, table: str) -> DataFrame:
+    """The rows of ``table`` that fail one of its rules, as they are stored."""
+    return t.get(table).filter(" OR ".join(f"({cond})" for tb, _, cond in ROW_RULES if tb == table))
 
 
 ROW_RULE_VIOLATIONS_SQL = """

@@ -261,6 +261,6 @@ def row_rule_violations(t: Tables, out_dir: str | None = None) -> DataFrame:
     """Write the failed rules, and the rows that fail any in full to a quarantine area; return the former."""
     out = _Outputs(t, "row_rules", out_dir)
     failed = out.write("violations", integrity.row_rule_violations(t))
-    for table, rows in integrity.rows_failing_rules(t).items():
-        out.write(f"quarantine/{table}", rows)
+    for table in dict.fromkeys(table for table, _, _ in integrity.ROW_RULES):
+        out.write(f"quarantine/{table}", integrity.rows_failing_rules(t, table))
     return failed
