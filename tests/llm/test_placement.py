@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from cardbank.llm.mixing import mix_sources, mixed_texts, permuted, target_sizes, with_size
+from cardbank.llm.mixing import document_mix, draw_slots, mix_sources, mixed_texts, permuted, target_sizes, with_size
 from cardbank.llm.placement import running_totals
 from cardbank.llm.sharding import assign_shards
 
@@ -80,6 +80,34 @@ def test_mix_takes_what_each_source_should_give(docs):
         assert abs(n - target[source]) <= 256
 
 
+def test_short_sources_come_near_their_targets(spark, rng):
+    texts = [(i, words(rng, 10), f"s{i % 50:02}") for i in range(500)]
+    rows = mix_sources(with_size(spark.createDataFrame(texts, "doc_id long, text string, source string"))).collect()
+    taken = Counter()
+    for r in rows:
+        taken[r.source] += r.taken
+    assert len(taken) == 50 and all(abs(taken[r.source] - r.target) <= 1 for r in rows)
+
+
+def test_output_shards_draw_the_mixture(spark):
+    wanted = [90_000, 30_000, 0, 1, 60_000]
+    rows = draw_slots(spark, wanted, 5).groupBy("number", "out_shard") \
+        .agg(F.count("*").alias("n"), F.min("slot").alias("first"), F.max("slot").alias("last")).collect()
+    for number, n in enumerate(wanted):
+        own = sorted((r.first, r.last + 1, r.n) for r in rows if r.number == number)
+        assert sum(r[2] for r in own) == n and all(end - first == k for first, end, k in own)
+        assert [end for _, end, _ in own] == [first for first, _, _ in own[1:]] + [n] * (n > 0)
+    hot = [r.n for r in rows if r.number == 0]
+    assert len(hot) == 11 and len(set(hot)) > 1 and all(abs(n - 90_000 / 11) < 500 for n in hot)
+    assert draw_slots(spark, [0, 0], 5).count() == draw_slots(spark, [], 5).count() == 0
+
+
+def test_mix_of_a_folder_names_output_shards(docs, tmp_path):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    rows = document_mix(docs.sparkSession, str(tmp_path)).collect()
+    assert len(rows) == docs.count() and all((r.taken > 0) == (r.out_shards == [0]) for r in rows)
+
+
 def test_mixed_texts_hold_the_words_taken(docs):
     packed = with_size(docs.select(F.struct("*").alias("own"), "source", "text"))
     taken = {r.own.doc_id: (r.taken, r.text) for r in mix_sources(packed).collect()}
