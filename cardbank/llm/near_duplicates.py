@@ -9,8 +9,12 @@
 3. In each posting list the class with the most frequent values, the likely original of a group
    of near copies, becomes the hub; all lists of a hub form a family, so two similar classes
    always meet in a family. No list is expanded into pairs.
-4. The full shingle sets of a family are compared, block against block when it is large, and
-   the links found are joined into components.
+4. Within a family, the collisions of two classes are counted over all coordinates. Pairs with at
+   least ``MATCHES`` are kept and confirmed on their full shingle sets.
+5. A large family is cut into blocks, each compared together with the hub first. What the hub
+   reaches is linked already, so only the classes that it doesn't reach go on to meet the other
+   blocks. Very many near copies of one text therefore cost no more than their own size.
+6. The links found are joined into components.
 
 With 96 coordinates and 56 matches, a pair at the threshold of 0.75 is missed with a probability
 of about one in ten thousand, and a closer pair far more rarely.
@@ -22,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardbank.llm.components import connected_components
@@ -57,43 +61,59 @@ def _fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc_id", "text_hash", "n_shingles", "key", "signature"])
 
 
-def links_within(sets: list[np.ndarray], percent: int = SIMILARITY_PERCENT) -> list[tuple[int, int]]:
-    """Links that join the similar sets among ``sets`` into their exact components.
+def links_within(sets: list[np.ndarray], rows: np.ndarray, start: int = 0,
+                 percent: int = SIMILARITY_PERCENT) -> list[tuple[int, int]]:
+    """Links that join the similar sets among ``sets`` into their components.
 
-    A search from set to set: each one reached is compared with all those not
-    reached yet, in one pass over their elements.
+    ``rows`` holds their signatures. A search from set to set, beginning at
+    ``start``: the collisions of each one reached are counted with all those
+    not reached yet, and pairs above the match threshold are confirmed on
+    their full sets.
     """
     size = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(len(sets)), size)
     _, element = np.unique(np.concatenate(sets), return_inverse=True)
     own = np.split(element, np.cumsum(size)[:-1])
     marked = np.zeros(element.max() + 1, bool)
-    waiting = np.ones(len(sets), bool)
+    left = np.r_[start, np.delete(np.arange(len(sets)), start)]
+    rest = rows[left]
     links, queue = [], []
-    while queue or waiting.any():
+    while queue or len(left):
         if not queue:
-            queue.append(int(np.argmax(waiting)))
-            waiting[queue[0]] = False
+            queue.append(int(left[0]))
+            left, rest = left[1:], rest[1:]
         x = queue.pop()
-        live = waiting[owner]
-        if np.count_nonzero(live) < 0.7 * len(live):
-            owner, element = owner[live], element[live]
+        near = np.flatnonzero(np.count_nonzero(rest == rows[x], axis=1) >= MATCHES)
+        if not len(near):
+            continue
         marked[own[x]] = True
-        shared = np.bincount(owner[marked[element]], minlength=len(sets))
+        shared = np.array([np.count_nonzero(marked[own[y]]) for y in left[near]])
         marked[own[x]] = False
-        close = np.flatnonzero(
-            waiting & (100 * shared >= percent * (size + size[x] - shared)))
-        waiting[close] = False
-        links += [(x, int(y)) for y in close]
-        queue += close.tolist()
+        near = near[100 * shared >= percent * (size[left[near]] + size[x] - shared)]
+        close = left[near].tolist()
+        links += [(x, y) for y in close]
+        queue += close
+        left, rest = np.delete(left, near), np.delete(rest, near, axis=0)
     return links
 
 
-def _compare(family: pa.Table) -> pa.Table:
-    sets = shingle_sets(family.column("text").combine_chunks())
-    found = np.array(links_within(sets), np.int64).reshape(-1, 2)
-    keys = family.column("key").combine_chunks()
-    return pa.table({"a": keys.take(pa.array(found[:, 0])), "b": keys.take(pa.array(found[:, 1]))})
+def _compare(block: pa.Table) -> pa.Table:
+    """Links ``(a, b)`` within a block; classes that a leading hub doesn't reach follow as ``a`` alone."""
+    sets = shingle_sets(block.column("text").combine_chunks())
+    rows = block.column("signature").combine_chunks().flatten().to_numpy().reshape(len(sets), -1)
+    leading = np.flatnonzero(block.column("leads").to_numpy())
+    links = links_within(sets, rows, int(leading[0]) if len(leading) else 0)
+    alone = []
+    if len(leading):
+        reached = {int(leading[0])}
+        for x, y in links:
+            if x in reached:
+                reached.add(y)
+        alone = [i for i in range(len(sets)) if i not in reached]
+    keys = block.column("key").combine_chunks()
+    a = [x for x, _ in links] + alone
+    b = [y for _, y in links] + [None] * len(alone)
+    return pa.table({"hub": block.column("hub").combine_chunks().take(pa.array(a, pa.int64())),
+                     "a": keys.take(pa.array(a, pa.int64())), "b": keys.take(pa.array(b, pa.int64()))})
 
 
 def _families(classes: DataFrame) -> DataFrame:
@@ -114,23 +134,47 @@ def _families(classes: DataFrame) -> DataFrame:
     return posts.join(hubs, "post").select("hub", "id").distinct()
 
 
+def _compare_blocks(members: DataFrame, docs: DataFrame, classes: DataFrame) -> DataFrame:
+    """Compare the classes of each block ``(hub, i, j)``, with the full text of one document each."""
+    wanted = members.select("key").distinct().join(classes, "key").select("key", "signature", "sample.*")
+    texts = docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["doc_id"])
+                      & (docs["text_hash"] == wanted["text_hash"])) \
+        .groupBy("key").agg(F.first("text").alias("text"), F.first("signature").alias("signature"))
+    return members.select("hub", "i", "j", "key", "leads").join(texts, "key") \
+        .groupBy("hub", "i", "j").applyInArrow(_compare, "hub long, a binary, b binary")
+
+
 def _links(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """Pairs of class keys ``(a, b)`` whose full shingle sets are similar."""
-    families = _families(classes).checkpoint()
     weight = F.greatest(F.col("n_shingles"), F.lit(LEAST_WEIGHT))
-    members = families.join(classes.select("id", "key", "n_shingles"), "id")
-    blocks = members.groupBy("hub").agg(
-        F.ceil(F.sum(weight) / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    wanted = families.select("id").distinct().join(classes, "id").select("key", "sample.*")
-    texts = docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["doc_id"])
-                      & (docs["text_hash"] == wanted["text_hash"])) \
-        .groupBy("key").agg(F.first("text").alias("text"))
-    mine = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
-    return members.join(blocks, "hub").withColumn("mine", mine) \
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
-        .select("hub", "key", F.least("mine", "other").alias("i"),
-                F.greatest("mine", "other").alias("j")) \
-        .join(texts, "key").groupBy("hub", "i", "j").applyInArrow(_compare, "a binary, b binary")
+    members = _families(classes).join(classes.select("id", "key", weight.alias("weight")), "id").checkpoint()
+    # A block holds at least as much as the longest text, so that copies of a long hub stay few.
+    room = F.greatest(F.lit(BLOCK_SHINGLES), F.max("weight"))
+
+    def blocks(weight: Column) -> Column:
+        return F.ceil(F.coalesce(F.sum(weight), F.lit(0)) / room).cast("int")
+
+    def dealt(n: str) -> Column:
+        return F.pmod(F.xxhash64("key"), F.col(n)).cast("int")
+
+    sizes = members.groupBy("hub").agg(blocks(F.col("weight")).alias("n"))
+    first = members.join(sizes, "hub").withColumn("leads", (F.col("id") == F.col("hub")) & (F.col("n") > 1)) \
+        .withColumn("i", F.explode(F.when(F.col("leads"), F.sequence(F.lit(0), F.col("n") - 1))
+                                   .otherwise(F.array(dealt("n"))))).withColumn("j", F.col("i"))
+    found = _compare_blocks(first, docs, classes).checkpoint()
+    links, alone = found.where("b is not null"), found.where("b is null").select("hub", F.col("a").alias("key"))
+    if alone.isEmpty():
+        return links
+    # Blocks of classes that their hub doesn't reach come first, and meet each other and all others.
+    marked = members.join(alone.select("hub").distinct(), "hub", "left_semi") \
+        .join(alone.withColumn("alone", F.lit(True)), ["hub", "key"], "left")
+    sizes = marked.groupBy("hub").agg(blocks(F.expr("if(alone, weight, 0)")).alias("n"),
+                                      blocks(F.expr("if(alone, 0, weight)")).alias("others"))
+    mine = F.when(F.col("alone"), dealt("n")).otherwise(F.col("n") + dealt("others"))
+    second = marked.join(sizes, "hub").withColumn("mine", mine).withColumn("other", F.explode(
+        F.sequence(F.lit(0), F.expr("if(alone, n + others, n) - 1")))) \
+        .withColumns({"i": F.least("mine", "other"), "j": F.greatest("mine", "other"), "leads": F.lit(False)})
+    return links.unionByName(_compare_blocks(second, docs, classes))
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id",

@@ -10,10 +10,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from cardbank.llm import near_duplicates
 from cardbank.llm.components import connected_components
 from cardbank.llm.exact_duplicates import exact_duplicates
-from cardbank.llm.near_duplicates import drop_near_duplicates, links_within, near_duplicate_groups
-from cardbank.llm.shingles import shingle_sets
+from cardbank.llm.near_duplicates import COORDINATES, drop_near_duplicates, links_within, near_duplicate_groups
+from cardbank.llm.shingles import shingle_sets, signatures
 
 from .conftest import SCHEMA, words
 
@@ -64,8 +65,9 @@ def test_shingles_match_plain_sets():
 def test_links_give_exact_components(families):
     sets = {k: plain_shingles(t) for k, t in families.items()}
     want = components(sets, [(a, b) for a in sets for b in sets if a < b and close(sets[a], sets[b])])
-    found = components(sets, links_within(shingle_sets(pa.array(list(families.values())))))
-    assert found == want
+    hashed = shingle_sets(pa.array(list(families.values())))
+    for start in (0, len(hashed) - 1):
+        assert components(sets, links_within(hashed, signatures(hashed, COORDINATES), start)) == want
 
 
 def test_near_duplicates_match_brute_force(spark, families):
@@ -80,6 +82,20 @@ def test_near_duplicates_match_brute_force(spark, families):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(want.values()))
 
 
+def test_large_families_are_compared_in_blocks(spark, families, monkeypatch):
+    """Small blocks give the same groups, for classes that a hub reaches and for those it doesn't."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 256)
+    steps, compare = [], near_duplicates._compare_blocks
+    monkeypatch.setattr(near_duplicates, "_compare_blocks", lambda *tables: steps.append(1) or compare(*tables))
+    shared = " ".join(families[max(families, key=lambda k: len(families[k]))].split()[:60])
+    texts = {**families, **{1000 + k: f"{shared} {t}" for k, t in families.items()}}
+    docs = spark.createDataFrame([(k, t, "en", "a", len(t)) for k, t in texts.items()], SCHEMA)
+    sets = {k: plain_shingles(t) for k, t in texts.items()}
+    want = components(sets, [(a, b) for a in sets for b in sets if a < b and close(sets[a], sets[b])])
+    assert {r.doc_id: r.component_id for r in near_duplicate_groups(docs).collect()} == want
+    assert len(steps) == 2
+
+
 def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     rows = near_duplicate_groups(odd_docs).collect()
     assert len(rows) == odd_docs.count()
