@@ -125,9 +125,12 @@ def restore(text: str, model: list) -> str:
     return "".join(reversed(out)).strip()
 
 
-def pieces(text: str) -> list[str]:
-    """The words of a text; neighbours of up to three characters stay together, as they may be one word."""
-    return _PIECES.findall(text)
+def pieces(text: str) -> Iterator[str]:
+    """The words of a text; neighbours of up to three characters stay together, as they may be one word.
+
+    They come one by one, since a list of them takes several times the memory of a long text.
+    """
+    return (found.group() for found in _PIECES.finditer(text))
 
 
 def plain_word(piece: str, model: list) -> str:
