@@ -31,7 +31,8 @@ from pyspark.sql import functions as F
 
 from cardbank.llm.components import connected_components
 from cardbank.llm.shingles import chunks, mix, shingle_sets, signatures
-from cardbank.session import ensure_checkpoint_dir
+from cardbank.session import ensure_checkpoint_dir, scratch_dir
+from cardbank.sources.files import write_and_read
 
 COORDINATES = 96
 MATCHES = 56
@@ -134,12 +135,22 @@ def _families(classes: DataFrame) -> DataFrame:
     return posts.join(hubs, "post").select("hub", "id").distinct()
 
 
-def _compare_blocks(members: DataFrame, docs: DataFrame, classes: DataFrame) -> DataFrame:
-    """Compare the classes of each block ``(hub, i, j)``, with the full text of one document each."""
-    wanted = members.select("key").distinct().join(classes, "key").select("key", "signature", "sample.*")
+def _member_texts(members: DataFrame, docs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The signature and the full text of one document for each class in a family.
+
+    The texts are stored compressed, so that ``docs`` is shuffled only once
+    however often its classes are compared.
+    """
+    wanted = members.select("key").distinct().join(classes, "key").select("key", "sample.*")
     texts = docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["doc_id"])
                       & (docs["text_hash"] == wanted["text_hash"])) \
-        .groupBy("key").agg(F.first("text").alias("text"), F.first("signature").alias("signature"))
+        .groupBy("key").agg(F.first("text").alias("text"))
+    return write_and_read(texts.join(classes.select("key", "signature"), "key"),
+                          scratch_dir(docs.sparkSession, "near_duplicates"))
+
+
+def _compare_blocks(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Compare the classes of each block ``(hub, i, j)``."""
     return members.select("hub", "i", "j", "key", "leads").join(texts, "key") \
         .groupBy("hub", "i", "j").applyInArrow(_compare, "hub long, a binary, b binary")
 
@@ -148,6 +159,7 @@ def _links(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """Pairs of class keys ``(a, b)`` whose full shingle sets are similar."""
     weight = F.greatest(F.col("n_shingles"), F.lit(LEAST_WEIGHT))
     members = _families(classes).join(classes.select("id", "key", weight.alias("weight")), "id").checkpoint()
+    texts = _member_texts(members, docs, classes)
     # A block holds at least as much as the longest text, so that copies of a long hub stay few.
     room = F.greatest(F.lit(BLOCK_SHINGLES), F.max("weight"))
 
@@ -161,7 +173,7 @@ def _links(docs: DataFrame, classes: DataFrame) -> DataFrame:
     first = members.join(sizes, "hub").withColumn("leads", (F.col("id") == F.col("hub")) & (F.col("n") > 1)) \
         .withColumn("i", F.explode(F.when(F.col("leads"), F.sequence(F.lit(0), F.col("n") - 1))
                                    .otherwise(F.array(dealt("n"))))).withColumn("j", F.col("i"))
-    found = _compare_blocks(first, docs, classes).checkpoint()
+    found = _compare_blocks(first, texts).checkpoint()
     links, alone = found.where("b is not null"), found.where("b is null").select("hub", F.col("a").alias("key"))
     if alone.isEmpty():
         return links
@@ -174,7 +186,7 @@ def _links(docs: DataFrame, classes: DataFrame) -> DataFrame:
     second = marked.join(sizes, "hub").withColumn("mine", mine).withColumn("other", F.explode(
         F.sequence(F.lit(0), F.expr("if(alone, n + others, n) - 1")))) \
         .withColumns({"i": F.least("mine", "other"), "j": F.greatest("mine", "other"), "leads": F.lit(False)})
-    return links.unionByName(_compare_blocks(second, docs, classes))
+    return links.unionByName(_compare_blocks(second, texts))
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id",

@@ -96,6 +96,22 @@ def test_large_families_are_compared_in_blocks(spark, families, monkeypatch):
     assert len(steps) == 2
 
 
+def test_texts_are_read_twice_however_many_blocks_meet(spark, families, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 256)
+    shared = " ".join(max(families.values(), key=len).split()[:60])
+    texts = [*families.values(), *[f"{shared} {t}" for t in families.values()]]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+    docs = spark.createDataFrame([(k, t, "en", "a", len(t)) for k, t in enumerate(texts)], SCHEMA) \
+        .mapInArrow(counted, SCHEMA)
+    assert near_duplicate_groups(docs).count() == len(texts)
+    assert read.value == 2 * len(texts)
+
+
 def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     rows = near_duplicate_groups(odd_docs).collect()
     assert len(rows) == odd_docs.count()
