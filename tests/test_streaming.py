@@ -114,6 +114,20 @@ def test_withdrawal_velocity_with_late_rows(spark, tmp_path):
     assert sorted_rows(got) == want and len(want) == 4
 
 
+def test_withdrawal_state_grows_with_spans(spark, tmp_path):
+    """A quiet card has one state row a span, not one a day; a window may cross the end of a span."""
+    end = dt.datetime(1970, 1, 1) + dt.timedelta(days=velocity.SPAN * 660)
+    times = [end - dt.timedelta(days=d) for d in range(2, 12)] + [end + dt.timedelta(hours=h) for h in (-12, -6, 0, 12)]
+    rows = [row("card_movements", i, card_id=1, kind="WITHDRAWAL", ts=ts) for i, ts in enumerate(times)]
+    t = make_tables(spark, cards=[row("cards", 1)], card_movements=rows)
+    t.cards.write.parquet(f"{tmp_path}/cards.parquet")
+    t.card_movements.write.parquet(f"{tmp_path}/card_movements.parquet")
+    got = velocity.stream_withdrawal_velocity(spark, str(tmp_path), n=4, checkpoint=f"{tmp_path}/ck")
+    assert [tuple(r) for r in got.collect()] == [(1, times[-1], 13, 4)]
+    assert sorted_rows(got) == sorted_rows(movements.rapid_withdrawal_blocks(t, 4))
+    assert spark.read.format("statestore").load(f"{tmp_path}/ck").count() == 2
+
+
 def test_card_balances_stream(spark, folder, sf0001, tmp_path):
     got = _run_twice(spark, folder, sf0001, "card_movements",
                      movement_streams.stream_card_balances, tmp_path)
