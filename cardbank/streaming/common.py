@@ -72,6 +72,15 @@ def versioned_sink(path: str):
     return write
 
 
+def store_by_date(rows: DataFrame, path: str) -> None:
+    """Write one micro-batch by ``event_date``, replacing what a broken attempt left in ``path``.
+
+    Rows of one date are brought together first, busy dates in several tasks,
+    so that the number of files follows the dates and not dates times tasks.
+    """
+    rows.hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date").parquet(path)
+
+
 def latest_versions(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The row from the highest batch for each key of a :func:`versioned_sink` folder."""
     cols = [c for c in rows.columns if c not in keys and c != "_batch"]

@@ -19,7 +19,7 @@ from cardbank.operators.fold import guarded_balance_fold
 from cardbank.plans.movements import clean_movements, movement_hourly_totals, quarantined_movements
 from cardbank.sources.tables import Tables
 from cardbank.streaming.common import (earlier_batches, job_dirs, latest_versions, read_versions,
-                                       run_batches, table_stream, versioned_sink)
+                                       run_batches, store_by_date, table_stream, versioned_sink)
 
 CLEAN_SCHEMA = ("movement_id long, card_id long, kind string, amount decimal(18,2), "
                 "ts timestamp_ntz, ingested_at timestamp_ntz, instalments int, channel string, "
@@ -45,8 +45,7 @@ def _store_new(spark: SparkSession, rows: DataFrame, path: str, schema: str, bat
     """
     known = earlier_batches(spark, path, schema, batch_id).select("event_date", "movement_id")
     own = f"{path}/_batch={batch_id}"
-    rows.join(known, ["event_date", "movement_id"], "left_anti").select(*_names(schema)) \
-        .write.mode("overwrite").partitionBy("event_date").parquet(own)
+    store_by_date(rows.join(known, ["event_date", "movement_id"], "left_anti").select(*_names(schema)), own)
     return spark.read.schema(schema).parquet(own)
 
 

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from cardbank.plans.transfers import ingest_transfers, statement_lines
 from cardbank.sources.tables import Tables
-from cardbank.streaming.common import (earlier_batches, job_dirs, run_batches, table_stream,
-                                       versioned_sink)
+from cardbank.streaming.common import (earlier_batches, job_dirs, run_batches, store_by_date,
+                                       table_stream, versioned_sink)
 
 TRANSFER_SCHEMA = ("reference string, transfer_id long, source_account_id long, "
                    "dest_account_id long, amount decimal(18,2), currency string, "
@@ -26,9 +26,8 @@ def _store_first(t: Tables, batch: DataFrame, path: str, batch_id: int) -> DataF
     dated = f"{TRANSFER_SCHEMA}, event_date date"
     known = earlier_batches(t.spark, path, dated, batch_id).select("event_date", "reference")
     own = f"{path}/_batch={batch_id}"
-    ingest_transfers(t.replace(transfers=batch)).withColumn("event_date", F.to_date("ts")) \
-        .join(known, ["event_date", "reference"], "left_anti") \
-        .write.mode("overwrite").partitionBy("event_date").parquet(own)
+    store_by_date(ingest_transfers(t.replace(transfers=batch)).withColumn("event_date", F.to_date("ts"))
+                  .join(known, ["event_date", "reference"], "left_anti"), own)
     return t.spark.read.schema(dated).parquet(own).drop("event_date")
 
 

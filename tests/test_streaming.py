@@ -166,6 +166,22 @@ def test_ingest_stream(spark, folder, sf0001, tmp_path):
     assert sorted_rows(got) == sorted_rows(movements.ingest_card_movements(spark, sf0001))
 
 
+@pytest.mark.parametrize("job, table, stored", [
+    (movement_streams.stream_ingest_card_movements, "card_movements", ("clean", "quarantine")),
+    (transfer_streams.stream_ingest_transfers, "transfers", ("",))])
+def test_a_batch_stores_one_file_per_date(spark, sf0001, tmp_path, job, table, stored):
+    small = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(small)
+    spark.conf.set(small, "false")
+    try:
+        job(spark, sf0001, out_dir=str(tmp_path / "out"), checkpoint=str(tmp_path / "ck"))
+    finally:
+        spark.conf.set(small, before)
+    for name in stored:
+        files = list((tmp_path / "out" / name).rglob("*.parquet"))
+        assert files and len(files) == len({f.parent for f in files})
+
+
 @pytest.mark.parametrize("job, batch, table", [
     (movement_streams.stream_ingest_card_movements, movements.ingest_card_movements, "card_movements"),
     (movement_streams.stream_card_balances, movements.apply_card_movements, "card_movements"),
